@@ -237,13 +237,14 @@ class ExtractionJob:
             return collect_region_texts(federal, self.tables.region_reads, preset="amount")
         return zone_texts(scoped_words(self.tables.ocr_words, federal), self.tables.page_sizes)
 
-    def run(self, run_id: str, stop_after: str | None = None) -> RunReport:
+    def run(self, run_id: str, stop_after: str | None = None, work: DataFrame | None = None) -> RunReport:
+        """Run (or resume) ``run_id``; ``work`` (document_id, filing_type_id) replaces the pending selection."""
         started = time.monotonic()
         done = self.store.completed_attempt(run_id)
         if done is not None:
             return RunReport(run_id, done, True, time.monotonic() - started)
-        tracker = current_tracker(self.tables.stage_tracker, self.store)
-        work = self.pending(tracker)
+        if work is None:
+            work = self.pending(current_tracker(self.tables.stage_tracker, self.store))
         result = outcomes(work, self.tables.ocr_words, self.tables.page_sizes, self.federal_texts(work))
         attempt = self.store.new_attempt()
         self.store.write(result, "outcomes", run_id, attempt)

@@ -9,6 +9,8 @@ from lienflow.functions.text import clean_text
 from lienflow.operators import layout as L, words as W
 from lienflow.operators.regions import ordered_texts
 from lienflow.plans import extraction
+from lienflow.plans.recognition import CANVAS_WORDS_SQL
+from lienflow.plans.regions import NON_BLANK_SQL
 from lienflow.sources.tables import Tables
 
 PAGE = ["document_id", "page"]
@@ -183,3 +185,58 @@ m AS (SELECT *, MAX(score) OVER (PARTITION BY document_id, page) AS best FROM s)
 SELECT document_id, page, CAST(COALESCE(MIN(level) FILTER (WHERE score = best), 0) AS INTEGER) AS threshold
 FROM m GROUP BY document_id, page
 """
+
+
+# -- SQL statements of the same results, over views named like the tables ----------------------
+
+_FINE_MARKS_SQL = f"""
+SELECT w.document_id, w.page, w.word_idx AS mark_id,
+       CAST(floor(w."left" * 2400 / p.width) AS INTEGER) - 4 AS x0,
+       CAST(floor(w.top * 3000 / p.height) AS INTEGER) - 4 AS y0,
+       CAST(ceil((w."left" + w.width) * 2400 / p.width) AS INTEGER) + 5 AS x1,
+       CAST(ceil((w.top + w.height) * 3000 / p.height) AS INTEGER) + 5 AS y1
+FROM (SELECT DISTINCT w.* FROM ocr_words w
+      JOIN (SELECT document_id, page, MAX(recognized_at) AS recognized_at FROM ocr_words
+            WHERE page = 1 AND level = 5 AND {NON_BLANK_SQL.format(t='text')} GROUP BY 1, 2) m
+        USING (document_id, page, recognized_at)
+      WHERE w.page = 1 AND w.level = 5 AND {NON_BLANK_SQL.format(t='w.text')}) w
+JOIN (SELECT DISTINCT document_id, page, width, height FROM page_sizes WHERE width > 0) p USING (document_id, page)
+"""
+LINK_MARKS_SQL = f"""
+WITH marks AS ({_FINE_MARKS_SQL})
+SELECT a.document_id, a.page, a.mark_id AS a_mark, b.mark_id AS b_mark
+FROM marks a JOIN marks b
+  ON a.document_id = b.document_id AND a.page = b.page AND a.mark_id <= b.mark_id
+ AND greatest(a.x0, b.x0) - least(a.x1, b.x1) <= 23 AND greatest(a.y0, b.y0) - least(a.y1, b.y1) <= 9
+"""
+LABEL_BLOCKS_SQL = f"""
+WITH RECURSIVE links AS ({LINK_MARKS_SQL}),
+edges AS (SELECT document_id, page, a_mark AS src, b_mark AS dst FROM links
+          UNION SELECT document_id, page, b_mark, a_mark FROM links),
+reach(document_id, page, mark_id, other) AS (
+  SELECT document_id, page, src, dst FROM edges
+  UNION
+  SELECT r.document_id, r.page, r.mark_id, e.dst FROM reach r
+  JOIN edges e ON e.document_id = r.document_id AND e.page = r.page AND e.src = r.other)
+SELECT document_id, page, mark_id, MIN(other) AS block_id FROM reach GROUP BY 1, 2, 3
+"""
+BLOCK_BOUNDS_SQL = f"""
+WITH marks AS ({_FINE_MARKS_SQL}), labels AS ({LABEL_BLOCKS_SQL})
+SELECT document_id, page, block_id, MIN(x0) AS x, MIN(y0) AS y, MAX(x1) - MIN(x0) AS w, MAX(y1) - MIN(y0) AS h
+FROM marks JOIN labels USING (document_id, page, mark_id) GROUP BY 1, 2, 3
+"""
+BLOCKS_IN_ZONE_SQL = f"""
+SELECT document_id, page, word_idx, x0 AS x, y0 AS y FROM ({CANVAS_WORDS_SQL})
+WHERE page = 1 AND x0 > 1800 AND y0 > 2300 AND y0 < 2500
+"""
+BLOCK_REGIONS_SQL = f"""
+WITH b AS (SELECT document_id, page, word_idx, x0 AS x, y0 AS y, x1 - x0 AS w, y1 - y0 AS h
+           FROM ({CANVAS_WORDS_SQL}) WHERE page = 1)
+SELECT document_id, page, word_idx, 'tight' AS kind,
+       least(greatest(x, 0), 2400) AS rx0, least(greatest(y, 0), 3000) AS ry0,
+       least(greatest(x + w - 1, 0), 2400) AS rx1, least(greatest(y + h - 1, 0), 3000) AS ry1 FROM b
+UNION ALL
+SELECT document_id, page, word_idx, 'padded',
+       least(greatest(x - 5, 0), 2400), least(greatest(y - 5, 0), 3000),
+       least(greatest(x + w + 5, 0), 2400), least(greatest(y + h + 5, 0), 3000) FROM b
+"""

@@ -9,6 +9,7 @@ from lienflow import schemas
 from lienflow.functions.text import currency_chars as currency_chars_col
 from lienflow.operators import stats, words as W
 from lienflow.plans.extraction import amount_columns
+from lienflow.plans.regions import NON_BLANK_SQL
 from lienflow.sources.tables import Tables
 
 PAGE = ["document_id", "page"]
@@ -170,3 +171,16 @@ JOIN (SELECT document_id, page, MAX(recognized_at) AS recognized_at FROM ocr_wor
       GROUP BY 1, 2) m USING (document_id, page, recognized_at)
 WHERE w.level = 5 AND w.conf BETWEEN 0 AND 100 AND w.width > 0 AND w.height > 0 AND w."left" >= 0 AND w.top >= 0
 """
+
+
+ASSEMBLE_LINES_SQL = f"""
+WITH ws AS (
+  SELECT * FROM ocr_words
+  WHERE level = 5 AND {NON_BLANK_SQL.format(t='text')}),
+latest AS (
+  SELECT DISTINCT ws.* FROM ws
+  JOIN (SELECT document_id, page, MAX(recognized_at) AS recognized_at FROM ws GROUP BY 1, 2) m
+    USING (document_id, page, recognized_at))
+SELECT document_id, page, line_num, string_agg(text, ' ' ORDER BY word_idx, text) AS text
+FROM latest GROUP BY document_id, page, line_num
+"""

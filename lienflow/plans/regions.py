@@ -45,7 +45,7 @@ def tokenize_texts(spark: SparkSession, root: str) -> DataFrame:
 
 
 TOKENIZE_TEXTS_SQL = (
-    f"SELECT {_KEY_SQL}, list_filter(string_split({CLEAN_SQL.format(t='text')}, ' '), x -> x <> '') AS tokens "
+    f"SELECT {_KEY_SQL}, list_filter(string_split({CLEAN_SQL.format(t='text')}, ' '), lambda x: x <> '') AS tokens "
     "FROM region_reads"
 )
 
@@ -157,3 +157,25 @@ FROM region_reads r LEFT JOIN w
  AND 2 * w."left" + w.width >= 2 * r.x0 AND 2 * w."left" + w.width < 2 * r.x1
  AND 2 * w.top + w.height >= 2 * r.y0 AND 2 * w.top + w.height < 2 * r.y1
 """
+
+
+# A text that is not only Python whitespace.
+NON_BLANK_SQL = "trim({t}, " + _sql_string(PY_WHITESPACE) + ") <> ''"
+
+_PASS_ROWS_SQL = f"""
+SELECT document_id, region_idx, {CLEAN_SQL.format(t='text')} AS text FROM region_reads
+WHERE page = 1 AND preset = '{{preset}}' AND pass_num = {{pass_num}}
+"""
+MERGE_PASSES_SQL = f"""
+WITH p1 AS ({_PASS_ROWS_SQL.format(preset='fine', pass_num=1)}),
+     p2 AS ({_PASS_ROWS_SQL.format(preset='coarse', pass_num=2)}),
+     extra AS (SELECT document_id, text, MIN(region_idx) AS first FROM p2
+               WHERE NOT EXISTS (SELECT 1 FROM p1 WHERE p1.document_id = p2.document_id AND p1.text = p2.text)
+               GROUP BY document_id, text),
+     docs AS (SELECT document_id FROM p1 UNION SELECT document_id FROM p2)
+SELECT d.document_id,
+       list_concat(COALESCE((SELECT list(text ORDER BY region_idx, text) FROM p1 WHERE p1.document_id = d.document_id), []),
+                   COALESCE((SELECT list(text ORDER BY first) FROM extra e WHERE e.document_id = d.document_id), []))
+         AS merged
+FROM docs d
+"""

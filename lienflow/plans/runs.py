@@ -52,17 +52,24 @@ WHERE filing_type_id = 'Notice of State Tax Lien' AND action_type = 'Lien Financ
                       WHERE pdfs_converted_into_tiffs AND NOT extracted_strings_from_images)
 """
 _AT, _AM = amount_sql("t.text")
-RUN_STATE_EXTRACTION_SQL = f"""
+
+
+def state_outcomes_sql(ids_sql: str) -> str:
+    """SQL for the state-rule outcome (status, amount_text, amount) of each id that ``ids_sql`` selects."""
+    return f"""
 SELECT CAST(w.document_id AS VARCHAR) AS document_id,
        CASE WHEN p.document_id IS NULL THEN 'failed' WHEN t.text IS NULL THEN 'empty' ELSE 'ok' END AS status,
        CASE WHEN p.document_id IS NULL THEN NULL WHEN t.text IS NULL THEN '' ELSE {_AT} END AS amount_text,
        CASE WHEN p.document_id IS NULL OR t.text IS NULL THEN NULL ELSE {_AM} END AS amount
-FROM ({_PENDING_STATE_IDS_SQL}) w
+FROM ({ids_sql}) w
 LEFT JOIN (SELECT DISTINCT document_id FROM page_sizes WHERE page = 1 AND width > 0) p USING (document_id)
 LEFT JOIN ({_PAGE1_TEXT_SQL}) t USING (document_id)
 """
 
 
+RUN_STATE_EXTRACTION_SQL = state_outcomes_sql(_PENDING_STATE_IDS_SQL)
+
+
 def write_results(spark: SparkSession, root: str, store: str | None = None, run_id: str = "state") -> DataFrame:
     """Store a state run's ok and empty results; storing the same run twice keeps one record per filing."""
     job = _job(spark, root, store, (STATE_LIEN,))
@@ -159,7 +166,9 @@ def export_result_documents(spark: SparkSession, root: str, out: str | None = No
     """
     job = _job(spark, root, None, None, federal_source="reads")
     job.run(run_id)
-    rows = job.outcomes_of(run_id).where(F.col("status") != "failed")
+    # Only filings whose page 1 decoded are exported, whatever their type.
+    decoded = X.decoded_page1(job.tables.page_sizes).select(F.col("document_id").cast("string").alias("document_id"))
+    rows = job.outcomes_of(run_id).where(F.col("status") != "failed").join(decoded, "document_id", "left_semi")
     data = (
         F.when(F.col("filing_type_id") == STATE_LIEN, F.col("amount_text").cast("variant"))
         .when(F.col("filing_type_id") == FEDERAL_LIEN, F.to_variant_object(F.col("region_texts")))

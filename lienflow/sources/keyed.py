@@ -1,0 +1,92 @@
+"""A keyed table kept up to date by micro-batches: upsert by key without a table format.
+
+Rows are spread over a fixed number of hash buckets of the key. Each batch
+rewrites only the buckets it touches, into a folder of its own::
+
+    <root>/batch_id=<N>/bucket=<b>/part-*.parquet      (+ <root>/batch_id=<N>/_SUCCESS)
+
+The current table takes, for every bucket, the folder of the latest finished
+batch that wrote it. A batch's output depends only on earlier batches, so a
+retried batch rewrites the same rows into the same folder, and a crash in the
+middle of a write leaves the previous version of each bucket readable. Old
+versions can be removed once no reader needs them; nothing here deletes them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from lienflow.sources import fs
+
+DEFAULT_BUCKETS = 64
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: list[str],
+                 buckets: int = DEFAULT_BUCKETS):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.key = key
+        self.buckets = buckets
+
+    def bucket_of(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
+
+    def _versions(self, before: int | None = None) -> dict[int, str]:
+        """Bucket -> folder of the latest finished batch (below ``before``) that wrote it."""
+        latest: dict[int, tuple[int, str]] = {}
+        for name in fs.child_dirs(self.spark, self.root):
+            if not name.startswith("batch_id="):
+                continue
+            batch = int(name[len("batch_id="):])
+            if before is not None and batch >= before:
+                continue
+            folder = f"{self.root}/{name}"
+            if not fs.exists(self.spark, f"{folder}/_SUCCESS"):
+                continue
+            for sub in fs.child_dirs(self.spark, folder):
+                if sub.startswith("bucket="):
+                    b = int(sub[len("bucket="):])
+                    if b not in latest or latest[b][0] < batch:
+                        latest[b] = (batch, f"{folder}/{sub}")
+        return {b: path for b, (_, path) in latest.items()}
+
+    def current(self, before: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+        """The table as of the finished batches below ``before`` (all when None), optionally some buckets only."""
+        versions = self._versions(before)
+        paths = [p for b, p in sorted(versions.items()) if buckets is None or b in buckets]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def touched_buckets(self, updates: DataFrame) -> list[int]:
+        # At most ``buckets`` small integers reach the driver.
+        return sorted(r["bucket"] for r in updates.select(self.bucket_of().alias("bucket")).distinct().collect())
+
+    def rows_for(self, updates: DataFrame, batch_id: int) -> DataFrame:
+        """Current rows (as of the batches before ``batch_id``) of the keys in ``updates``."""
+        old = self.current(before=batch_id, buckets=self.touched_buckets(updates))
+        return old.join(updates.select(*self.key).distinct(), self.key, "left_semi")
+
+    def upsert(self, updates: DataFrame, batch_id: int,
+               merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Write the new version of every bucket ``updates`` touches.
+
+        ``merge(old_rows, updates)`` returns the new rows of those buckets with this table's
+        schema; ``old_rows`` holds the current rows of the touched buckets only.
+        """
+        touched = self.touched_buckets(updates)
+        if not touched:
+            return
+        old = self.current(before=batch_id, buckets=touched)
+        merged = merge(old, updates).select(*self.schema.fieldNames())
+        out = merged.withColumn("bucket", self.bucket_of())
+        # A static overwrite replaces this batch's whole folder, so a retry leaves no stale bucket.
+        (out.repartition(len(touched), "bucket").write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy("bucket")
+         .parquet(f"{self.root}/batch_id={batch_id}"))

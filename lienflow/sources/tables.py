@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lienflow import schemas
+from lienflow.sources import fs
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -28,3 +29,19 @@ class Tables:
 def scan_control_table(index: DataFrame) -> DataFrame:
     """The filing index as the control table for work selection: every stored row, unchanged."""
     return index.select("document_id", "filing_type_id", "action_type")
+
+
+def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read ``<root>/<name>.parquet`` as a stream with its declared schema.
+
+    A table stored as a folder is streamed as is, so files added to it later are picked up by
+    the next run; a table stored as a single file is streamed from its parent folder with a
+    file-name filter, because a file stream source needs a folder.
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(schemas.INPUT_SCHEMAS[name])
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if fs.is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
