@@ -174,20 +174,21 @@ def write_objects(spark: SparkSession, root: str, out: str | None = None) -> Dat
 WRITE_OBJECTS_SQL = "SELECT key, size, content FROM scan_objects WHERE size > 0 AND starts_with(key, 'pdf/')"
 
 
-def read_page_images(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Decode the stored page scans into grey page rows, recording every scan that does not decode.
+def decode_scans(spark: SparkSession, scans: DataFrame, folder: str) -> DataFrame:
+    """Decode page scans (key, content, size) into grey page rows, one row per scan.
 
-    The page-scan objects are written to a folder and read back with Spark's image source;
-    every stored scan gets one row, with an error when it is empty or undecodable.
+    The scans are stored under ``folder`` by key and read back with Spark's image source,
+    which decodes TIFF among other formats; colour pages are reduced to grey. A scan that is
+    empty or does not decode keeps its row, with width and height -1 and an error.
     """
-    target = out or fresh_folder(spark, "scans")
-    scans = Tables(spark, root).scan_objects.select("key", "content", "size", *pages.page_key_columns(F.col("key")))
-    scans = scans.where(F.col("document_id").isNotNull())
-    O.write_objects(scans.where(F.col("size") > 0), target)
-    decoded = pages.read_page_images(spark, target)
-    base = O.qualified(spark, target).rstrip("/") + "/"
-    decoded = decoded.select(F.expr(f"substring(origin, {len(base) + 1})").alias("key"), "width", "height", "channels", "pixels", "error")
-    out_rows = scans.select("key", "document_id", "page", "size").join(decoded, "key", "left")
+    rows = scans.select("key", "content", "size", *pages.page_key_columns(F.col("key")))
+    rows = rows.where(F.col("document_id").isNotNull())
+    O.write_objects(rows.where(F.col("size") > 0), folder)
+    decoded = pages.read_page_images(spark, folder)
+    decoded = decoded.select(
+        O.relative_key(spark, F.col("origin"), folder).alias("key"), "width", "height", "channels", "pixels", "error"
+    )
+    out_rows = rows.select("key", "document_id", "page", "size").join(decoded, "key", "left")
     error = F.when(F.col("size") == 0, "object is empty").when(F.col("width").isNull(), "not listed as an image").otherwise(
         F.col("error")
     )
@@ -198,7 +199,13 @@ def read_page_images(spark: SparkSession, root: str, out: str | None = None) ->
     )
 
 
-def page_images_of(spark: SparkSession, root: str) -> DataFrame:
-    """Decoded grey pages of the stored scans (only those that decode)."""
-    rows = read_page_images(spark, root)
-    return rows.where(F.col("error").isNull()).select(*schemas.PAGE_IMAGES.fieldNames())
+def read_page_images(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Decode the stored page scans into grey page rows, recording every scan that does not decode."""
+    return decode_scans(spark, Tables(spark, root).scan_objects, out or fresh_folder(spark, "scans"))
+
+
+def decoded_pages(page_rows: DataFrame) -> DataFrame:
+    """The page rows of :func:`decode_scans` that decoded, as (document_id, page, width, height, pixels)."""
+    return page_rows.where(F.col("error").isNull()).select(*schemas.PAGE_IMAGES.fieldNames())
+
+
