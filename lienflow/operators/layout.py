@@ -63,118 +63,161 @@ def grow_marks(canvas_words: DataFrame, preset: Preset) -> DataFrame:
     )
 
 
+def grow_marks_all(canvas_words: DataFrame, presets: list[Preset]) -> DataFrame:
+    """Marks of every preset at once: one row per word and preset, keyed by (page, preset).
+
+    Each row carries its preset's widest joined gaps (``gap_x``, ``gap_y``), so one link join
+    serves all presets and the canvas boxes are computed once.
+    """
+    table = F.array(*[
+        F.struct(F.lit(p.name).alias("preset"), F.lit(p.grow_lt).alias("lt"), F.lit(p.grow_rb).alias("rb"),
+                 F.lit(p.gap_x).alias("gap_x"), F.lit(p.gap_y).alias("gap_y"))
+        for p in presets
+    ])
+    rows = canvas_words.select(*PAGE, "word_idx", "x0", "y0", "x1", "y1", F.explode(table).alias("p"))
+    return rows.select(
+        *PAGE, F.col("p.preset").alias("preset"),
+        F.col("word_idx").cast("long").alias("mark_id"),
+        (F.col("x0") - F.col("p.lt")).alias("x0"), (F.col("y0") - F.col("p.lt")).alias("y0"),
+        (F.col("x1") + F.col("p.rb")).alias("x1"), (F.col("y1") + F.col("p.rb")).alias("y1"),
+        F.col("p.gap_x").alias("gap_x"), F.col("p.gap_y").alias("gap_y"),
+    )
+
+
 def _cells(lo: F.Column, hi: F.Column, size: int) -> F.Column:
     """Array of grid cell numbers covering [lo, hi] (at least the cell of lo)."""
     first = F.floor(lo / size).cast("int")
     return F.sequence(first, F.greatest(first, F.floor(hi / size).cast("int")))
 
 
-def link_marks(marks: DataFrame, gap_x: int, gap_y: int) -> DataFrame:
-    """Pairs (a_mark <= b_mark) of marks on one page whose gaps are at most ``gap_x`` and ``gap_y``.
+def _gap(value: int | str) -> F.Column:
+    return F.col(value) if isinstance(value, str) else F.lit(value)
+
+
+def link_marks(marks: DataFrame, gap_x: int | str, gap_y: int | str, keys: list[str] = PAGE) -> DataFrame:
+    """Pairs (a_mark <= b_mark) of marks of one group whose gaps are at most ``gap_x`` and ``gap_y``.
 
     Two marks link when max(a.x0, b.x0) - min(a.x1, b.x1) <= gap_x and likewise in y; every mark
-    links to itself. Both extended boxes contain the point (max x0, max y0) of a linked pair, so
-    the pair meets in that point's cell.
+    links to itself. Gaps are numbers or the names of columns of ``marks``. Both extended boxes
+    contain the point (max x0, max y0) of a linked pair, so the pair meets in that point's cell
+    of a coarse grid, and is kept only there: no pair is compared outside its cells or twice.
     """
+    gx, gy = _gap(gap_x), _gap(gap_y)
     placed = marks.select(
-        *PAGE, "mark_id", "x0", "y0", "x1", "y1",
-        F.explode(_cells(F.col("x0"), F.col("x1") + gap_x, CELL_W)).alias("cx"),
-    ).select("*", F.explode(_cells(F.col("y0"), F.col("y1") + gap_y, CELL_H)).alias("cy"))
+        *keys, "mark_id", "x0", "y0", "x1", "y1", gx.alias("gx"), gy.alias("gy"),
+        F.explode(_cells(F.col("x0"), F.col("x1") + gx, CELL_W)).alias("cx"),
+    ).select("*", F.explode(_cells(F.col("y0"), F.col("y1") + F.col("gy"), CELL_H)).alias("cy"))
     a, b = placed.alias("a"), placed.alias("b")
-    cond = (
-        (F.col("a.document_id") == F.col("b.document_id"))
-        & (F.col("a.page") == F.col("b.page"))
-        & (F.col("a.cx") == F.col("b.cx"))
-        & (F.col("a.cy") == F.col("b.cy"))
-        & (F.col("a.mark_id") <= F.col("b.mark_id"))
-    )
+    cond = F.col("a.mark_id") <= F.col("b.mark_id")
+    for k in [*keys, "cx", "cy"]:
+        cond = cond & (F.col(f"a.{k}") == F.col(f"b.{k}"))
     near = (
-        (F.greatest("a.x0", "b.x0") - F.least("a.x1", "b.x1") <= gap_x)
-        & (F.greatest("a.y0", "b.y0") - F.least("a.y1", "b.y1") <= gap_y)
+        (F.greatest("a.x0", "b.x0") - F.least("a.x1", "b.x1") <= F.col("a.gx"))
+        & (F.greatest("a.y0", "b.y0") - F.least("a.y1", "b.y1") <= F.col("a.gy"))
     )
     canonical = (F.col("a.cx") == F.floor(F.greatest("a.x0", "b.x0") / CELL_W)) & (
         F.col("a.cy") == F.floor(F.greatest("a.y0", "b.y0") / CELL_H)
     )
     return a.join(b, cond & (near | (F.col("a.mark_id") == F.col("b.mark_id"))) & canonical).select(
-        F.col("a.document_id").alias("document_id"),
-        F.col("a.page").alias("page"),
+        *[F.col(f"a.{k}").alias(k) for k in keys],
         F.col("a.mark_id").alias("a_mark"),
         F.col("b.mark_id").alias("b_mark"),
     )
 
 
-_LABEL_SCHEMA = "document_id long, page int, mark_id long, block_id long"
-
-
 def _components(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Connected components of one page's links; each mark gets the lowest mark id of its component."""
+    """Connected components of one page's links; each mark gets the lowest mark id of its component.
+
+    Vectorised min-label propagation: every link lowers both ends to the smaller label, then
+    labels jump to their label's label until stable; rounds repeat until nothing changes.
+    Labels are indices into the sorted mark ids, so the final label is the lowest mark id.
+    """
     import numpy as np
 
     a = pdf["a_mark"].to_numpy(dtype=np.int64)
     b = pdf["b_mark"].to_numpy(dtype=np.int64)
     nodes, inverse = np.unique(np.concatenate([a, b]), return_inverse=True)
     ia, ib = inverse[: len(a)], inverse[len(a):]
-    parent = np.arange(len(nodes))
-
-    def find(i: int) -> int:
-        root = i
-        while parent[root] != root:
-            root = parent[root]
-        while parent[i] != root:
-            parent[i], i = root, parent[i]
-        return root
-
-    for x, y in zip(ia.tolist(), ib.tolist()):
-        rx, ry = find(x), find(y)
-        if rx != ry:
-            # nodes are sorted, so the smaller index is the lower mark id
-            parent[max(rx, ry)] = min(rx, ry)
-    roots = np.array([find(i) for i in range(len(nodes))], dtype=np.int64)
-    return pd.DataFrame(
-        {
-            "document_id": pdf["document_id"].iloc[0],
-            "page": pdf["page"].iloc[0],
-            "mark_id": nodes,
-            "block_id": nodes[roots],
-        }
-    )
-
-
-def label_blocks(links: DataFrame) -> DataFrame:
-    """(document_id, page, mark_id, block_id): connected groups of linked marks.
+    label = np.arange(len(nodes))
+    while True:
+        low = np.minimum(label[ia], label[ib])
+        hooked = label.copy()
+        np.minimum.at(hooked, ia, low)
+        np.minimum.at(hooked, ib, low)
+        while True:
+            jumped = hooked[hooked]
+            if np.array_equal(jumped, hooked):
+                break
+            hooked = jumped
+        if np.array_equal(hooked, label):
+            break
+        label = hooked
+    out = pd.DataFrame({"mark_id": nodes, "block_id": nodes[label]})
+    for k in pdf.columns:
+        if k not in ("a_mark", "b_mark"):
+            out.insert(len(out.columns) - 2, k, pdf[k].iloc[0])
+    return out
+
+
+def label_blocks(links: DataFrame, keys: list[str] = PAGE) -> DataFrame:
+    """(*keys, mark_id, block_id): connected groups of linked marks.
 
     Links never cross pages, so each page's links are one group; the Python step is a
     union-find over that page's pairs only.
     """
-    return links.groupBy(*PAGE).applyInPandas(_components, _LABEL_SCHEMA)
+    fields = [f for f in links.schema.fields if f.name in keys]
+    schema = T.StructType(
+        [T.StructField(f.name, f.dataType) for f in fields]
+        + [T.StructField("mark_id", T.LongType()), T.StructField("block_id", T.LongType())]
+    )
+    return links.select(*keys, "a_mark", "b_mark").groupBy(*keys).applyInPandas(_components, schema)
 
 
-def block_bounds(marks: DataFrame, labels: DataFrame) -> DataFrame:
+def block_bounds(marks: DataFrame, labels: DataFrame, keys: list[str] = PAGE) -> DataFrame:
     """Bounding box (x, y, w, h) of each block over its marks."""
-    joined = marks.join(labels, [*PAGE, "mark_id"])
+    joined = marks.join(labels, [*keys, "mark_id"])
     return (
-        joined.groupBy(*PAGE, "block_id")
+        joined.groupBy(*keys, "block_id")
         .agg(F.min("x0").alias("x"), F.min("y0").alias("y"), F.max("x1").alias("x1"), F.max("y1").alias("y1"))
-        .select(*PAGE, "block_id", "x", "y", (F.col("x1") - F.col("x")).alias("w"), (F.col("y1") - F.col("y")).alias("h"))
+        .select(*keys, "block_id", "x", "y", (F.col("x1") - F.col("x")).alias("w"), (F.col("y1") - F.col("y")).alias("h"))
     )
 
 
-def block_fill(marks: DataFrame, labels: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Fill ratio of each block: area of its filled outline over its box area.
+def block_shapes(marks: DataFrame, labels: DataFrame, keys: list[str] = PAGE) -> DataFrame:
+    """Bounding box (x, y, w, h) and fill ratio of each block, in one pass over its marks.
 
-    The outline is filled scanline by scanline: on each pixel row, the span from the leftmost
-    to the rightmost mark covering that row counts as filled.
+    The fill is the area of the block's outline filled scanline by scanline (on each pixel row,
+    the span from the leftmost to the rightmost mark covering that row), over its box area.
+    Rows are not enumerated: the top and bottom edges of a block's marks cut its height into
+    segments on which the covering marks do not change, so each segment's span counts once,
+    times its height. Marks meet the segments they cover in cells of a coarse y grid, never
+    all pairs of a block. The box comes from the same segments, so the labels are used once.
     """
-    rows = marks.join(labels, [*PAGE, "mark_id"]).select(
-        *PAGE, "block_id", "x0", "x1", F.explode(F.sequence("y0", F.col("y1") - 1)).alias("row")
+    block = [*keys, "block_id"]
+    rows = marks.select(*keys, "mark_id", "x0", "y0", "x1", "y1").join(labels, [*keys, "mark_id"])
+    edges = rows.select(*block, F.explode(F.array("y0", "y1")).alias("y")).distinct()
+    down = Window.partitionBy(*block).orderBy("y")
+    segments = edges.select(*block, "y", F.lead("y").over(down).alias("y_next")).where(F.col("y_next").isNotNull())
+    segments = segments.withColumn("cy", F.floor(F.col("y") / CELL_H).cast("int"))
+    covering = rows.select(
+        *block, "x0", "x1", "y0", "y1", F.explode(_cells(F.col("y0"), F.col("y1") - 1, CELL_H)).alias("cy")
     )
-    spans = rows.groupBy(*PAGE, "block_id", "row").agg((F.max("x1") - F.min("x0")).alias("span"))
-    filled = spans.groupBy(*PAGE, "block_id").agg(F.sum("span").alias("filled"))
-    return bounds.join(filled, [*PAGE, "block_id"], "left").select(
-        *PAGE, "block_id", "x", "y", "w", "h",
-        F.try_divide(F.coalesce("filled", F.lit(0)).cast("double"), (F.col("w") * F.col("h")).cast("double"))
-        .alias("fill"),
+    pieces = covering.join(segments, [*block, "cy"]).where((F.col("y") >= F.col("y0")) & (F.col("y_next") <= F.col("y1")))
+    spans = pieces.groupBy(*block, "y", "y_next").agg(F.min("x0").alias("x0"), F.max("x1").alias("x1"))
+    shapes = spans.groupBy(*block).agg(
+        F.min("x0").alias("x"), F.min("y").alias("y"), F.max("x1").alias("x1"), F.max("y_next").alias("y1"),
+        F.sum(((F.col("x1") - F.col("x0")) * (F.col("y_next") - F.col("y"))).cast("long")).alias("filled"),
     )
+    w, h = F.col("x1") - F.col("x"), F.col("y1") - F.col("y")
+    return shapes.select(
+        *block, "x", "y", w.alias("w"), h.alias("h"),
+        F.try_divide(F.col("filled").cast("double"), (w * h).cast("double")).alias("fill"),
+    )
+
+
+def block_fill(marks: DataFrame, labels: DataFrame, keys: list[str] = PAGE) -> DataFrame:
+    """Blocks (x, y, w, h) with their fill ratio; see :func:`block_shapes`."""
+    return block_shapes(marks, labels, keys)
 
 
 def outermost(boxes: DataFrame, group: list[str], box_id: str) -> DataFrame:
@@ -192,10 +235,10 @@ def outermost(boxes: DataFrame, group: list[str], box_id: str) -> DataFrame:
         F.col("x0").alias("ox0"), F.col("y0").alias("oy0"), F.col("x1").alias("ox1"), F.col("y1").alias("oy1"),
         F.explode(_cells(F.col("x0"), F.col("x1"), CELL_W)).alias("cx"),
     ).select("*", F.explode(_cells(F.col("oy0"), F.col("oy1"), CELL_H)).alias("cy")).alias("b")
-    same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in [*group, "cx", "cy"]]
-    cond = same[0]
-    for c in same[1:]:
-        cond = cond & c
+    cond = F.lit(True)
+    for c in [*group, "cx", "cy"]:
+        cond = cond & (F.col(f"a.{c}") == F.col(f"b.{c}"))
+
     def a(c: str) -> F.Column:
         return F.col(f"a.{c}")
 
@@ -209,13 +252,14 @@ def outermost(boxes: DataFrame, group: list[str], box_id: str) -> DataFrame:
     return inner.join(outer, drops, "left_anti").drop("cx", "cy")
 
 
-def outermost_blocks(blocks: DataFrame) -> DataFrame:
+def outermost_blocks(blocks: DataFrame, keys: list[str] = PAGE) -> DataFrame:
     """Blocks (x, y, w, h) not nested in another block of their page."""
-    boxes = blocks.withColumn("x0", F.col("x")).withColumn("y0", F.col("y")).withColumn(
-        "x1", F.col("x") + F.col("w")
-    ).withColumn("y1", F.col("y") + F.col("h"))
-    kept = outermost(boxes.select(*PAGE, "block_id", "x0", "y0", "x1", "y1"), PAGE, "block_id")
-    return blocks.join(kept.select(*PAGE, "block_id"), [*PAGE, "block_id"], "left_semi")
+    boxes = blocks.select(
+        *keys, "block_id", F.col("x").alias("x0"), F.col("y").alias("y0"),
+        (F.col("x") + F.col("w")).alias("x1"), (F.col("y") + F.col("h")).alias("y1"),
+    )
+    kept = outermost(boxes, keys, "block_id")
+    return blocks.join(kept.select(*keys, "block_id"), [*keys, "block_id"], "left_semi")
 
 
 def text_blocks(blocks: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ from lienflow.functions.text import (
 )
 from lienflow.operators import layout, words as W, worklist
 from lienflow.operators.regions import collect_region_texts
+from lienflow.session import materialize
 from lienflow.sources.store import RunStore
 from lienflow.sources.tables import Tables
 
@@ -85,9 +86,8 @@ def zone_texts(raw_words: DataFrame, page_sizes: DataFrame, preset: str = "amoun
     canvas = W.to_canvas(words, page_sizes)
     marks = layout.grow_marks(canvas, p)
     links = layout.link_marks(marks, p.gap_x, p.gap_y)
-    labels = layout.label_blocks(links)
-    bounds = layout.block_bounds(marks, labels)
-    blocks = layout.outermost_blocks(layout.block_fill(marks, labels, bounds))
+    labels = materialize(layout.label_blocks(links))
+    blocks = materialize(layout.outermost_blocks(layout.block_shapes(marks, labels)))
     kept = layout.blocks_in_zone(layout.text_blocks(blocks))
     ordered = layout.reading_order(kept, PAGE, y="y", x="x", tie="block_id")
     regions = ordered.select(*PAGE, "block_id", "reading_pos", *layout.padded_region()).select(
@@ -116,7 +116,7 @@ def extract_zone_texts(index: DataFrame, raw_words: DataFrame, page_sizes: DataF
     """The federal rule for every federal tax lien filing whose page 1 decoded; [] when nothing is in the zone."""
     scope = index.where(F.col("filing_type_id") == FEDERAL_LIEN).select("document_id").distinct()
     scope = scope.join(decoded_page1(page_sizes), "document_id", "left_semi")
-    found = zone_texts(raw_words, page_sizes)
+    found = zone_texts(scoped_words(raw_words, scope), page_sizes)
     empty = F.array().cast("array<string>")
     return scope.join(found, "document_id", "left").select(
         F.col("document_id").cast("string").alias("document_id"), F.coalesce("region_texts", empty).alias("region_texts")

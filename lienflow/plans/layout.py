@@ -11,6 +11,7 @@ from lienflow.operators.regions import ordered_texts
 from lienflow.plans import extraction
 from lienflow.plans.recognition import CANVAS_WORDS_SQL
 from lienflow.plans.regions import NON_BLANK_SQL
+from lienflow.session import materialize
 from lienflow.sources.tables import Tables
 
 PAGE = ["document_id", "page"]
@@ -27,9 +28,8 @@ def detect(marks: DataFrame, preset: str) -> tuple[DataFrame, DataFrame, DataFra
     """(links, labels, blocks with fill) of marks under one preset."""
     p = L.PRESETS[preset]
     links = L.link_marks(marks, p.gap_x, p.gap_y)
-    labels = L.label_blocks(links)
-    bounds = L.block_bounds(marks, labels)
-    return links, labels, L.block_fill(marks, labels, bounds)
+    labels = materialize(L.label_blocks(links))
+    return links, labels, L.block_shapes(marks, labels)
 
 
 def link_marks(spark: SparkSession, root: str) -> DataFrame:
@@ -66,15 +66,19 @@ def block_fill(spark: SparkSession, root: str) -> DataFrame:
 
 
 def detect_blocks(spark: SparkSession, root: str, presets: tuple[str, ...] = ("fine", "coarse", "amount")) -> DataFrame:
-    """Outermost blocks with their fill on every page, for each layout preset."""
+    """Outermost blocks with their fill on every page, for each layout preset.
+
+    The canvas boxes are computed once and grown for every preset in the same pass; the
+    preset is part of the key of every later join and group, so all presets share one plan.
+    """
     t = Tables(spark, root)
-    out = None
-    for preset in presets:
-        marks = page_marks(t.ocr_words, t.page_sizes, preset, page=None)
-        _, _, blocks = detect(marks, preset)
-        blocks = L.outermost_blocks(blocks).withColumn("preset", F.lit(preset))
-        out = blocks if out is None else out.unionByName(blocks)
-    return out.select(*PAGE, "preset", "block_id", "x", "y", "w", "h", "fill")
+    rows = W.word_rows(t.ocr_words).where(W.non_blank())
+    canvas = W.to_canvas(W.latest_recognition(rows), t.page_sizes)
+    marks = L.grow_marks_all(canvas, [L.PRESETS[p] for p in presets])
+    keys = [*PAGE, "preset"]
+    links = L.link_marks(marks, "gap_x", "gap_y", keys)
+    blocks = materialize(L.block_shapes(marks, materialize(L.label_blocks(links, keys)), keys))
+    return L.outermost_blocks(blocks, keys).select(*keys, "block_id", "x", "y", "w", "h", "fill")
 
 
 def text_blocks(spark: SparkSession, root: str) -> DataFrame:

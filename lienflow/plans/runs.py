@@ -280,3 +280,53 @@ def run_store(spark: SparkSession, root: str) -> RunStore:
 
 
 OUTCOME_SCHEMA = schemas.OUTCOMES
+
+
+# -- quality reports over the state rule -----------------------------------------------------
+
+def amount_parse_failures(spark: SparkSession, root: str) -> DataFrame:
+    """State filings whose amount text was found but is not an amount with cents, for review.
+
+    A text like '1' (a '$' followed by no decimal point) or '1,200.,.' is kept as read by the
+    rule but gets no decimal amount; these are the filings a person should look at.
+    """
+    rows = extract_text_amount(spark, root).where((F.col("amount_text") != "") & F.col("amount").isNull())
+    reason = (
+        F.when(F.instr("amount_text", ".") == 0, "no decimal point")
+        .when(F.col("amount_text").rlike(r"\.[0-9]?$"), "fewer than two decimals")
+        .otherwise("not a number")
+    )
+    return rows.select("document_id", "amount_text", reason.alias("reason"))
+
+
+AMOUNT_PARSE_FAILURES_SQL = f"""
+SELECT document_id, amount_text,
+       CASE WHEN strpos(amount_text, '.') = 0 THEN 'no decimal point'
+            WHEN regexp_matches(amount_text, '\\.[0-9]?$') THEN 'fewer than two decimals'
+            ELSE 'not a number' END AS reason
+FROM ({EXTRACT_TEXT_AMOUNT_SQL}) WHERE amount_text <> '' AND amount IS NULL
+"""
+
+
+def extraction_yield_by_county(spark: SparkSession, root: str) -> DataFrame:
+    """Per county: state filings with page-1 words, those that gave an amount, and the share."""
+    t = Tables(spark, root)
+    rows = X.extract_text_amount(t.filing_index, t.ocr_words).select(
+        F.col("document_id").cast("long").alias("document_id"), "amount"
+    )
+    counties = stats.filing_attributes(t.filing_index).select("document_id", "county_code")
+    return rows.join(counties, "document_id").groupBy("county_code").agg(
+        F.count(F.lit(1)).alias("filings"),
+        F.count("amount").alias("with_amount"),
+        (F.count("amount") / F.count(F.lit(1))).alias("yield"),
+    )
+
+
+EXTRACTION_YIELD_BY_COUNTY_SQL = f"""
+SELECT c.county_code, COUNT(*) AS filings, COUNT(a.amount) AS with_amount,
+       COUNT(a.amount) / COUNT(*) AS yield
+FROM ({EXTRACT_TEXT_AMOUNT_SQL}) a
+JOIN (SELECT document_id, MIN(county_code) AS county_code FROM filing_index GROUP BY document_id) c
+  ON CAST(a.document_id AS BIGINT) = c.document_id
+GROUP BY c.county_code
+"""

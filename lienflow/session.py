@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for every job of this library, whatever the cluster size.
 RECOMMENDED_CONF = {
@@ -25,8 +25,14 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "lienflow") -> SparkSession:
-    """A single-machine session for tests and timing runs."""
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "lienflow", checkpoint_dir: str | None = None
+) -> SparkSession:
+    """A single-machine session for tests and timing runs.
+
+    Its shared folder is ``checkpoint_dir``, or a fresh local folder when none is given;
+    a cluster session gets ``spark.checkpoint.dir`` from its own configuration instead.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -34,6 +40,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "lienf
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16m")
+        .config("spark.checkpoint.dir", checkpoint_dir or tempfile.mkdtemp(prefix="lienflow-"))
     )
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
@@ -46,21 +53,17 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "lienf
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When it is unset and the session is local, a fresh folder is made and set;
-    a cluster session without it is an error, because a machine-local folder
-    would not survive the loss of an executor.
+    A cluster session without it is an error, because a machine-local folder would not
+    survive the loss of an executor; only a local session falls back to a fresh folder.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
-        return current.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
-    folder = tempfile.mkdtemp(prefix="lienflow-")
-    sc.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
+    current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if not current:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
+        current = tempfile.mkdtemp(prefix="lienflow-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(current)
     return sc.getCheckpointDir().rstrip("/")
 
 
@@ -85,3 +88,14 @@ def is_local_path(path: str) -> bool:
 def ensure_local_dir(path: str) -> None:
     if is_local_path(path):
         os.makedirs(as_local_path(path), exist_ok=True)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used after a Python stage whose output several later joins read: the stage runs once
+    instead of once per reader, and the lineage behind it is cut, so a lost executor never
+    forces it to run again.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)

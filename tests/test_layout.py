@@ -121,3 +121,54 @@ def test_random_pages_partition_independent(spark):
     one = L.label_blocks(L.link_marks(spark.createDataFrame(rows, schema).coalesce(1), 23, 9))
     many = L.label_blocks(L.link_marks(spark.createDataFrame(rows, schema).repartition(7), 23, 9))
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
+
+
+PAGE_KEY = ["document_id", "page"]
+
+
+def block_fill_by_rows(marks, labels, bounds):
+    """The fill ratio computed one pixel row at a time: the plain statement of the rule."""
+    rows = marks.join(labels, [*PAGE_KEY, "mark_id"]).select(
+        *PAGE_KEY, "block_id", "x0", "x1", F.explode(F.sequence("y0", F.col("y1") - 1)).alias("row")
+    )
+    spans = rows.groupBy(*PAGE_KEY, "block_id", "row").agg((F.max("x1") - F.min("x0")).alias("span"))
+    filled = spans.groupBy(*PAGE_KEY, "block_id").agg(F.sum("span").alias("filled"))
+    return bounds.join(filled, [*PAGE_KEY, "block_id"], "left").select(
+        *PAGE_KEY, "block_id", "x", "y", "w", "h",
+        F.try_divide(F.coalesce("filled", F.lit(0)).cast("double"), (F.col("w") * F.col("h")).cast("double"))
+        .alias("fill"),
+    )
+
+
+def test_fill_by_segments_equals_fill_by_rows(spark, sf001):
+    from lienflow.plans import layout as plans
+    from lienflow.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    marks = plans.page_marks(t.ocr_words, t.page_sizes, "coarse", page=None)
+    p = L.PRESETS["coarse"]
+    labels = L.label_blocks(L.link_marks(marks, p.gap_x, p.gap_y))
+    bounds = L.block_bounds(marks, labels)
+    fast = L.block_fill(marks, labels)
+    slow = block_fill_by_rows(marks, labels, bounds)
+    assert fast.count() > 0
+    assert fast.exceptAll(slow).count() == 0 and slow.exceptAll(fast).count() == 0
+
+
+def test_all_presets_in_one_plan_equal_one_preset_at_a_time(spark, sf001):
+    from lienflow.plans import layout as plans
+    from lienflow.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    together = plans.detect_blocks(spark, sf001)
+    apart = None
+    for name in ("fine", "coarse", "amount"):
+        marks = plans.page_marks(t.ocr_words, t.page_sizes, name, page=None)
+        p = L.PRESETS[name]
+        labels = L.label_blocks(L.link_marks(marks, p.gap_x, p.gap_y))
+        bounds = L.block_bounds(marks, labels)
+        blocks = L.outermost_blocks(block_fill_by_rows(marks, labels, bounds)).withColumn("preset", F.lit(name))
+        apart = blocks if apart is None else apart.unionByName(blocks)
+    apart = apart.select(*together.columns)
+    assert together.count() > 0
+    assert together.exceptAll(apart).count() == 0 and apart.exceptAll(together).count() == 0

@@ -74,6 +74,8 @@ CASES = {
     "export_result_documents": (runs.export_result_documents, runs.EXPORT_RESULT_DOCUMENTS_SQL),
     "monthly_extracted_totals": (runs.monthly_extracted_totals, runs.MONTHLY_EXTRACTED_TOTALS_SQL),
     "top_amounts_by_county": (runs.top_amounts_by_county, runs.TOP_AMOUNTS_BY_COUNTY_SQL),
+    "amount_parse_failures": (runs.amount_parse_failures, runs.AMOUNT_PARSE_FAILURES_SQL),
+    "extraction_yield_by_county": (runs.extraction_yield_by_county, runs.EXTRACTION_YIELD_BY_COUNTY_SQL),
 }
 
 
