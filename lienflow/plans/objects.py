@@ -182,8 +182,13 @@ def decode_scans(spark: SparkSession, scans: DataFrame, folder: str) -> DataFram
     empty or does not decode keeps its row, with width and height -1 and an error.
     """
     rows = scans.select("key", "content", "size", *pages.page_key_columns(F.col("key")))
-    rows = rows.where(F.col("document_id").isNotNull())
-    O.write_objects(rows.where(F.col("size") > 0), folder)
+    O.write_objects(rows.where(F.col("document_id").isNotNull() & (F.col("size") > 0)), folder)
+    return decode_stored(spark, scans.select("key", "size"), folder)
+
+
+def decode_stored(spark: SparkSession, scans: DataFrame, folder: str) -> DataFrame:
+    """Decode scans (key, size) already stored under ``folder`` by key; see :func:`decode_scans`."""
+    rows = scans.select("key", "size", *pages.page_key_columns(F.col("key"))).where(F.col("document_id").isNotNull())
     decoded = pages.read_page_images(spark, folder)
     decoded = decoded.select(
         O.relative_key(spark, F.col("origin"), folder).alias("key"), "width", "height", "channels", "pixels", "error"

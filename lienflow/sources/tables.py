@@ -45,3 +45,25 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     if fs.is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
+
+
+def read_control_table_jdbc(
+    spark: SparkSession, url: str, table: str, name: str, properties: dict[str, str] | None = None,
+    column: str = "document_id", lower_bound: int | None = None, upper_bound: int | None = None,
+    num_partitions: int = 1,
+) -> DataFrame:
+    """Read a control table (``filing_index`` or ``stage_tracker``) from a database over JDBC.
+
+    With bounds and ``num_partitions`` > 1 the read is split into ranges of ``column`` read in
+    parallel. Filters applied afterwards reach the database as a WHERE clause. Columns are cast
+    to the declared schema of ``name``, so the rest of the library sees the same types as for
+    Parquet tables.
+    """
+    props = dict(properties or {})
+    if num_partitions > 1 and lower_bound is not None and upper_bound is not None:
+        df = spark.read.jdbc(url, table, column=column, lowerBound=lower_bound, upperBound=upper_bound,
+                             numPartitions=num_partitions, properties=props)
+    else:
+        df = spark.read.jdbc(url, table, properties=props)
+    schema = schemas.INPUT_SCHEMAS[name]
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
