@@ -161,3 +161,27 @@ FROM page_sizes p WHERE p.width <= 0 OR p.height <= 0
 def mark_extracted_from(tracker: DataFrame, done: DataFrame) -> DataFrame:
     """Tracker rows with the extraction flag set for ``done`` ids (document_id as text or number)."""
     return worklist.mark_extracted(tracker, done.select(F.col("document_id").cast("long").alias("document_id")))
+
+
+def county_backlog_age(spark: SparkSession, root: str) -> DataFrame:
+    """Pending filings per county, with the oldest recording date among them, to order the next runs.
+
+    A filing counts once, in the smallest county code among its index rows; its recording date
+    is the earliest among them.
+    """
+    t = Tables(spark, root)
+    ready = worklist.ready_documents(t.stage_tracker).select("document_id")
+    per_filing = t.filing_index.join(ready, "document_id", "left_semi").groupBy("document_id").agg(
+        F.min("county_code").alias("county_code"), F.min("recorded_date").alias("recorded_date")
+    )
+    return per_filing.groupBy("county_code").agg(
+        F.count(F.lit(1)).alias("pending_filings"), F.min("recorded_date").alias("oldest_recorded")
+    )
+
+
+COUNTY_BACKLOG_AGE_SQL = f"""
+SELECT county_code, COUNT(*) AS pending_filings, MIN(recorded_date) AS oldest_recorded
+FROM (SELECT document_id, MIN(county_code) AS county_code, MIN(recorded_date) AS recorded_date
+      FROM filing_index WHERE {_PENDING_SQL} GROUP BY document_id)
+GROUP BY county_code
+"""

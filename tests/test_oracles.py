@@ -23,6 +23,7 @@ CASES = {
     "orphan_tracker_rows": (control.orphan_tracker_rows, control.ORPHAN_TRACKER_ROWS_SQL),
     "duplicate_index_rows": (control.duplicate_index_rows, control.DUPLICATE_INDEX_ROWS_SQL),
     "undecodable_pages": (control.undecodable_pages, control.UNDECODABLE_PAGES_SQL),
+    "county_backlog_age": (control.county_backlog_age, control.COUNTY_BACKLOG_AGE_SQL),
     "stage_status_current": (events.stage_status_current, events.STAGE_STATUS_CURRENT_SQL),
     "stage_latency": (events.stage_latency, events.STAGE_LATENCY_SQL),
     "late_events": (events.late_events, events.LATE_EVENTS_SQL),
