@@ -10,12 +10,15 @@ produced twice and no deduplication is needed.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 PAGE = ["document_id", "page"]
 CANVAS_W, CANVAS_H = 2400, 3000
@@ -125,20 +128,13 @@ def link_marks(marks: DataFrame, gap_x: int | str, gap_y: int | str, keys: list[
     )
 
 
-def _components(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Connected components of one page's links; each mark gets the lowest mark id of its component.
+def _lowest_labels(n: int, ia: np.ndarray, ib: np.ndarray) -> np.ndarray:
+    """For nodes 0..n-1 linked by edges (ia, ib): the lowest node index of each node's component.
 
-    Vectorised min-label propagation: every link lowers both ends to the smaller label, then
+    Vectorised min-label propagation: every edge lowers both ends to the smaller label, then
     labels jump to their label's label until stable; rounds repeat until nothing changes.
-    Labels are indices into the sorted mark ids, so the final label is the lowest mark id.
     """
-    import numpy as np
-
-    a = pdf["a_mark"].to_numpy(dtype=np.int64)
-    b = pdf["b_mark"].to_numpy(dtype=np.int64)
-    nodes, inverse = np.unique(np.concatenate([a, b]), return_inverse=True)
-    ia, ib = inverse[: len(a)], inverse[len(a):]
-    label = np.arange(len(nodes))
+    label = np.arange(n)
     while True:
         low = np.minimum(label[ia], label[ib])
         hooked = label.copy()
@@ -150,27 +146,60 @@ def _components(pdf: pd.DataFrame) -> pd.DataFrame:
                 break
             hooked = jumped
         if np.array_equal(hooked, label):
-            break
+            return label
         label = hooked
-    out = pd.DataFrame({"mark_id": nodes, "block_id": nodes[label]})
-    for k in pdf.columns:
-        if k not in ("a_mark", "b_mark"):
-            out.insert(len(out.columns) - 2, k, pdf[k].iloc[0])
-    return out
+
+
+def _codes(values: np.ndarray) -> np.ndarray:
+    return np.unique(values, return_inverse=True)[1].ravel()
+
+
+def _label_partition(keys: list[str], out_schema: pa.Schema):
+    """Arrow function labelling every group of links in a partition at once."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        if not batches:
+            return
+        table = pa.Table.from_batches(batches)
+        if table.num_rows == 0:
+            return
+        key_codes = [_codes(table.column(k).to_numpy(zero_copy_only=False)) for k in keys]
+        groups = np.rec.fromarrays(key_codes, names=[f"k{i}" for i in range(len(keys))])
+        _, first_row, gid = np.unique(groups, return_index=True, return_inverse=True)
+        gid = gid.ravel()
+        a = table.column("a_mark").to_numpy(zero_copy_only=False).astype(np.int64)
+        b = table.column("b_mark").to_numpy(zero_copy_only=False).astype(np.int64)
+        ends = np.rec.fromarrays([np.concatenate([gid, gid]), np.concatenate([a, b])], names=["g", "m"])
+        nodes, inverse = np.unique(ends, return_inverse=True)
+        inverse = inverse.ravel()
+        # Nodes sort by (group, mark id), and no link crosses groups, so the lowest node index of
+        # a component is its lowest mark id.
+        label = _lowest_labels(len(nodes), inverse[: len(a)], inverse[len(a):])
+        rows = pa.array(first_row[nodes["g"]])
+        columns = [table.column(k).take(rows) for k in keys]
+        columns += [pa.array(nodes["m"], pa.int64()), pa.array(nodes["m"][label], pa.int64())]
+        yield from pa.Table.from_arrays(columns, schema=out_schema).to_batches()
+
+    return run
 
 
 def label_blocks(links: DataFrame, keys: list[str] = PAGE) -> DataFrame:
-    """(*keys, mark_id, block_id): connected groups of linked marks.
+    """(*keys, mark_id, block_id): connected groups of linked marks; block_id is the lowest mark id.
 
-    Links never cross pages, so each page's links are one group; the Python step is a
-    union-find over that page's pairs only.
+    Links never cross pages, so links are hash-partitioned by page and each partition labels
+    all of its pages in one vectorised pass: no page is split, and no Python call is made per page.
     """
     fields = [f for f in links.schema.fields if f.name in keys]
     schema = T.StructType(
         [T.StructField(f.name, f.dataType) for f in fields]
         + [T.StructField("mark_id", T.LongType()), T.StructField("block_id", T.LongType())]
     )
-    return links.select(*keys, "a_mark", "b_mark").groupBy(*keys).applyInPandas(_components, schema)
+    # An explicit partition count keeps the Python stage as wide as the shuffle: runtime
+    # coalescing would otherwise merge its small inputs into a few long Python tasks.
+    parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grouped = links.select(*keys, "a_mark", "b_mark").repartition(parts, *keys)
+    return grouped.mapInArrow(_label_partition(list(keys), to_arrow_schema(schema)), schema)
 
 
 def block_bounds(marks: DataFrame, labels: DataFrame, keys: list[str] = PAGE) -> DataFrame:

@@ -1,0 +1,42 @@
+"""Keyed micro-batch tables: a retried batch changes nothing, a half-written batch is never read."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from lienflow.sources.keyed import KeyedTable
+
+SCHEMA = T.StructType([T.StructField("k", T.LongType()), T.StructField("n", T.LongType())])
+
+
+def _add(old, new):
+    return old.unionByName(new).groupBy("k").agg(F.sum("n").alias("n"))
+
+
+def _rows(table):
+    return sorted(map(tuple, table.current().collect()))
+
+
+def test_retry_and_crash(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/t", SCHEMA, ["k"], buckets=4)
+    first = spark.createDataFrame([(k, 1) for k in range(10)], SCHEMA)
+    second = spark.createDataFrame([(k, 10) for k in range(5, 15)], SCHEMA)
+    table.upsert(first, 0, _add)
+    table.upsert(second, 1, _add)
+    want = sorted([(k, 1) for k in range(5)] + [(k, 11) for k in range(5, 10)] + [(k, 10) for k in range(10, 15)])
+    assert _rows(table) == want
+    table.upsert(second, 1, _add)  # the same batch again, as after a failure before its commit
+    assert _rows(table) == want
+    # A batch that died while writing leaves no success marker and is ignored.
+    os.makedirs(f"{scratch}/t/batch_id=2/bucket=0")
+    spark.createDataFrame([(0, 999)], SCHEMA).write.parquet(f"{scratch}/t/batch_id=2/bucket=0/part")
+    assert _rows(table) == want
+    # Only the buckets a batch touches are rewritten.
+    table.upsert(spark.createDataFrame([(3, 5)], SCHEMA), 3, _add)
+    assert [d for d in os.listdir(f"{scratch}/t/batch_id=3") if d.startswith("bucket=")] == [
+        f"bucket={table.touched_buckets(spark.createDataFrame([(3, 5)], SCHEMA))[0]}"
+    ]
+    assert dict(_rows(table))[3] == 6
