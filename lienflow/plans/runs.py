@@ -161,8 +161,9 @@ def run_federal_extraction(spark: SparkSession, root: str, store: str | None = N
 def export_result_documents(spark: SparkSession, root: str, out: str | None = None, run_id: str = "export") -> DataFrame:
     """One JSON document per extracted filing for a document store, written as JSON lines and read back.
 
-    State filings carry their amount text, federal filings their stored zone texts, other types null.
-    The documents of a run go to ``<out>/run_id=<run>/attempt=<a>``; only a completed attempt is read.
+    State filings carry their amount text, federal filings their stored zone texts, other types
+    null. Each line of ``<out>/run_id=<run>/filing_type_id=<type>/`` is one document; a retry of
+    the run rewrites that run's folder, so the store never loads a run twice.
     """
     job = _job(spark, root, None, None, federal_source="reads")
     job.run(run_id)
@@ -173,12 +174,16 @@ def export_result_documents(spark: SparkSession, root: str, out: str | None = No
         F.when(F.col("filing_type_id") == STATE_LIEN, F.col("amount_text").cast("variant"))
         .when(F.col("filing_type_id") == FEDERAL_LIEN, F.to_variant_object(F.col("region_texts")))
     )
-    docs = rows.select("document_id", "filing_type_id", result_json(data).alias("json"))
-    store = RunStore(spark, out or fresh_folder(spark, "documents"))
-    attempt = store.new_attempt()
-    path = store.path("documents", run_id, attempt)
-    docs.write.mode("errorifexists").json(path)
-    return spark.read.schema("document_id string, filing_type_id string, json string").json(path)
+    docs = rows.select(result_json(data).alias("value"), "filing_type_id")
+    path = f"{(out or fresh_folder(spark, 'documents')).rstrip('/')}/run_id={run_id}"
+    docs.write.mode("overwrite").partitionBy("filing_type_id").text(path)
+    back = (
+        spark.read.schema("value string, filing_type_id string")
+        .option("basePath", path).text(path)
+    )
+    return back.select(
+        F.get_json_object("value", "$.document_id").alias("document_id"), "filing_type_id", F.col("value").alias("json")
+    )
 
 
 EXPORT_RESULT_DOCUMENTS_SQL = f"""

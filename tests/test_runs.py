@@ -61,3 +61,11 @@ def test_export_documents_are_json(spark, sf001, duck001):
         parsed = json.loads(row["json"])
         assert list(parsed) == ["document_id", "data"]
         assert parsed["document_id"] == row["document_id"]
+
+
+def test_export_retry_rewrites_the_run(spark, sf001, scratch):
+    first = runs.export_result_documents(spark, sf001, out=scratch, run_id="r").count()
+    again = runs.export_result_documents(spark, sf001, out=scratch, run_id="r")
+    assert again.count() == first
+    lines = spark.read.text(f"{scratch}/run_id=r").count()
+    assert lines == first
