@@ -21,6 +21,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Arrow batches to Python are capped by bytes as well as rows, so a batch of decoded
+    # pages (megabytes each) stays small while batches of small rows stay long.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
 }
 
