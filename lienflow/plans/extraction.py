@@ -237,8 +237,14 @@ class ExtractionJob:
             return collect_region_texts(federal, self.tables.region_reads, preset="amount")
         return zone_texts(scoped_words(self.tables.ocr_words, federal), self.tables.page_sizes)
 
-    def run(self, run_id: str, stop_after: str | None = None, work: DataFrame | None = None) -> RunReport:
-        """Run (or resume) ``run_id``; ``work`` (document_id, filing_type_id) replaces the pending selection."""
+    def run(
+        self, run_id: str, stop_after: str | None = None, work: DataFrame | None = None, write_tracker: bool = True
+    ) -> RunReport:
+        """Run (or resume) ``run_id``; ``work`` (document_id, filing_type_id) replaces the pending selection.
+
+        Stored filings are marked done by the run's completions; ``write_tracker`` also writes the
+        whole tracker with those marks applied, as a new version under the run.
+        """
         started = time.monotonic()
         done = self.store.completed_attempt(run_id)
         if done is not None:
@@ -257,8 +263,9 @@ class ExtractionJob:
         if stop_after == "results":
             raise RunInterrupted(f"run {run_id} stopped before marking filings")
         self.store.write(kept.select("document_id").distinct(), "completions", run_id, attempt)
-        new_tracker = current_tracker(self.tables.stage_tracker, self.store)
-        self.store.write(new_tracker, "tracker", run_id, attempt)
+        if write_tracker:
+            new_tracker = current_tracker(self.tables.stage_tracker, self.store)
+            self.store.write(new_tracker, "tracker", run_id, attempt)
         counts = {
             (r["filing_type_id"], r["status"]): r["documents"]
             for r in run_summary(stored).collect()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lienflow import schemas
 from lienflow.functions.text import currency_chars as currency_chars_col

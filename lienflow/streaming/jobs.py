@@ -250,7 +250,9 @@ class IncrementalExtraction:
             job = X.ExtractionJob(
                 self.spark, Tables(self.spark, self.root), self.store, (self.filing_type,), self.action
             )
-            job.run(f"stream-{batch_id}", work=work)
+            # The run's completions mark its filings done; the whole tracker is not rewritten
+            # per micro-batch (``current_tracker`` applies all completions when it is needed).
+            job.run(f"stream-{batch_id}", work=work, write_tracker=False)
         finally:
             flags.unpersist()
 
@@ -258,6 +260,10 @@ class IncrementalExtraction:
         events = stream_table(self.spark, self.root, "stage_events", max_files_per_trigger)
         _run(events.select("document_id", "stage", "status"), self.process, f"{self.folder}/checkpoint")
 
+    def tracker(self) -> DataFrame:
+        """The progress tracker with every filing this stream has stored marked extracted."""
+        return X.current_tracker(Tables(self.spark, self.root).stage_tracker, self.store)
+
     def results(self) -> DataFrame:
         """One outcome per filing that is ready now and was processed by a finished micro-batch."""
         runs = self.store.committed("completions")

@@ -69,3 +69,6 @@ def test_resume_after_stop(spark, feed, scratch):
     assert len(job.store.committed("completions")) > first_runs
     processed = job.processed()
     assert processed.count() == processed.distinct().count(), "a filing was processed twice"
+    stored = job.results().where(F.col("status") != "failed").select(F.col("document_id").cast("long").alias("document_id"))
+    marked = job.tracker().join(stored, "document_id", "left_semi")
+    assert marked.where(~F.col("extracted_strings_from_images")).count() == 0

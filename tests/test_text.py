@@ -6,7 +6,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from lienflow.functions import text as X
 from lienflow.operators import layout, pages, regions, worklist
