@@ -93,12 +93,14 @@ def ensure_local_dir(path: str) -> None:
         os.makedirs(as_local_path(path), exist_ok=True)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` as a table in the shared folder and continue from the written copy.
 
     Used after a Python stage whose output several later joins read: the stage runs once
     instead of once per reader, and the lineage behind it is cut, so a lost executor never
-    forces it to run again.
+    forces it to run again. A written table is computed once, where an eager reliable
+    checkpoint computes its input twice (once to count, once to write).
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    folder = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
