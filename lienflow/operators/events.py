@@ -18,14 +18,20 @@ def deciding_order() -> F.Column:
     return F.struct(F.col("event_time"), F.col("event_id"), (-F.unix_micros("received_at")).alias("first"))
 
 
-def stage_status_current(events: DataFrame) -> DataFrame:
-    """One row per (document_id, stage): the status and time of its deciding event."""
-    best = F.max_by(F.struct("status", "event_time"), deciding_order())
+def current_events(events: DataFrame) -> DataFrame:
+    """One row per (document_id, stage): its deciding event's status, time and detail."""
+    best = F.max_by(F.struct("status", "event_time", "detail"), deciding_order())
     return events.groupBy("document_id", "stage").agg(best.alias("e")).select(
-        "document_id", "stage", F.col("e.status").alias("status"), F.col("e.event_time").alias("event_time")
+        "document_id", "stage", F.col("e.status").alias("status"), F.col("e.event_time").alias("event_time"),
+        F.col("e.detail").alias("detail"),
     )
 
 
+def stage_status_current(events: DataFrame) -> DataFrame:
+    """One row per (document_id, stage): the status and time of its deciding event."""
+    return current_events(events).select("document_id", "stage", "status", "event_time")
+
+
 def flags_from_events(events: DataFrame) -> DataFrame:
     """Tracker flags per document from its deciding conversion and extraction events."""
     order = deciding_order()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lienflow import schemas
 from lienflow.functions.text import currency_chars as currency_chars_col
@@ -183,3 +184,23 @@ latest AS (
 SELECT document_id, page, line_num, string_agg(text, ' ' ORDER BY word_idx, text) AS text
 FROM latest GROUP BY document_id, page, line_num
 """
+
+
+def unrecognized_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded pages with no recognised word at all, to queue for recognition.
+
+    Pages after the first are often never recognised; a page 1 on this list blocks its filing's
+    extraction.
+    """
+    t = Tables(spark, root)
+    pages = W.decoded_pages(t.page_sizes).select(*PAGE)
+    seen = t.ocr_words.where(F.col("level") == 5).select(*PAGE)
+    missing = pages.join(seen, PAGE, "left_anti")
+    return missing.select(*PAGE, (F.col("page") == 1).alias("blocks_extraction"))
+
+
+UNRECOGNIZED_PAGES_SQL = """
+SELECT document_id, page, page = 1 AS blocks_extraction
+FROM (SELECT DISTINCT document_id, page FROM page_sizes WHERE width > 0) p
+WHERE NOT EXISTS (SELECT 1 FROM ocr_words w WHERE w.level = 5 AND w.document_id = p.document_id AND w.page = p.page)
+"""

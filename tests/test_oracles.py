@@ -27,6 +27,8 @@ CASES = {
     "stage_status_current": (events.stage_status_current, events.STAGE_STATUS_CURRENT_SQL),
     "stage_latency": (events.stage_latency, events.STAGE_LATENCY_SQL),
     "late_events": (events.late_events, events.LATE_EVENTS_SQL),
+    "stage_failure_summary": (events.stage_failure_summary, events.STAGE_FAILURE_SUMMARY_SQL),
+    "unrecognized_pages": (recognition.unrecognized_pages, recognition.UNRECOGNIZED_PAGES_SQL),
     "events_per_hour_stream": (streaming.events_per_hour_stream, events.EVENTS_PER_HOUR_SQL),
     "ingest_stage_events": (streaming.ingest_stage_events, events.STAGE_FLAGS_SQL),
     "run_incremental": (streaming.run_incremental, streaming.RUN_INCREMENTAL_SQL),
