@@ -31,3 +31,22 @@ def test_listing_never_reads_bytes(spark, sf001):
     plan = _plan(objects.list_keys(spark, sf001))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan) or re.findall(r"struct<([^>]*)>", plan)
     assert schemas and all("content" not in s for s in schemas)
+
+
+def test_object_bytes_are_not_shuffled(spark, sf001):
+    plan = _plan(objects.fetch_objects(spark, sf001))
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    # The only exchange over the object table would carry its bytes; there is none.
+    for line in plan.splitlines():
+        if "Exchange hashpartitioning" in line:
+            assert "content" not in line
+
+
+def test_broadcast_needs_a_checked_size(spark):
+    from lienflow.session import broadcast_if_small
+
+    small = spark.range(10)
+    big = spark.range(100)
+    assert "broadcast" in _plan(broadcast_if_small(small, 10).join(big, "id")).lower()
+    plan = broadcast_if_small(big, 10)._jdf.queryExecution().logical().toString()
+    assert "broadcast" not in plan.lower()
