@@ -20,6 +20,7 @@ def _write(spark, folder, name, rows):
 
 
 def _tables(spark, folder):
+    # Made-up filings, pages and words for the test.
     index = [
         (1, "Notice of Federal Tax Lien", "Lien Financing Stmt", "CO-001", dt.date(2020, 1, 2), AT, "f"),
         (2, "Notice of Federal Tax Lien", "Lien Financing Stmt", "CO-001", dt.date(2020, 1, 2), AT, "f"),
