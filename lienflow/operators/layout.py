@@ -154,32 +154,51 @@ def _codes(values: np.ndarray) -> np.ndarray:
     return np.unique(values, return_inverse=True)[1].ravel()
 
 
-def _label_partition(keys: list[str], out_schema: pa.Schema):
-    """Arrow function labelling every group of links in a partition at once."""
+def _label_table(table: pa.Table, keys: list[str], out_schema: pa.Schema) -> pa.Table:
+    """Label every group of links in ``table`` (whole groups only) in one vectorised pass."""
+    key_codes = [_codes(table.column(k).to_numpy(zero_copy_only=False)) for k in keys]
+    groups = np.rec.fromarrays(key_codes, names=[f"k{i}" for i in range(len(keys))])
+    _, first_row, gid = np.unique(groups, return_index=True, return_inverse=True)
+    gid = gid.ravel()
+    a = table.column("a_mark").to_numpy(zero_copy_only=False).astype(np.int64)
+    b = table.column("b_mark").to_numpy(zero_copy_only=False).astype(np.int64)
+    ends = np.rec.fromarrays([np.concatenate([gid, gid]), np.concatenate([a, b])], names=["g", "m"])
+    nodes, inverse = np.unique(ends, return_inverse=True)
+    inverse = inverse.ravel()
+    # Nodes sort by (group, mark id), and no link crosses groups, so the lowest node index of
+    # a component is its lowest mark id.
+    label = _lowest_labels(len(nodes), inverse[: len(a)], inverse[len(a):])
+    rows = pa.array(first_row[nodes["g"]])
+    columns = [table.column(k).take(rows) for k in keys]
+    columns += [pa.array(nodes["m"], pa.int64()), pa.array(nodes["m"][label], pa.int64())]
+    return pa.Table.from_arrays(columns, schema=out_schema)
+
+
+def _label_sorted_partition(keys: list[str], out_schema: pa.Schema):
+    """Arrow function over a partition sorted by ``keys``: labels complete groups batch by batch.
+
+    The last group of a batch may continue in the next one, so its rows are held back and
+    joined to the next batch; memory stays at one batch plus one group.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        table = pa.Table.from_batches(batches)
-        if table.num_rows == 0:
-            return
-        key_codes = [_codes(table.column(k).to_numpy(zero_copy_only=False)) for k in keys]
-        groups = np.rec.fromarrays(key_codes, names=[f"k{i}" for i in range(len(keys))])
-        _, first_row, gid = np.unique(groups, return_index=True, return_inverse=True)
-        gid = gid.ravel()
-        a = table.column("a_mark").to_numpy(zero_copy_only=False).astype(np.int64)
-        b = table.column("b_mark").to_numpy(zero_copy_only=False).astype(np.int64)
-        ends = np.rec.fromarrays([np.concatenate([gid, gid]), np.concatenate([a, b])], names=["g", "m"])
-        nodes, inverse = np.unique(ends, return_inverse=True)
-        inverse = inverse.ravel()
-        # Nodes sort by (group, mark id), and no link crosses groups, so the lowest node index of
-        # a component is its lowest mark id.
-        label = _lowest_labels(len(nodes), inverse[: len(a)], inverse[len(a):])
-        rows = pa.array(first_row[nodes["g"]])
-        columns = [table.column(k).take(rows) for k in keys]
-        columns += [pa.array(nodes["m"], pa.int64()), pa.array(nodes["m"][label], pa.int64())]
-        yield from pa.Table.from_arrays(columns, schema=out_schema).to_batches()
+        held: pa.Table | None = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            if held is not None:
+                table = pa.concat_tables([held, table])
+            if table.num_rows == 0:
+                continue
+            last = np.ones(table.num_rows, dtype=bool)
+            for k in keys:
+                column = table.column(k).to_numpy(zero_copy_only=False)
+                last &= column == column[-1]
+            cut = int(np.argmax(last))  # rows from ``cut`` on belong to the last group
+            held = table.slice(cut)
+            if cut > 0:
+                yield from _label_table(table.slice(0, cut), keys, out_schema).to_batches()
+        if held is not None and held.num_rows:
+            yield from _label_table(held, keys, out_schema).to_batches()
 
     return run
 
@@ -187,19 +206,17 @@ def _label_partition(keys: list[str], out_schema: pa.Schema):
 def label_blocks(links: DataFrame, keys: list[str] = PAGE) -> DataFrame:
     """(*keys, mark_id, block_id): connected groups of linked marks; block_id is the lowest mark id.
 
-    Links never cross pages, so links are hash-partitioned by page and each partition labels
-    all of its pages in one vectorised pass: no page is split, and no Python call is made per page.
+    Links never cross pages, so links are hash-partitioned by page and sorted by it, and each
+    partition labels its pages in vectorised passes over whole pages: no page is split, no
+    Python call is made per page, and memory stays at one Arrow batch plus one page.
     """
     fields = [f for f in links.schema.fields if f.name in keys]
     schema = T.StructType(
         [T.StructField(f.name, f.dataType) for f in fields]
         + [T.StructField("mark_id", T.LongType()), T.StructField("block_id", T.LongType())]
     )
-    # An explicit partition count keeps the Python stage as wide as the shuffle: runtime
-    # coalescing would otherwise merge its small inputs into a few long Python tasks.
-    parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    grouped = links.select(*keys, "a_mark", "b_mark").repartition(parts, *keys)
-    return grouped.mapInArrow(_label_partition(list(keys), to_arrow_schema(schema)), schema)
+    grouped = links.select(*keys, "a_mark", "b_mark").repartition(*keys).sortWithinPartitions(*keys)
+    return grouped.mapInArrow(_label_sorted_partition(list(keys), to_arrow_schema(schema)), schema)
 
 
 def block_bounds(marks: DataFrame, labels: DataFrame, keys: list[str] = PAGE) -> DataFrame:

@@ -172,3 +172,24 @@ def test_all_presets_in_one_plan_equal_one_preset_at_a_time(spark, sf001):
     apart = apart.select(*together.columns)
     assert together.count() > 0
     assert together.exceptAll(apart).count() == 0 and apart.exceptAll(together).count() == 0
+
+
+def test_labels_with_pages_split_across_batches(spark):
+    # Tiny Arrow batches make most pages straddle batch boundaries.
+    rnd = random.Random(11)
+    rows = []
+    for page in range(1, 40):
+        for i in range(rnd.randint(1, 25)):
+            x, y = rnd.randint(0, 2300), rnd.randint(0, 2900)
+            rows.append((7, page, i, x, y, x + rnd.randint(5, 200), y + rnd.randint(5, 40)))
+    schema = "document_id long, page int, mark_id long, x0 int, y0 int, x1 int, y1 int"
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        got = {(r["page"], r["mark_id"]): r["block_id"] for r in
+               L.label_blocks(L.link_marks(spark.createDataFrame(rows, schema), 23, 9)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    for page in range(1, 40):
+        marks = [r for r in rows if r[1] == page]
+        want = _components([r[3:] for r in marks], 23, 9)
+        assert {i: got[(page, i)] for i in range(len(marks))} == want, page
