@@ -13,6 +13,7 @@ the new tracker version) reads that written table back.
 
 from __future__ import annotations
 
+import logging
 import time
 from dataclasses import dataclass, field
 
@@ -31,6 +32,7 @@ from lienflow.sources.store import RunStore
 from lienflow.sources.tables import Tables
 
 PAGE = ["document_id", "page"]
+LOG = logging.getLogger(__name__)
 
 
 def amount_columns(text: F.Column | str = "text") -> tuple[F.Column, F.Column]:
@@ -273,7 +275,12 @@ class ExtractionJob:
         parts = [
             r["n"] for r in stored.groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()
         ]
-        return RunReport(run_id, attempt, False, time.monotonic() - started, counts, sorted(parts))
+        report = RunReport(run_id, attempt, False, time.monotonic() - started, counts, sorted(parts))
+        LOG.info(
+            "run %s attempt %s: %.1f s; filings by type and status %s; outcome rows per partition %s",
+            run_id, attempt, report.elapsed_seconds, counts, report.partitions,
+        )
+        return report
 
     def outcomes_of(self, run_id: str) -> DataFrame:
         attempt = self.store.completed_attempt(run_id)
