@@ -23,6 +23,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 PAGE = ["document_id", "page"]
 CANVAS_W, CANVAS_H = 2400, 3000
 CELL_W, CELL_H = 256, 64
+# Cells of the link join: a grown word box (about 140 x 50 canvas pixels plus its gaps) then
+# reaches one or two cells, so few placements are shuffled and a cell still holds few marks.
+LINK_CELL_W, LINK_CELL_H = 512, 128
 
 
 @dataclass(frozen=True)
@@ -108,8 +111,8 @@ def link_marks(marks: DataFrame, gap_x: int | str, gap_y: int | str, keys: list[
     gx, gy = _gap(gap_x), _gap(gap_y)
     placed = marks.select(
         *keys, "mark_id", "x0", "y0", "x1", "y1", gx.alias("gx"), gy.alias("gy"),
-        F.explode(_cells(F.col("x0"), F.col("x1") + gx, CELL_W)).alias("cx"),
-    ).select("*", F.explode(_cells(F.col("y0"), F.col("y1") + F.col("gy"), CELL_H)).alias("cy"))
+        F.explode(_cells(F.col("x0"), F.col("x1") + gx, LINK_CELL_W)).alias("cx"),
+    ).select("*", F.explode(_cells(F.col("y0"), F.col("y1") + F.col("gy"), LINK_CELL_H)).alias("cy"))
     a, b = placed.alias("a"), placed.alias("b")
     cond = F.col("a.mark_id") <= F.col("b.mark_id")
     for k in [*keys, "cx", "cy"]:
@@ -118,8 +121,8 @@ def link_marks(marks: DataFrame, gap_x: int | str, gap_y: int | str, keys: list[
         (F.greatest("a.x0", "b.x0") - F.least("a.x1", "b.x1") <= F.col("a.gx"))
         & (F.greatest("a.y0", "b.y0") - F.least("a.y1", "b.y1") <= F.col("a.gy"))
     )
-    canonical = (F.col("a.cx") == F.floor(F.greatest("a.x0", "b.x0") / CELL_W)) & (
-        F.col("a.cy") == F.floor(F.greatest("a.y0", "b.y0") / CELL_H)
+    canonical = (F.col("a.cx") == F.floor(F.greatest("a.x0", "b.x0") / LINK_CELL_W)) & (
+        F.col("a.cy") == F.floor(F.greatest("a.y0", "b.y0") / LINK_CELL_H)
     )
     return a.join(b, cond & (near | (F.col("a.mark_id") == F.col("b.mark_id"))) & canonical).select(
         *[F.col(f"a.{k}").alias(k) for k in keys],
@@ -150,27 +153,54 @@ def _lowest_labels(n: int, ia: np.ndarray, ib: np.ndarray) -> np.ndarray:
         label = hooked
 
 
-def _codes(values: np.ndarray) -> np.ndarray:
-    return np.unique(values, return_inverse=True)[1].ravel()
+BOX = ["x0", "y0", "x1", "y1"]
+
+
+def _group_starts(table: pa.Table, keys: list[str]) -> np.ndarray:
+    """Per row, whether it starts a new group; rows of one group must be contiguous."""
+    start = np.zeros(table.num_rows, dtype=bool)
+    start[0] = True
+    for k in keys:
+        column = table.column(k).to_numpy(zero_copy_only=False)
+        start[1:] |= column[1:] != column[:-1]
+    return start
 
 
 def _label_table(table: pa.Table, keys: list[str], out_schema: pa.Schema) -> pa.Table:
-    """Label every group of links in ``table`` (whole groups only) in one vectorised pass."""
-    key_codes = [_codes(table.column(k).to_numpy(zero_copy_only=False)) for k in keys]
-    groups = np.rec.fromarrays(key_codes, names=[f"k{i}" for i in range(len(keys))])
-    _, first_row, gid = np.unique(groups, return_index=True, return_inverse=True)
-    gid = gid.ravel()
+    """Label every group of links in ``table`` in one vectorised pass.
+
+    Groups must be whole and contiguous (the rows arrive sorted by ``keys``), so group ids are a
+    running count of key changes, and nodes are the distinct (group, mark id) pairs found by
+    one integer sort. When the schema asks for boxes, rows whose ``x0`` is set are node rows
+    carrying a mark's box, and each labelled mark gets the box of its node row.
+    """
+    if table.num_rows == 0:
+        return out_schema.empty_table()
+    start = _group_starts(table, keys)
+    gid = np.cumsum(start) - 1
+    first_row = np.flatnonzero(start)
     a = table.column("a_mark").to_numpy(zero_copy_only=False).astype(np.int64)
     b = table.column("b_mark").to_numpy(zero_copy_only=False).astype(np.int64)
-    ends = np.rec.fromarrays([np.concatenate([gid, gid]), np.concatenate([a, b])], names=["g", "m"])
-    nodes, inverse = np.unique(ends, return_inverse=True)
-    inverse = inverse.ravel()
+    g2, m2 = np.concatenate([gid, gid]), np.concatenate([a, b])
+    order = np.lexsort((m2, g2))
+    gs, ms = g2[order], m2[order]
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (gs[1:] != gs[:-1]) | (ms[1:] != ms[:-1])
+    inverse = np.empty(len(order), dtype=np.int64)
+    inverse[order] = np.cumsum(new) - 1
+    node_g, node_m = gs[new], ms[new]
     # Nodes sort by (group, mark id), and no link crosses groups, so the lowest node index of
     # a component is its lowest mark id.
-    label = _lowest_labels(len(nodes), inverse[: len(a)], inverse[len(a):])
-    rows = pa.array(first_row[nodes["g"]])
+    label = _lowest_labels(len(node_m), inverse[: len(a)], inverse[len(a):])
+    rows = pa.array(first_row[node_g])
     columns = [table.column(k).take(rows) for k in keys]
-    columns += [pa.array(nodes["m"], pa.int64()), pa.array(nodes["m"][label], pa.int64())]
+    columns += [pa.array(node_m, pa.int64()), pa.array(node_m[label], pa.int64())]
+    if "x0" in out_schema.names:
+        box_rows = np.flatnonzero(table.column("x0").is_valid().to_numpy(zero_copy_only=False))
+        source = np.full(len(node_m), -1, dtype=np.int64)
+        source[inverse[: len(a)][box_rows]] = box_rows
+        take = pa.array(source, mask=source < 0)
+        columns += [table.column(c).take(take) for c in BOX]
     return pa.Table.from_arrays(columns, schema=out_schema)
 
 
@@ -219,6 +249,26 @@ def label_blocks(links: DataFrame, keys: list[str] = PAGE) -> DataFrame:
     return grouped.mapInArrow(_label_sorted_partition(list(keys), to_arrow_schema(schema)), schema)
 
 
+def label_marks(marks: DataFrame, links: DataFrame, keys: list[str] = PAGE) -> DataFrame:
+    """(*keys, mark_id, block_id, x0, y0, x1, y1): every mark with its block and its box.
+
+    The marks join the links in the one shuffle the labelling needs anyway, as node rows that
+    carry their boxes, so later block shapes read the labelled marks without another join.
+    """
+    fields = {f.name: f for f in marks.schema.fields}
+    key_fields = [fields[k] for k in keys]
+    schema = T.StructType(
+        [T.StructField(f.name, f.dataType) for f in key_fields]
+        + [T.StructField("mark_id", T.LongType()), T.StructField("block_id", T.LongType())]
+        + [T.StructField(c, fields[c].dataType) for c in BOX]
+    )
+    mark_id = F.col("mark_id").cast("long")
+    nodes = marks.select(*keys, mark_id.alias("a_mark"), mark_id.alias("b_mark"), *BOX)
+    edges = links.select(*keys, "a_mark", "b_mark", *[F.lit(None).cast(fields[c].dataType).alias(c) for c in BOX])
+    grouped = nodes.unionByName(edges).repartition(*keys).sortWithinPartitions(*keys)
+    return grouped.mapInArrow(_label_sorted_partition(list(keys), to_arrow_schema(schema)), schema)
+
+
 def block_bounds(marks: DataFrame, labels: DataFrame, keys: list[str] = PAGE) -> DataFrame:
     """Bounding box (x, y, w, h) of each block over its marks."""
     joined = marks.join(labels, [*keys, "mark_id"])
@@ -239,8 +289,13 @@ def block_shapes(marks: DataFrame, labels: DataFrame, keys: list[str] = PAGE) ->
     times its height. Marks meet the segments they cover in cells of a coarse y grid, never
     all pairs of a block. The box comes from the same segments, so the labels are used once.
     """
+    rows = marks.select(*keys, "mark_id", *BOX).join(labels.select(*keys, "mark_id", "block_id"), [*keys, "mark_id"])
+    return labelled_shapes(rows, keys)
+
+
+def labelled_shapes(rows: DataFrame, keys: list[str] = PAGE) -> DataFrame:
+    """Block shapes from labelled marks (*keys, block_id, x0, y0, x1, y1); see :func:`block_shapes`."""
     block = [*keys, "block_id"]
-    rows = marks.select(*keys, "mark_id", "x0", "y0", "x1", "y1").join(labels, [*keys, "mark_id"])
     edges = rows.select(*block, F.explode(F.array("y0", "y1")).alias("y")).distinct()
     down = Window.partitionBy(*block).orderBy("y")
     segments = edges.select(*block, "y", F.lead("y").over(down).alias("y_next")).where(F.col("y_next").isNotNull())
@@ -270,9 +325,10 @@ def outermost(boxes: DataFrame, group: list[str], box_id: str) -> DataFrame:
     """Drop every box (x0, y0, x1, y1) inside another box of its group; of equal boxes keep the lowest id.
 
     A containing box contains the inner box's top-left corner, so boxes meet in that corner's cell.
+    The kept rows keep all their columns, so no join back to ``boxes`` is needed.
     """
     inner = boxes.select(
-        *group, box_id, "x0", "y0", "x1", "y1",
+        "*",
         F.floor(F.col("x0") / CELL_W).cast("int").alias("cx"),
         F.floor(F.col("y0") / CELL_H).cast("int").alias("cy"),
     ).alias("a")
@@ -300,12 +356,12 @@ def outermost(boxes: DataFrame, group: list[str], box_id: str) -> DataFrame:
 
 def outermost_blocks(blocks: DataFrame, keys: list[str] = PAGE) -> DataFrame:
     """Blocks (x, y, w, h) not nested in another block of their page."""
+    corners = ["x0", "y0", "x1", "y1"]
     boxes = blocks.select(
-        *keys, "block_id", F.col("x").alias("x0"), F.col("y").alias("y0"),
+        "*", F.col("x").alias("x0"), F.col("y").alias("y0"),
         (F.col("x") + F.col("w")).alias("x1"), (F.col("y") + F.col("h")).alias("y1"),
     )
-    kept = outermost(boxes, keys, "block_id")
-    return blocks.join(kept.select(*keys, "block_id"), [*keys, "block_id"], "left_semi")
+    return outermost(boxes, keys, "block_id").drop(*corners)
 
 
 def text_blocks(blocks: DataFrame) -> DataFrame:

@@ -88,8 +88,8 @@ def zone_texts(raw_words: DataFrame, page_sizes: DataFrame, preset: str = "amoun
     canvas = W.to_canvas(words, page_sizes)
     marks = layout.grow_marks(canvas, p)
     links = layout.link_marks(marks, p.gap_x, p.gap_y)
-    labels = materialize(layout.label_blocks(links))
-    blocks = materialize(layout.outermost_blocks(layout.block_shapes(marks, labels)))
+    labels = materialize(layout.label_marks(marks, links))
+    blocks = materialize(layout.outermost_blocks(layout.labelled_shapes(labels)))
     kept = layout.blocks_in_zone(layout.text_blocks(blocks))
     ordered = layout.reading_order(kept, PAGE, y="y", x="x", tie="block_id")
     regions = ordered.select(*PAGE, "block_id", "reading_pos", *layout.padded_region()).select(

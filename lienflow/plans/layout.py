@@ -28,8 +28,8 @@ def detect(marks: DataFrame, preset: str) -> tuple[DataFrame, DataFrame, DataFra
     """(links, labels, blocks with fill) of marks under one preset."""
     p = L.PRESETS[preset]
     links = L.link_marks(marks, p.gap_x, p.gap_y)
-    labels = materialize(L.label_blocks(links))
-    return links, labels, L.block_shapes(marks, labels)
+    labels = materialize(L.label_marks(marks, links))
+    return links, labels, L.labelled_shapes(labels)
 
 
 def link_marks(spark: SparkSession, root: str) -> DataFrame:
@@ -73,11 +73,11 @@ def detect_blocks(spark: SparkSession, root: str, presets: tuple[str, ...] = ("f
     """
     t = Tables(spark, root)
     rows = W.word_rows(t.ocr_words).where(W.non_blank())
-    canvas = W.to_canvas(W.latest_recognition(rows), t.page_sizes)
+    canvas = materialize(W.to_canvas(W.latest_recognition(rows), t.page_sizes), "canvas")
     marks = L.grow_marks_all(canvas, [L.PRESETS[p] for p in presets])
     keys = [*PAGE, "preset"]
     links = L.link_marks(marks, "gap_x", "gap_y", keys)
-    blocks = materialize(L.block_shapes(marks, materialize(L.label_blocks(links, keys)), keys))
+    blocks = materialize(L.labelled_shapes(materialize(L.label_marks(marks, links, keys)), keys))
     return L.outermost_blocks(blocks, keys).select(*keys, "block_id", "x", "y", "w", "h", "fill")
 
 

@@ -123,6 +123,30 @@ def test_random_pages_partition_independent(spark):
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
 
 
+def test_label_marks_carry_boxes_and_agree_with_label_blocks(spark):
+    rnd = random.Random(11)
+    rows = []
+    for doc in (1, 2):
+        for page in range(1, 4):
+            for i in range(40):
+                x, y = rnd.randint(0, 2300), rnd.randint(0, 2900)
+                rows.append((doc, page, i, x, y, x + rnd.randint(5, 200), y + rnd.randint(5, 40)))
+    # An isolated mark far from every other, and a page with a single mark.
+    rows += [(1, 1, 99, 2390, 2990, 2399, 2999), (3, 1, 0, 10, 10, 20, 20)]
+    schema = "document_id long, page int, mark_id long, x0 int, y0 int, x1 int, y1 int"
+    marks = spark.createDataFrame(rows, schema).repartition(3)
+    links = L.link_marks(marks, 23, 9)
+    # One-row Arrow batches cut every page across batches.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    try:
+        got = {tuple(r) for r in L.label_marks(marks, links).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    blocks = {(r["document_id"], r["page"], r["mark_id"]): r["block_id"] for r in L.label_blocks(links).collect()}
+    want = {(d, p, m, blocks[(d, p, m)], x0, y0, x1, y1) for d, p, m, x0, y0, x1, y1 in rows}
+    assert got == want
+
+
 PAGE_KEY = ["document_id", "page"]
 
 
