@@ -85,7 +85,8 @@ def zone_texts(raw_words: DataFrame, page_sizes: DataFrame, preset: str = "amoun
     """
     p = layout.PRESETS[preset]
     words = W.latest_recognition(W.word_rows(raw_words.where(F.col("page") == page)).where(W.non_blank()))
-    canvas = W.to_canvas(words, page_sizes)
+    # The canvas boxes feed the marks and, later, the words read inside each region.
+    canvas = materialize(W.to_canvas(words, page_sizes), "canvas")
     marks = layout.grow_marks(canvas, p)
     links = layout.link_marks(marks, p.gap_x, p.gap_y)
     labels = materialize(layout.label_marks(marks, links))
