@@ -138,10 +138,12 @@ def extract_two_pass(spark: SparkSession, root: str) -> DataFrame:
     """
     t = Tables(spark, root)
     rows = W.word_rows(t.ocr_words.where(F.col("page") == 1)).where(W.non_blank())
-    canvas = W.to_canvas(W.latest_recognition(rows), t.page_sizes)
+    # Both passes' marks and both passes' region reads start from these boxes.
+    canvas = materialize(W.to_canvas(W.latest_recognition(rows), t.page_sizes), "canvas")
     fine_marks = L.grow_marks(canvas, L.PRESETS["fine"])
     _, _, fine_blocks = detect(fine_marks, "fine")
-    pass1 = _pass_regions(fine_blocks)
+    # Pass 1's regions are drawn into pass 2 and read for their own texts: written once.
+    pass1 = materialize(_pass_regions(fine_blocks), "pass1")
     offset = F.lit(1 << 40)
     drawn = pass1.select(
         *PAGE, (F.col("block_id") + offset).alias("mark_id"),
