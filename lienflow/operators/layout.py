@@ -22,10 +22,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 PAGE = ["document_id", "page"]
 CANVAS_W, CANVAS_H = 2400, 3000
-CELL_W, CELL_H = 256, 64
-# Cells of the link join: a grown word box (about 140 x 50 canvas pixels plus its gaps) then
-# reaches one or two cells, so few placements are shuffled and a cell still holds few marks.
-LINK_CELL_W, LINK_CELL_H = 512, 128
+# Cells of the grid the geometric joins meet in. A word box (about 140 x 50 canvas pixels, plus
+# its gaps when linking) reaches one or two cells, so few copies of a box are shuffled, while a
+# cell still holds only a few boxes to compare.
+CELL_W, CELL_H = 512, 128
 
 
 @dataclass(frozen=True)
@@ -55,6 +55,7 @@ PRESETS = {
 MIN_FILL, MIN_WIDTH = 0.45, 50
 ZONE_MIN_X, ZONE_MIN_Y, ZONE_MAX_Y = 1800, 2300, 2500
 PAD = 5
+BOX = ["x0", "y0", "x1", "y1"]
 
 
 def grow_marks(canvas_words: DataFrame, preset: Preset) -> DataFrame:
@@ -100,37 +101,71 @@ def _gap(value: int | str) -> F.Column:
     return F.col(value) if isinstance(value, str) else F.lit(value)
 
 
-def link_marks(marks: DataFrame, gap_x: int | str, gap_y: int | str, keys: list[str] = PAGE) -> DataFrame:
-    """Pairs (a_mark <= b_mark) of marks of one group whose gaps are at most ``gap_x`` and ``gap_y``.
+def _near_pairs(marks: DataFrame, gap_x: int | str, gap_y: int | str, keys: list[str]) -> DataFrame:
+    """Pairs (a_mark <= b_mark) of one group within the gaps, with their gaps ``dx`` and ``dy``.
 
-    Two marks link when max(a.x0, b.x0) - min(a.x1, b.x1) <= gap_x and likewise in y; every mark
-    links to itself. Gaps are numbers or the names of columns of ``marks``. Both extended boxes
-    contain the point (max x0, max y0) of a linked pair, so the pair meets in that point's cell
-    of a coarse grid, and is kept only there: no pair is compared outside its cells or twice.
+    Two marks are near when max(a.x0, b.x0) - min(a.x1, b.x1) <= gap_x and likewise in y; every
+    mark is near itself. Gaps are numbers or the names of columns of ``marks``. Both extended
+    boxes contain the point (max x0, max y0) of a near pair, so the pair meets in that point's
+    cell of a coarse grid, and is kept only there: no pair is compared outside its cells or twice.
     """
     gx, gy = _gap(gap_x), _gap(gap_y)
     placed = marks.select(
         *keys, "mark_id", "x0", "y0", "x1", "y1", gx.alias("gx"), gy.alias("gy"),
-        F.explode(_cells(F.col("x0"), F.col("x1") + gx, LINK_CELL_W)).alias("cx"),
-    ).select("*", F.explode(_cells(F.col("y0"), F.col("y1") + F.col("gy"), LINK_CELL_H)).alias("cy"))
+        F.explode(_cells(F.col("x0"), F.col("x1") + gx, CELL_W)).alias("cx"),
+    ).select("*", F.explode(_cells(F.col("y0"), F.col("y1") + F.col("gy"), CELL_H)).alias("cy"))
     a, b = placed.alias("a"), placed.alias("b")
     cond = F.col("a.mark_id") <= F.col("b.mark_id")
     for k in [*keys, "cx", "cy"]:
         cond = cond & (F.col(f"a.{k}") == F.col(f"b.{k}"))
-    near = (
-        (F.greatest("a.x0", "b.x0") - F.least("a.x1", "b.x1") <= F.col("a.gx"))
-        & (F.greatest("a.y0", "b.y0") - F.least("a.y1", "b.y1") <= F.col("a.gy"))
-    )
-    canonical = (F.col("a.cx") == F.floor(F.greatest("a.x0", "b.x0") / LINK_CELL_W)) & (
-        F.col("a.cy") == F.floor(F.greatest("a.y0", "b.y0") / LINK_CELL_H)
+    dx = F.greatest("a.x0", "b.x0") - F.least("a.x1", "b.x1")
+    dy = F.greatest("a.y0", "b.y0") - F.least("a.y1", "b.y1")
+    near = (dx <= F.col("a.gx")) & (dy <= F.col("a.gy"))
+    canonical = (F.col("a.cx") == F.floor(F.greatest("a.x0", "b.x0") / CELL_W)) & (
+        F.col("a.cy") == F.floor(F.greatest("a.y0", "b.y0") / CELL_H)
     )
     return a.join(b, cond & (near | (F.col("a.mark_id") == F.col("b.mark_id"))) & canonical).select(
         *[F.col(f"a.{k}").alias(k) for k in keys],
         F.col("a.mark_id").alias("a_mark"),
         F.col("b.mark_id").alias("b_mark"),
+        dx.alias("dx"), dy.alias("dy"),
     )
 
 
+def link_marks(marks: DataFrame, gap_x: int | str, gap_y: int | str, keys: list[str] = PAGE) -> DataFrame:
+    """Pairs (a_mark <= b_mark) of marks of one group whose gaps are at most ``gap_x`` and ``gap_y``.
+
+    Two marks link when max(a.x0, b.x0) - min(a.x1, b.x1) <= gap_x and likewise in y; every mark
+    links to itself. Gaps are numbers or the names of columns of ``marks``.
+    """
+    return _near_pairs(marks, gap_x, gap_y, keys).select(*keys, "a_mark", "b_mark")
+
+
+def link_marks_all(canvas_words: DataFrame, presets: list[Preset]) -> DataFrame:
+    """(document_id, page, preset, a_mark, b_mark): the links of every preset from one join.
+
+    Growing both boxes of a pair by ``grow_lt`` on the left and top and ``grow_rb`` on the right
+    and bottom shrinks the gap between them by exactly ``grow_lt + grow_rb``. So a pair of word
+    boxes links under a preset when its ungrown gap is at most the preset's gap plus that
+    growth (its reach). One join over the ungrown boxes at the widest reach finds the pairs of
+    every preset, and each pair gives one link per preset whose reach it is within: the same
+    links as one join per preset over grown marks, with a third of the rows shuffled.
+    """
+    reach = F.array(*[
+        F.struct(F.lit(p.name).alias("preset"), F.lit(p.gap_x + p.grow_lt + p.grow_rb).alias("rx"),
+                 F.lit(p.gap_y + p.grow_lt + p.grow_rb).alias("ry"))
+        for p in presets
+    ])
+    widest_x = max(p.gap_x + p.grow_lt + p.grow_rb for p in presets)
+    widest_y = max(p.gap_y + p.grow_lt + p.grow_rb for p in presets)
+    words = canvas_words.select(*PAGE, F.col("word_idx").cast("long").alias("mark_id"), *BOX)
+    pairs = _near_pairs(words, widest_x, widest_y, PAGE)
+    same = F.col("a_mark") == F.col("b_mark")
+    within = F.filter(reach, lambda r: same | ((F.col("dx") <= r["rx"]) & (F.col("dy") <= r["ry"])))
+    links = pairs.select(*PAGE, "a_mark", "b_mark", F.explode(within).alias("r"))
+    return links.select(*PAGE, F.col("r.preset").alias("preset"), "a_mark", "b_mark")
+
+
 def _lowest_labels(n: int, ia: np.ndarray, ib: np.ndarray) -> np.ndarray:
     """For nodes 0..n-1 linked by edges (ia, ib): the lowest node index of each node's component.
 
@@ -153,9 +188,6 @@ def _lowest_labels(n: int, ia: np.ndarray, ib: np.ndarray) -> np.ndarray:
         label = hooked
 
 
-BOX = ["x0", "y0", "x1", "y1"]
-
-
 def _group_starts(table: pa.Table, keys: list[str]) -> np.ndarray:
     """Per row, whether it starts a new group; rows of one group must be contiguous."""
     start = np.zeros(table.num_rows, dtype=bool)

@@ -74,9 +74,10 @@ def detect_blocks(spark: SparkSession, root: str, presets: tuple[str, ...] = ("f
     t = Tables(spark, root)
     rows = W.word_rows(t.ocr_words).where(W.non_blank())
     canvas = materialize(W.to_canvas(W.latest_recognition(rows), t.page_sizes), "canvas")
-    marks = L.grow_marks_all(canvas, [L.PRESETS[p] for p in presets])
+    chosen = [L.PRESETS[p] for p in presets]
+    marks = L.grow_marks_all(canvas, chosen)
     keys = [*PAGE, "preset"]
-    links = L.link_marks(marks, "gap_x", "gap_y", keys)
+    links = L.link_marks_all(canvas, chosen)
     blocks = materialize(L.labelled_shapes(materialize(L.label_marks(marks, links, keys)), keys))
     return L.outermost_blocks(blocks, keys).select(*keys, "block_id", "x", "y", "w", "h", "fill")
 

@@ -123,6 +123,26 @@ def test_random_pages_partition_independent(spark):
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
 
 
+def test_links_of_all_presets_equal_one_join_per_preset(spark):
+    rnd = random.Random(5)
+    rows = []
+    for doc, page in [(1, 1), (1, 2), (2, 1)]:
+        for i in range(60):
+            x, y = rnd.randint(0, 2300), rnd.randint(0, 2900)
+            rows.append((doc, page, i, x, y, x + rnd.randint(1, 250), y + rnd.randint(1, 60)))
+    # Boxes exactly at each preset's reach from a neighbour, one past it, and overlapping.
+    rows += [(3, 1, 0, 100, 100, 200, 140), (3, 1, 1, 232, 100, 300, 140), (3, 1, 2, 338, 100, 400, 140),
+             (3, 1, 3, 100, 158, 200, 190), (3, 1, 4, 150, 120, 260, 170)]
+    canvas = spark.createDataFrame(rows, "document_id long, page int, word_idx int, x0 int, y0 int, x1 int, y1 int")
+    presets = list(L.PRESETS.values())
+    got = sorted(map(tuple, L.link_marks_all(canvas, presets).collect()))
+    want = []
+    for p in presets:
+        links = L.link_marks(L.grow_marks(canvas, p), p.gap_x, p.gap_y)
+        want += [(r["document_id"], r["page"], p.name, r["a_mark"], r["b_mark"]) for r in links.collect()]
+    assert got == sorted(want)
+
+
 def test_label_marks_carry_boxes_and_agree_with_label_blocks(spark):
     rnd = random.Random(11)
     rows = []
