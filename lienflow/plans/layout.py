@@ -45,7 +45,9 @@ def label_blocks(spark: SparkSession, root: str) -> DataFrame:
     """Each page-1 mark with its block: the lowest mark id of its connected group."""
     t = Tables(spark, root)
     marks = page_marks(t.ocr_words, t.page_sizes)
-    _, labels, _ = detect(marks, "fine")
+    p = L.PRESETS["fine"]
+    # The labels have one reader here, so they are not written to the shared folder first.
+    labels = L.label_blocks(L.link_marks(marks, p.gap_x, p.gap_y))
     return labels.select(*PAGE, F.col("mark_id").cast("int").alias("mark_id"), F.col("block_id").cast("int").alias("block_id"))
 
 
