@@ -187,21 +187,25 @@ def decode_scans(spark: SparkSession, scans: DataFrame, folder: str) -> DataFram
 
 
 def decode_stored(spark: SparkSession, scans: DataFrame, folder: str) -> DataFrame:
-    """Decode scans (key, size) already stored under ``folder`` by key; see :func:`decode_scans`."""
-    rows = scans.select("key", "size", *pages.page_key_columns(F.col("key"))).where(F.col("document_id").isNotNull())
+    """Decode scans (key, size) already stored under ``folder`` by key; see :func:`decode_scans`.
+
+    Decoded pages keep their pixels in the task that read them: a page's ids come from its key,
+    so no join moves pixels. The scan list is only needed for scans that never reached the
+    folder (empty or missing), found by comparing it with the folder's listing, which reads no
+    file bytes.
+    """
     decoded = pages.read_page_images(spark, folder)
-    decoded = decoded.select(
-        O.relative_key(spark, F.col("origin"), folder).alias("key"), "width", "height", "channels", "pixels", "error"
-    )
-    out_rows = rows.select("key", "document_id", "page", "size").join(decoded, "key", "left")
-    error = F.when(F.col("size") == 0, "object is empty").when(F.col("width").isNull(), "not listed as an image").otherwise(
-        F.col("error")
-    )
-    return out_rows.select(
-        "document_id", "page", "key",
-        F.coalesce("width", F.lit(-1)).alias("width"), F.coalesce("height", F.lit(-1)).alias("height"),
-        "pixels", error.alias("error"),
+    found = decoded.select(
+        O.relative_key(spark, F.col("origin"), folder).alias("key"), "width", "height", "pixels", "error"
+    ).select(*pages.page_key_columns(F.col("key")), "*").where(F.col("document_id").isNotNull())
+    listed = O.list_files(spark, folder, [""]).select("key")
+    rows = scans.select("key", "size", *pages.page_key_columns(F.col("key"))).where(F.col("document_id").isNotNull())
+    absent = rows.join(listed, "key", "left_anti").select(
+        "document_id", "page", "key", F.lit(-1).alias("width"), F.lit(-1).alias("height"),
+        F.lit(None).cast("binary").alias("pixels"),
+        F.when(F.col("size") == 0, "object is empty").otherwise("not listed as an image").alias("error"),
     )
+    return found.select("document_id", "page", "key", "width", "height", "pixels", "error").unionByName(absent)
 
 
 def read_page_images(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -44,3 +44,39 @@ def test_recognizer_tsv(spark, scratch):
         (42, 2, 0, 4, ""), (42, 2, 1, 5, "Total"), (42, 2, 2, 5, "$1,234.56"), (42, 2, 3, 5, " "), (42, 2, 4, 5, "a\tb"),
     ]
     assert got[1]["conf"] == 95.5 and got[2]["left"] == 110
+
+
+def _grey_png(pixels: list[list[int]]) -> bytes:
+    """A minimal 8-bit greyscale PNG of the given rows."""
+    import struct
+    import zlib
+
+    def chunk(kind: bytes, data: bytes) -> bytes:
+        return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))
+
+    height, width = len(pixels), len(pixels[0])
+    raw = b"".join(b"\x00" + bytes(row) for row in pixels)
+    header = struct.pack(">IIBBBBB", width, height, 8, 0, 0, 0, 0)
+    return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b"")
+
+
+def test_decode_scans_keeps_one_row_per_listed_scan(spark, scratch):
+    from lienflow.plans.objects import decode_scans
+
+    page = [[0, 50, 100], [150, 200, 255]]
+    scans = spark.createDataFrame(
+        [
+            ("id-1-pagenum-1.tiff", _grey_png(page)),
+            ("id-2-pagenum-1.tiff", b"these bytes are no image"),
+            ("id-3-pagenum-1.tiff", b""),
+            ("notes/readme.txt", b"not a page scan"),
+        ],
+        "key string, content binary",
+    ).selectExpr("key", "content", "CAST(length(content) AS BIGINT) AS size")
+    rows = {r["document_id"]: r for r in decode_scans(spark, scans, os.path.join(scratch, "pages")).collect()}
+    assert sorted(rows) == [1, 2, 3]
+    ok = rows[1]
+    assert (ok["page"], ok["width"], ok["height"], ok["error"]) == (1, 3, 2, None)
+    assert bytes(ok["pixels"]) == bytes(sum(page, []))
+    assert (rows[2]["width"], rows[2]["pixels"], rows[2]["error"]) == (-1, None, "not a decodable image")
+    assert (rows[3]["width"], rows[3]["pixels"], rows[3]["error"]) == (-1, None, "object is empty")
