@@ -185,3 +185,29 @@ def test_prefix_listing(spark):
     )
     got = sorted((r["key"], r["prefix"]) for r in list_objects(objs, ["id-1", "id-12"], ".tiff").collect())
     assert got == [("id-1.tiff", "id-1"), ("id-12.tiff", "id-1"), ("id-12.tiff", "id-12")]
+
+
+def test_window_extremes_match_the_plain_definition():
+    import numpy as np
+
+    from lienflow.operators.pages import _window_extreme, morphological_gradient
+
+    rng = np.random.default_rng(7)
+    for shape in [(1, 1), (3, 17), (40, 9), (23, 31)]:
+        img = rng.integers(0, 256, shape, dtype=np.uint8)
+        for size in range(1, 17):
+            before = size // 2
+            for axis in (0, 1):
+                n = img.shape[axis]
+                want, want_min = np.empty_like(img), np.empty_like(img)
+                for i in range(n):
+                    lo, hi = max(0, i - before), min(n, i - before + size)
+                    window = img[lo:hi, :] if axis == 0 else img[:, lo:hi]
+                    if axis == 0:
+                        want[i, :], want_min[i, :] = window.max(axis=0), window.min(axis=0)
+                    else:
+                        want[:, i], want_min[:, i] = window.max(axis=1), window.min(axis=1)
+                assert np.array_equal(_window_extreme(img, size, axis, np.maximum, 0), want), (shape, size, axis)
+                assert np.array_equal(_window_extreme(img, size, axis, np.minimum, 255), want_min), (shape, size, axis)
+        grad = morphological_gradient(img, (5, 5))
+        assert grad.shape == img.shape and grad.dtype == np.uint8
