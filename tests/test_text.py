@@ -211,3 +211,14 @@ def test_window_extremes_match_the_plain_definition():
                 assert np.array_equal(_window_extreme(img, size, axis, np.minimum, 255), want_min), (shape, size, axis)
         grad = morphological_gradient(img, (5, 5))
         assert grad.shape == img.shape and grad.dtype == np.uint8
+
+
+def test_level_counts_equal_one_count_over_the_page():
+    import numpy as np
+
+    from lienflow.operators.pages import level_counts
+
+    rng = np.random.default_rng(3)
+    for shape in [(1, 1), (7, 5), (300, 301)]:
+        img = rng.integers(0, 256, shape, dtype=np.uint8)
+        assert np.array_equal(level_counts(img, chunk=1000), np.bincount(img.ravel(), minlength=256))
