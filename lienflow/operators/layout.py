@@ -149,7 +149,8 @@ def link_marks_all(canvas_words: DataFrame, presets: list[Preset]) -> DataFrame:
     boxes links under a preset when its ungrown gap is at most the preset's gap plus that
     growth (its reach). One join over the ungrown boxes at the widest reach finds the pairs of
     every preset, and each pair gives one link per preset whose reach it is within: the same
-    links as one join per preset over grown marks, with a third of the rows shuffled.
+    links as one join per preset over grown marks, shuffling each word box once instead of
+    once per preset.
     """
     reach = F.array(*[
         F.struct(F.lit(p.name).alias("preset"), F.lit(p.gap_x + p.grow_lt + p.grow_rb).alias("rx"),
