@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +46,7 @@ def read_texts(column: pa.Array) -> Texts:
     return Texts(data, bounds - first)
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches into row ranges of about ``size`` bytes of text, at least one row each."""
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -82,13 +83,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def powers(base: np.uint64, n: int) -> np.ndarray:
-    """base ** 0, 1, ... n - 1 modulo 2 ** 64."""
+@lru_cache(maxsize=4)
+def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
-    if n:
-        out[0] = 1
-        np.multiply.accumulate(out, out=out)
-    return out
+    out[0] = 1
+    return np.multiply.accumulate(out)
+
+
+def powers(base: np.uint64, n: int) -> np.ndarray:
+    """base ** 0, 1, ... n - 1 modulo 2 ** 64; kept between calls of similar size."""
+    return _powers(int(base), 1 << max(n, 1).bit_length())[:n]
 
 
 def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

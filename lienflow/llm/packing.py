@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 
 from lienflow.llm.arrow_text import read_texts, slices
-from lienflow.llm.pretokens import distinct_pretokens, pretoken_ids
+from lienflow.llm.pretokens import SLICE, distinct_pretokens, pretoken_ids
 
 TIERS = (256, 512, 1024, 2048)
 STEP_TOKENS = 32 * 2048
@@ -105,7 +105,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, tiers: tuple[int, ...] = TIE
 
     def tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Piece]]:
         model = pretoken_ids(tokenizer)
-        for part in slices(batches):
+        for part in slices(batches, size=SLICE):
             number, distinct, first = distinct_pretokens(read_texts(part.column("text")))
             known = model.ids(distinct.to_pylist())
             lengths = np.array([len(x) // 4 for x in known], np.int64)

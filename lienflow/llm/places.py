@@ -1,0 +1,127 @@
+"""Finding places of texts that hold the same content, given a hash of the content at each place.
+
+A place is a document and a position in it. Each slice of documents first sorts out its own repeats,
+so content that fills a third of the corpus sends one row per slice to the task that compares it.
+Rows equal in id and text count as one document. Contents are told apart by 64-bit hashes: among n
+different contents, about n * n / 2 ** 65 pairs are confused.
+"""
+
+from __future__ import annotations
+
+import zlib
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lienflow.llm.arrow_text import Texts, mix, read_texts, slices
+
+NULL_ID = -(2**63)
+COLUMNS = "key bigint, doc_id bigint, version int, at int, known boolean, many boolean"
+NAMES = ["key", "doc_id", "version", "at", "known", "many"]
+
+
+def texts_by_id(docs: DataFrame) -> DataFrame:
+    """doc_id and text, with rows of one id together. Several steps read it, and Spark deals it out once."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("doc_id", F.lit(NULL_ID)).cast("long").alias("id"), "text").repartition("id")
+
+
+def versions(texts: Texts) -> np.ndarray:
+    """A checksum of every text, which tells apart documents of one id."""
+    return np.array([zlib.crc32(texts.data[a:b]) for a, b in zip(texts.bounds[:-1], texts.bounds[1:])], np.uint32).view(np.int32)
+
+
+def starts_group(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row of sorted columns differs from the one before."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return new
+
+
+def grouped(key: np.ndarray, doc: np.ndarray, version: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows ordered by key and place without repeated places, and which of them start a new key."""
+    order = np.lexsort((at, version, doc, key))
+    order = order[starts_group(key[order], doc[order], version[order], at[order])]
+    return order, starts_group(key[order])
+
+
+def local_repeats(key: np.ndarray, doc: np.ndarray, version: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
+    """One row per key for its first place here, and a row marked ``known`` for each later one."""
+    order, new = grouped(key, doc, version, at)
+    key, doc, version, at = key[order], doc[order], version[order], at[order]
+    many = new.copy()
+    many[:-1] &= ~new[1:]
+    if len(many):
+        many[-1] = False
+    # Later places need no comparison, so they are spread over all tasks.
+    key = np.where(new, key, mix(doc.view(np.uint64) + at.astype(np.uint64)))
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in (key.view(np.int64), doc, version, at.astype(np.int32), ~new, many)], names=NAMES)
+
+
+def repeated_places(places: DataFrame, keep_first: bool) -> DataFrame:
+    """(doc_id, version, at) of places whose content occurs elsewhere too, with or without the first one.
+
+    The first is the place in the smallest id, and there the earliest. A task holds one partition's
+    keys, which adaptive execution keeps near its advisory size.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches, pa.schema(list(zip(NAMES, (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.bool_())))))
+        key, doc, version, at, known, many = (c.to_numpy() for c in table.columns)
+        yield place_rows(doc[known], version[known], at[known])
+        key, doc, version, at, many = (x[~known] for x in (key, doc, version, at, many))
+        order, new = grouped(key, doc, version, at)
+        if not len(order):
+            return
+        begins = np.flatnonzero(new)
+        sizes = np.diff(np.append(begins, len(order)))
+        again = np.repeat((sizes > 1) | np.logical_or.reduceat(many[order], begins), sizes)
+        if keep_first:
+            again &= ~new
+        yield place_rows(*(x[order][again] for x in (doc, version, at)))
+
+    return places.repartition("key").mapInArrow(compare, "doc_id bigint, version int, at int")
+
+
+def place_rows(doc: np.ndarray, version: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(version), pa.array(at)], names=["doc_id", "version", "at"])
+
+
+def with_places(texts: DataFrame, places: DataFrame, how: str) -> DataFrame:
+    """``texts`` of texts_by_id with their documents' places as an array; ``n`` says how many positions from ``at`` a place spans."""
+    n = F.col("n") if "n" in places.columns else F.lit(1)
+    lists = places.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("version", "at", n.alias("n"))).alias("p"))
+    return texts.join(lists, "id", how).select("doc_id", "id", "text", *[F.col(f"p.{c}").alias(f"place_{c}") for c in ("version", "at", "n")])
+
+
+def slices_with_places(batches: Iterator[pa.RecordBatch], size: int = 2 << 20) -> Iterator[tuple[pa.RecordBatch, Texts, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Slices with their texts, text versions, and each place's text number, position and span."""
+    for part in slices(batches, size=size):
+        texts = read_texts(part.column("text"))
+        version = versions(texts)
+        of, at, n = (part.column(f"place_{c}") for c in ("version", "at", "n"))
+        owner = np.repeat(np.arange(len(texts)), at.value_lengths().fill_null(0).to_numpy())
+        own = of.flatten().to_numpy() == version[owner]
+        yield part, texts, version, owner[own], at.flatten().to_numpy()[own].astype(np.int64), n.flatten().to_numpy()[own].astype(np.int64)
+
+
+def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` units lie in some range."""
+    depth = np.zeros(size + 1, np.int64)
+    np.add.at(depth, starts, 1)
+    np.add.at(depth, ends, -1)
+    return np.cumsum(depth[:-1]) > 0
+
+
+def scan(texts: DataFrame, places: Callable[[Texts], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> DataFrame:
+    """``places`` of every text as rows for repeated_places: it gives keys, text numbers and positions."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            read = read_texts(part.column("text"))
+            key, owner, at = places(read)
+            yield local_repeats(key, part.column("id").to_numpy()[owner], versions(read)[owner], at)
+
+    return texts.select("id", "text").mapInArrow(rows, COLUMNS)

@@ -24,6 +24,9 @@ OTHER_BLANKS = "[\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 # Pre-tokens a worker remembers between slices; beyond it, new ones are tokenised once per slice.
 REMEMBERED = 400_000
 
+# Bytes of text whose pre-tokens are told apart at once.
+SLICE = 8 << 20
+
 
 class PretokenIds:
     """Ids of pre-tokens by a tokenizer file, without begin, end or added special tokens."""

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from lienflow.llm.arrow_text import read_texts, slices
-from lienflow.llm.pretokens import distinct_pretokens, pretoken_ids
+from lienflow.llm.pretokens import SLICE, distinct_pretokens, pretoken_ids
 
 TOKEN_LIMIT = 2048
 
@@ -30,7 +30,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = TOKEN_LIMIT) -> D
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = pretoken_ids(tokenizer)
-        for part in slices(batches):
+        for part in slices(batches, size=SLICE):
             texts = read_texts(part.column("text"))
             number, distinct, first = distinct_pretokens(texts)
             pieces = np.array([len(x) // 4 for x in model.ids(distinct.to_pylist())], np.int64)
