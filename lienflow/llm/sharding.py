@@ -35,20 +35,18 @@ def shard_documents(docs: DataFrame, weights: Sequence[float], grown: Sequence[f
     id and text lie in one shard, each in a slot of its own: they are counted before the shuffle, so
     a row repeated very often costs no more than any other.
     """
+    part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(PARTS)).cast("int").alias("part")
+    shard = rendezvous_shard(F.col("doc_id"), weights).alias("shard")
+    # At most shards x PARTS rows, whatever the input, from the ids alone.
+    parts = docs.select(shard, part).groupBy("shard", "part").agg(F.count(F.lit(1)).alias("held")).withColumn(
+        "before", F.sum("held").over(Window.partitionBy("shard").orderBy("part")) - F.col("held")
+    )
     text = F.coalesce(docs["text"], F.lit(""))
     rows = (
         docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
         .groupBy("doc_id", "size", "text_crc32")
         .agg(F.count(F.lit(1)).alias("copies"))
-        .withColumns({
-            "shard": rendezvous_shard(F.col("doc_id"), weights),
-            "grown_shard": rendezvous_shard(F.col("doc_id"), grown) if grown else F.lit(None).cast("int"),
-            "part": F.pmod(F.xxhash64("text_crc32", "doc_id"), F.lit(PARTS)).cast("int"),
-        })
-    )
-    # At most shards x PARTS rows, whatever the input.
-    parts = rows.groupBy("shard", "part").agg(F.sum("copies").alias("held")).withColumn(
-        "before", F.sum("held").over(Window.partitionBy("shard").orderBy("part")) - F.col("held")
+        .select("*", shard, part, (rendezvous_shard(F.col("doc_id"), grown) if grown else F.lit(None).cast("int")).alias("grown_shard"))
     )
     within = Window.partitionBy("shard", "part").orderBy("doc_id", "size", "text_crc32").rowsBetween(Window.unboundedPreceding, 0)
     return (
