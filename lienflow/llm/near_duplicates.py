@@ -145,7 +145,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         linked = first != np.arange(len(first))
         return pd.DataFrame({"a": group["node"].to_numpy()[linked], "b": group["node"].to_numpy()[first[linked]]})
 
-    wanted = texts.select("node", "text").join(members.select("node").distinct(), "node").dropDuplicates(["node"])
+    # Texts are dealt out by content once, for the join, for dropping equal ones and for the meetings.
+    wanted = texts.select("node", "text").repartition("node").join(members.select("node").distinct(), "node").dropDuplicates(["node"])
     links = wanted.mapInArrow(runs_of, "node binary, runs binary").join(meetings, "node").groupBy("hub", "one", "two").applyInPandas(compare, "a binary, b binary")
     roots = connected_components(links)
     placed = texts.select("doc_id", "node").join(roots, "node", "left").select("doc_id", F.coalesce("root", "node").alias("root"))
