@@ -2,10 +2,9 @@
 
 Recompression gives equal passages equal inner symbols: in each round, neighbouring symbols are
 joined in pairs by a rule that looks only at the two, and a pair's name is a hash of its parts, the
-same in every document. After a few rounds, the borders that remain within a passage lie at the same
-words wherever the passage stands, so comparing what surrounds those borders finds all candidates
-with less than half as many rows as there are words. The windows around shared borders are then
-compared as a whole, and all but the first occurrence are removed.
+same in every document. The borders between symbols that remain lie at the same words wherever a
+passage stands. What surrounds them marks the windows that are compared, and all but the first
+occurrence of a window are removed.
 """
 
 from __future__ import annotations
@@ -18,62 +17,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lienflow.llm.arrow_text import Texts, mix, range_hashes, word_hashes, word_spans
-from lienflow.llm.places import COLUMNS, covered, local_repeats, repeated_places, scan, slices_with_places, texts_by_id, with_places
+from lienflow.llm.repeated_windows import Units, places_of, repeated_units, with_repeats
 
 WINDOW = 20
-ROUNDS = 3
+ROUNDS = 2
 # Words on either side that decide whether a border remains: 1, 3, 7 after one, two, three rounds.
 CONTEXT = 2**ROUNDS - 1
 
 
 def borders(words: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Words at which a symbol begins after all rounds, and the middle of the longest symbols.
+    """Words at which a symbol begins after all rounds.
 
-    Every window of 20 words holds such a border with ``CONTEXT`` words on both sides: symbols have at
-    most 8 words, so only a symbol of exactly 8 could leave the window's 7 inner places without one.
+    Symbols have at most 2 ** ROUNDS words, so each window of 20 holds a border with its context.
     """
     symbols, starts = words, np.arange(len(words))
-    heads = np.zeros(len(words) + 1, bool)
-    heads[first] = True
+    begins_text = np.zeros(len(words) + 1, bool)
+    begins_text[first] = True
     for r in range(ROUNDS):
         left = mix(symbols + np.uint64(r + 1)) & np.uint64(1) == 0
-        pairs = np.flatnonzero(left[:-1] & ~left[1:] & ~heads[starts[1:]])
+        pairs = np.flatnonzero(left[:-1] & ~left[1:] & ~begins_text[starts[1:]])
         named = symbols.copy()
         named[pairs] = mix(symbols[pairs] * np.uint64(0x9E3779B97F4A7C15) + symbols[pairs + 1])
         symbols, starts = np.delete(named, pairs + 1), np.delete(starts, pairs + 1)
-    lengths = np.diff(np.append(starts, len(words)))
-    return np.sort(np.concatenate([starts, starts[lengths == 2**ROUNDS] + 2 ** (ROUNDS - 1)]))
+    return starts
 
 
-def border_places(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The surroundings of every border, with its text and word number there."""
+def read_words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word hashes, each text's first word, and the surroundings of every border at the word where they begin."""
     starts, ends, first = word_spans(texts)
     words = word_hashes(texts, starts, ends)
-    at = borders(words, first)
-    owner = np.searchsorted(first, at, "right") - 1
-    inside = (at - CONTEXT >= first[owner]) & (at + CONTEXT <= first[owner + 1])
-    at, owner = at[inside], owner[inside]
-    return range_hashes(words, at - CONTEXT, at + CONTEXT), owner, at - first[owner]
+    marks = np.full(max(len(words) - 2 * CONTEXT + 1, 0), np.iinfo(np.uint64).max)
+    at = borders(words, first) - CONTEXT
+    at = at[(at >= 0) & (at < len(marks))]
+    marks[at] = range_hashes(words, at, at + 2 * CONTEXT)
+    return words, first, marks
 
 
-def windows_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every 20-word window that holds a shared border with its surroundings."""
-    for part, texts, version, owner, at, _ in slices_with_places(batches):
-        starts, ends, first = word_spans(texts)
-        words = word_hashes(texts, starts, ends)
-        at = at + first[owner]
-        begins = covered(np.maximum(at + CONTEXT - WINDOW, first[owner]), at - CONTEXT + 1, len(words))
-        begin = np.flatnonzero(begins)
-        owner = np.searchsorted(first, begin, "right") - 1
-        begin, owner = begin[fits := begin + WINDOW <= first[owner + 1]], owner[fits]
-        yield local_repeats(range_hashes(words, begin, begin + WINDOW), part.column("id").to_numpy()[owner], version[owner], begin - first[owner])
+WORDS = Units(WINDOW, 2 * CONTEXT, read_words)
 
 
 def keep_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part, texts, _, owner, at, _ in slices_with_places(batches):
+    for part, texts, _, owner, span in places_of(batches):
         starts, ends, first = word_spans(texts)
-        at = at + first[owner]
-        gone = covered(at, at + WINDOW, len(starts))
+        gone = repeated_units(WORDS, first, owner, span)
         removed = np.concatenate([[0], np.cumsum(gone)])[first]
         # Kept words go to their new places, one space apart within a document.
         keep = np.flatnonzero(~gone)
@@ -97,11 +83,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     are judged on the texts as given. Null, empty and short texts lose nothing. Each row of ``docs``
     keeps a row; rows equal in id and text are one document and have equal results.
     """
-    texts = texts_by_id(docs)
-    shared = repeated_places(scan(texts, border_places), keep_first=False)
-    windows = with_places(texts, shared, "inner").mapInArrow(windows_around, COLUMNS)
-    later = repeated_places(windows, keep_first=True)
-    return with_places(texts, later, "left").mapInArrow(keep_words, "doc_id long, n_words long, n_removed long, text string")
+    return with_repeats(docs, WORDS, keep_first=True).mapInArrow(keep_words, "doc_id long, n_words long, n_removed long, text string")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,4 @@
-"""Removing strings of 200 bytes and more that occur more than once in the corpus.
-
-Comparing every byte's next 200 bytes would shuffle many times the corpus. Windows are compared in
-runs instead: neighbouring windows whose smallest 32-byte string (under a fixed random order) lies
-at the same place form a run of about 80. Equal windows have equal smallest strings, so inside a repeated
-passage the runs repeat as a whole, with one row each. Only runs that share their smallest string
-but differ somewhere, as they do where a repeat begins or ends, are compared window by window.
-"""
+"""Removing strings of 200 bytes and more that occur more than once in the corpus."""
 
 from __future__ import annotations
 
@@ -16,97 +9,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lienflow.llm.arrow_text import Texts, byte_values, mix, range_hashes, read_texts, slices
-from lienflow.llm.places import COLUMNS, covered, local_repeats, repeated_places, slices_with_places, starts_group, texts_by_id, versions, with_places
-from lienflow.session import materialize
+from lienflow.llm.arrow_text import Texts, byte_values, range_hashes
+from lienflow.llm.repeated_windows import Units, places_of, repeated_units, with_repeats
 
 WINDOW = 200
 GRAM = 32
-SLICE = 1 << 20
-
-RUN_NAMES = ["run", "gram", "doc_id", "version", "at", "n", "known", "many"]
-RUN_TYPES = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.bool_(), pa.bool_()]
-RUNS = "run bigint, gram bigint, doc_id bigint, version int, at int, n int, known boolean, many boolean"
 
 
-def smallest_in_window(values: np.ndarray, width: int) -> np.ndarray:
-    """The least of every ``width`` neighbouring values, in a fixed number of passes."""
-    n = len(values) - width + 1
-    if n <= 0:
-        return values[:0]
-    padded = np.full(-(-len(values) // width) * width, np.iinfo(values.dtype).max, values.dtype)
-    padded[:len(values)] = values
-    blocks = padded.reshape(-1, width)
-    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
-    behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    return np.minimum(behind[:n], ahead[width - 1:width - 1 + n])
+def read_bytes(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A value per byte, each text's first byte, and a hash of every 32 bytes."""
+    values = byte_values(texts)
+    at = np.arange(max(len(values) - GRAM + 1, 0))
+    return values, texts.bounds, range_hashes(values, at, at + GRAM)
 
 
-def window_runs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows: a hash of all their bytes, the smallest string's hash, text number, first window, number of windows."""
-    values = byte_values(texts)
-    size = len(values)
-    at = np.arange(max(size - GRAM + 1, 0), dtype=np.uint64)
-    grams = range_hashes(values, at.view(np.int64), at.view(np.int64) + GRAM)
-    # The place in the low bits makes the leftmost of equal strings the smallest, as it is in every copy of a window.
-    low = np.uint64(size.bit_length())
-    least = smallest_in_window(grams >> low << low | at, WINDOW - GRAM + 1) & np.uint64((1 << int(low)) - 1)
-    owner = np.repeat(np.arange(len(texts)), np.diff(texts.bounds))[:len(least)]
-    starts = np.flatnonzero(np.arange(len(least)) + WINDOW <= texts.bounds[owner + 1])
-    owner = owner[starts]
-    new = np.flatnonzero(starts_group(least[starts], owner)) if len(starts) else starts
-    n = np.diff(np.append(new, len(starts)))
-    first = starts[new]
-    return range_hashes(values, first, first + n + WINDOW - 1), grams[least[first].view(np.int64)], owner[new], first - texts.bounds[owner[new]], n
-
-
-def run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per distinct run of a slice, and rows marked ``known`` for its other places."""
-    for part in slices(batches, size=SLICE):
-        texts = read_texts(part.column("text"))
-        run, gram, owner, at, n = window_runs(texts)
-        doc, version = part.column("id").to_numpy()[owner], versions(texts)[owner]
-        yield compared_runs(run, gram, doc, version, at, n, np.zeros(len(run), bool), spread=True)
-
-
-def compared_runs(run, gram, doc, version, at, n, many, spread: bool) -> pa.RecordBatch:
-    """Order runs by content and place: the first of each content stays open, with ``many`` if it repeats; later ones are known."""
-    order = np.lexsort((at, version, doc, run))
-    order = order[starts_group(*(c[order] for c in (run, doc, version, at)))]
-    run, gram, doc, version, at, n, many = (c[order] for c in (run, gram, doc, version, at, n, many))
-    new = starts_group(run)
-    if len(run):
-        begins = np.flatnonzero(new)
-        sizes = np.diff(np.append(begins, len(run)))
-        many = np.repeat((sizes > 1) | np.logical_or.reduceat(many, begins), sizes)
-    if spread:
-        run = np.where(new, run.view(np.uint64), mix(doc.view(np.uint64) + at.astype(np.uint64)))
-    columns = run.view(np.int64), gram.view(np.int64), doc, version, at, n, ~new, many
-    return pa.RecordBatch.from_arrays([pa.array(c).cast(t) for c, t in zip(columns, RUN_TYPES)], names=RUN_NAMES)
-
-
-def compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    table = pa.Table.from_batches(batches, pa.schema(list(zip(RUN_NAMES, RUN_TYPES))))
-    known = table.column("known").to_numpy()
-    yield from table.filter(pa.array(known)).combine_chunks().to_batches()
-    run, gram, doc, version, at, n, _, many = (c.to_numpy()[~known] for c in table.columns)
-    yield compared_runs(run, gram, doc, version, at, n, many, spread=False)
-
-
-def single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every window of the given runs with the hash of its bytes."""
-    for part, texts, version, owner, at, n in slices_with_places(batches, SLICE):
-        upto = np.cumsum(n)
-        start = np.repeat(at + texts.bounds[owner] - (upto - n), n) + np.arange(upto[-1] if len(upto) else 0)
-        owner = np.repeat(owner, n)
-        key = range_hashes(byte_values(texts), start, start + WINDOW)
-        yield local_repeats(key, part.column("id").to_numpy()[owner], version[owner], start - texts.bounds[owner])
+BYTES = Units(WINDOW, GRAM, read_bytes)
 
 
 def keep_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part, texts, _, owner, at, n in slices_with_places(batches):
-        at = at + texts.bounds[owner]
-        gone = covered(at, at + n + WINDOW - 1, len(texts.data))
+    for part, texts, _, owner, span in places_of(batches):
+        gone = repeated_units(BYTES, texts.bounds, owner, span)
         removed = np.concatenate([[0], np.cumsum(gone)])[texts.bounds]
         begins = gone.copy()
         begins[1:] &= ~gone[:-1]
@@ -129,16 +51,7 @@ def remove_repeated_strings(docs: DataFrame, keep_first: bool = False) -> DataFr
     ``rest`` is binary, as a cut may fall within a character. Null, empty and short texts lose nothing.
     Each row of ``docs`` keeps a row; rows equal in id and text are one document with equal results.
     """
-    texts = texts_by_id(docs)
-    runs = materialize(texts.select("id", "text").mapInArrow(run_rows, RUNS).repartition("run").mapInArrow(compare_runs, RUNS).drop("run"), "runs")
-    whole = runs.where("known" if keep_first else "known or many")
-    # One run of each content stands for all; it needs a closer look if another shares its smallest string.
-    distinct = runs.where("not known")
-    contested = distinct.groupBy("gram").agg(F.count(F.lit(1)).alias("contents")).where("contents > 1")
-    mixed = distinct.join(contested, "gram")
-    again = repeated_places(with_places(texts, mixed, "inner").mapInArrow(single_windows, COLUMNS), keep_first)
-    removed = whole.select("doc_id", "version", "at", "n").union(again.withColumn("n", F.lit(1)))
-    return with_places(texts, removed, "left").mapInArrow(keep_bytes, "doc_id long, n_bytes long, n_removed long, n_spans long, rest binary")
+    return with_repeats(docs, BYTES, keep_first).mapInArrow(keep_bytes, "doc_id long, n_bytes long, n_removed long, n_spans long, rest binary")
 
 
 def documents_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
