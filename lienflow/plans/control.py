@@ -164,14 +164,14 @@ def mark_extracted_from(tracker: DataFrame, done: DataFrame) -> DataFrame:
 
 
 def county_backlog_age(spark: SparkSession, root: str) -> DataFrame:
-    """Pending filings per county, with the oldest recording date among them, to order the next runs.
+    """Pending financing statements per county, with the oldest recording date, to order the next runs.
 
-    A filing counts once, in the smallest county code among its index rows; its recording date
+    Runs take no other action type. A filing counts once, in the smallest county code among its index rows; its recording date
     is the earliest among them.
     """
     t = Tables(spark, root)
     ready = worklist.ready_documents(t.stage_tracker).select("document_id")
-    per_filing = t.filing_index.join(ready, "document_id", "left_semi").groupBy("document_id").agg(
+    per_filing = t.filing_index.where("action_type = 'Lien Financing Stmt'").join(ready, "document_id", "left_semi").groupBy("document_id").agg(
         F.min("county_code").alias("county_code"), F.min("recorded_date").alias("recorded_date")
     )
     return per_filing.groupBy("county_code").agg(
@@ -182,6 +182,6 @@ def county_backlog_age(spark: SparkSession, root: str) -> DataFrame:
 COUNTY_BACKLOG_AGE_SQL = f"""
 SELECT county_code, COUNT(*) AS pending_filings, MIN(recorded_date) AS oldest_recorded
 FROM (SELECT document_id, MIN(county_code) AS county_code, MIN(recorded_date) AS recorded_date
-      FROM filing_index WHERE {_PENDING_SQL} GROUP BY document_id)
+      FROM filing_index WHERE action_type = 'Lien Financing Stmt' AND {_PENDING_SQL} GROUP BY document_id)
 GROUP BY county_code
 """

@@ -71,23 +71,22 @@ GROUP BY 1, 2, 3
 """
 
 
-def stage_failure_summary(spark: SparkSession, root: str, prefix_chars: int = 80) -> DataFrame:
+def stage_failure_summary(spark: SparkSession, root: str) -> DataFrame:
     """Filings whose current status of a stage is 'failed', per stage and error message.
 
-    Messages are grouped by their first ``prefix_chars`` characters with blanks trimmed, so
-    long messages that differ only in their tails (ids, paths) fall together; a missing message
-    is its own group. Each filing counts once per stage, by its deciding event.
+    Messages are grouped whole, with blanks trimmed; a missing message is its own group. Each
+    filing counts once per stage, by its deciding event.
     """
     current = E.current_events(Tables(spark, root).stage_events)
     failed = current.where(F.col("status") == "failed")
-    message = F.trim(F.substring(F.col("detail"), 1, prefix_chars))
+    message = F.trim("detail")
     return failed.groupBy("stage", message.alias("message")).agg(
         F.count(F.lit(1)).alias("filings"), F.max("event_time").alias("last_seen")
     )
 
 
 STAGE_FAILURE_SUMMARY_SQL = """
-SELECT stage, trim(substr(detail, 1, 80)) AS message, COUNT(*) AS filings, MAX(event_time) AS last_seen
+SELECT stage, trim(detail) AS message, COUNT(*) AS filings, MAX(event_time) AS last_seen
 FROM (SELECT document_id, stage,
              arg_max(status, (event_time, event_id, -epoch_us(received_at))) AS status,
              arg_max_null(detail, (event_time, event_id, -epoch_us(received_at))) AS detail,

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lienflow import schemas
 from lienflow.functions.text import FEDERAL_LIEN, STATE_LIEN
 from lienflow.operators import stats
 from lienflow.plans import extraction as X
@@ -280,13 +279,6 @@ FROM filing_index GROUP BY 1, 2
 """
 
 
-def run_store(spark: SparkSession, root: str) -> RunStore:
-    return RunStore(spark, root)
-
-
-OUTCOME_SCHEMA = schemas.OUTCOMES
-
-
 # -- quality reports over the state rule -----------------------------------------------------
 
 def amount_parse_failures(spark: SparkSession, root: str) -> DataFrame:
@@ -298,7 +290,7 @@ def amount_parse_failures(spark: SparkSession, root: str) -> DataFrame:
     rows = extract_text_amount(spark, root).where((F.col("amount_text") != "") & F.col("amount").isNull())
     reason = (
         F.when(F.instr("amount_text", ".") == 0, "no decimal point")
-        .when(F.col("amount_text").rlike(r"\.[0-9]?$"), "fewer than two decimals")
+        .when(F.col("amount_text").rlike(r"^[0-9,]*\.[0-9]?$"), "fewer than two decimals")
         .otherwise("not a number")
     )
     return rows.select("document_id", "amount_text", reason.alias("reason"))
@@ -307,7 +299,7 @@ def amount_parse_failures(spark: SparkSession, root: str) -> DataFrame:
 AMOUNT_PARSE_FAILURES_SQL = f"""
 SELECT document_id, amount_text,
        CASE WHEN strpos(amount_text, '.') = 0 THEN 'no decimal point'
-            WHEN regexp_matches(amount_text, '\\.[0-9]?$') THEN 'fewer than two decimals'
+            WHEN regexp_matches(amount_text, '^[0-9,]*\\.[0-9]?$') THEN 'fewer than two decimals'
             ELSE 'not a number' END AS reason
 FROM ({EXTRACT_TEXT_AMOUNT_SQL}) WHERE amount_text <> '' AND amount IS NULL
 """

@@ -8,7 +8,6 @@ a fresh folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -89,11 +88,6 @@ def is_local_path(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 
 
-def ensure_local_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(as_local_path(path), exist_ok=True)
-
-
 def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Write ``df`` as a table in the shared folder and continue from the written copy.
 

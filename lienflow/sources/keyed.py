@@ -62,7 +62,8 @@ class KeyedTable:
         paths = [p for b, p in sorted(versions.items()) if buckets is None or b in buckets]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        return rows.where(F.coalesce(*[F.col(k).cast("string") for k in self.key]).isNotNull())
 
     def touched_buckets(self, updates: DataFrame) -> list[int]:
         # At most ``buckets`` small integers reach the driver.
@@ -85,7 +86,9 @@ class KeyedTable:
             return
         old = self.current(before=batch_id, buckets=touched)
         merged = merge(old, updates).select(*self.schema.fieldNames())
-        out = merged.withColumn("bucket", self.bucket_of())
+        # A row without a key marks each touched bucket, so one that lost its last row is written too.
+        marks = self.spark.createDataFrame([(b,) for b in touched], "bucket int")
+        out = merged.withColumn("bucket", self.bucket_of()).unionByName(marks, allowMissingColumns=True)
         # A static overwrite replaces this batch's whole folder, so a retry leaves no stale bucket.
         (out.repartition(len(touched), "bucket").write.mode("overwrite")
          .option("partitionOverwriteMode", "static").partitionBy("bucket")

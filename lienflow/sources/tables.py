@@ -57,10 +57,13 @@ def read_control_table_jdbc(
     With bounds and ``num_partitions`` > 1 the read is split into ranges of ``column`` read in
     parallel. Filters applied afterwards reach the database as a WHERE clause. Columns are cast
     to the declared schema of ``name``, so the rest of the library sees the same types as for
-    Parquet tables.
+    Parquet tables. More than one partition without bounds is an error: the whole table would
+    come through a single connection.
     """
+    if num_partitions > 1 and (lower_bound is None or upper_bound is None):
+        raise ValueError("a read in several partitions needs lower_bound and upper_bound")
     props = dict(properties or {})
-    if num_partitions > 1 and lower_bound is not None and upper_bound is not None:
+    if num_partitions > 1:
         df = spark.read.jdbc(url, table, column=column, lowerBound=lower_bound, upperBound=upper_bound,
                              numPartitions=num_partitions, properties=props)
     else:

@@ -40,3 +40,10 @@ def test_retry_and_crash(spark, scratch):
         f"bucket={table.touched_buckets(spark.createDataFrame([(3, 5)], SCHEMA))[0]}"
     ]
     assert dict(_rows(table))[3] == 6
+
+
+def test_last_row_of_a_bucket_can_go(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/t", SCHEMA, ["k"], buckets=4)
+    table.upsert(spark.createDataFrame([(1, 1)], SCHEMA), 0, _add)
+    table.upsert(spark.createDataFrame([(1, -1)], SCHEMA), 1, lambda old, new: _add(old, new).where("n <> 0"))
+    assert _rows(table) == []

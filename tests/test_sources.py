@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
+from lienflow.sources.tables import read_control_table_jdbc
 from lienflow.sources.objects import fetch_by_path, list_files, read_objects, write_objects
 from lienflow.sources.words import read_recognizer_tsv
 
@@ -80,3 +83,8 @@ def test_decode_scans_keeps_one_row_per_listed_scan(spark, scratch):
     assert bytes(ok["pixels"]) == bytes(sum(page, []))
     assert (rows[2]["width"], rows[2]["pixels"], rows[2]["error"]) == (-1, None, "not a decodable image")
     assert (rows[3]["width"], rows[3]["pixels"], rows[3]["error"]) == (-1, None, "object is empty")
+
+
+def test_partitioned_database_read_needs_bounds(spark):
+    with pytest.raises(ValueError, match="lower_bound"):
+        read_control_table_jdbc(spark, "jdbc:none", "filing_index", "filing_index", num_partitions=4, lower_bound=0)
