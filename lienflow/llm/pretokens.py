@@ -9,6 +9,7 @@ pre-tokens it met first, which are the frequent ones.
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -21,8 +22,8 @@ from lienflow.llm.arrow_text import Texts
 # White space beyond ASCII. A run that mixes both kinds can't be cut, so such texts are tokenised whole.
 OTHER_BLANKS = "[\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
-# Pre-tokens a worker remembers between slices; beyond it, new ones are tokenised once per slice.
-REMEMBERED = 400_000
+# Pre-tokens a worker remembers between slices (about 250 MB); beyond it, new ones are tokenised once per slice.
+REMEMBERED = 1_200_000
 
 # Bytes of text whose pre-tokens are told apart at once.
 SLICE = 8 << 20
@@ -41,7 +42,7 @@ class PretokenIds:
     def ids(self, pretokens: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each pre-token."""
         new = [p for p in pretokens if p not in self.known]
-        found = dict(zip(new, (np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        found = dict(zip(new, (array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
         out = [self.known.get(p) or found.get(p, b"") for p in pretokens]
         if len(self.known) < REMEMBERED:
             self.known.update(found)
