@@ -42,18 +42,22 @@ def borders(words: np.ndarray, first: np.ndarray) -> np.ndarray:
     return starts
 
 
-def read_words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes, each text's first word, and the surroundings of every border at the word where they begin."""
+def read_words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes, and each text's first word."""
     starts, ends, first = word_spans(texts)
-    words = word_hashes(texts, starts, ends)
+    return word_hashes(texts, starts, ends), first
+
+
+def border_marks(words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The surroundings of every border, at the word where they begin."""
     marks = np.full(max(len(words) - 2 * CONTEXT + 1, 0), np.iinfo(np.uint64).max)
     at = borders(words, first) - CONTEXT
     at = at[(at >= 0) & (at < len(marks))]
     marks[at] = range_hashes(words, at, at + 2 * CONTEXT)
-    return words, first, marks
+    return marks
 
 
-WORDS = Units(WINDOW, 2 * CONTEXT, read_words)
+WORDS = Units(WINDOW, 2 * CONTEXT, read_words, border_marks)
 
 
 def keep_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

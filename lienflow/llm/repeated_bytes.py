@@ -13,17 +13,21 @@ from lienflow.llm.arrow_text import Texts, byte_values, range_hashes
 from lienflow.llm.repeated_windows import Units, places_of, repeated_units, with_repeats
 
 WINDOW = 200
-GRAM = 32
+GRAM = 64
 
 
-def read_bytes(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A value per byte, each text's first byte, and a hash of every 32 bytes."""
-    values = byte_values(texts)
+def read_bytes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """A value per byte, and each text's first byte."""
+    return byte_values(texts), texts.bounds
+
+
+def byte_grams(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A hash of every 64 bytes."""
     at = np.arange(max(len(values) - GRAM + 1, 0))
-    return values, texts.bounds, range_hashes(values, at, at + GRAM)
+    return range_hashes(values, at, at + GRAM)
 
 
-BYTES = Units(WINDOW, GRAM, read_bytes)
+BYTES = Units(WINDOW, GRAM, read_bytes, byte_grams)
 
 
 def keep_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,8 +3,10 @@
 One row per window would shuffle many times the corpus, so windows are compared in runs. Each window
 has a mark, the smallest hash among the short strings in it, and neighbouring windows with the mark
 at the same place form a run. Equal windows have equal marks, so inside a repeated passage runs
-repeat as a whole. Only where runs share a mark but differ, as they do where a repeat begins or ends,
-are windows compared one by one.
+repeat as a whole. Where runs share a mark but differ, as they do where a repeat begins or ends, they
+are cut into blocks of eight windows, counted from the mark's place. What all windows of a block have
+in common is the block's mark, so blocks are compared as runs were, and only where blocks share a mark
+but differ are windows compared one by one.
 
 Each slice of documents first sorts out its own repeats, so content that fills a third of the corpus
 sends a row or two per slice to the task that compares it. Rows equal in id and text count as one
@@ -28,8 +30,11 @@ from lienflow.llm.arrow_text import Texts, mix, range_hashes, read_texts, slices
 NULL_ID = -(2**63)
 SLICE = 1 << 20
 
-# A place is an id, a version (the text's checksum) and a span: first unit, number of windows (under
-# 256) and these flags, packed into one number to keep rows small.
+# Windows in a block.
+BLOCK = 8
+
+# A place is an id, a version (the text's checksum) and a span: first unit, where the next block begins,
+# number of windows (under 256) and these flags, packed into one number to keep rows small.
 REPEATED, OPEN, MANY = 1, 2, 4
 SETTLED = 8  # sent to any task, to be taken as it is
 RUNS = "mark bigint, run bigint, id bigint, version int, span bigint"
@@ -38,16 +43,27 @@ PLACES = "id bigint, version int, span bigint"
 
 @dataclass(frozen=True)
 class Units:
-    """How texts are read: ``read`` gives a hash per unit, the first unit of every text (and the total),
-    and for each unit the hash of the ``gram`` units from there, or the largest number to pass it over."""
+    """How texts are read: ``read`` gives a hash per unit and the first unit of every text (and the total);
+    ``grams`` takes both, and gives for each unit the hash of the ``gram`` units from there, or the largest
+    number to pass it over."""
 
     window: int
     gram: int
-    read: Callable[[Texts], tuple[np.ndarray, np.ndarray, np.ndarray]]
+    read: Callable[[Texts], tuple[np.ndarray, np.ndarray]]
+    grams: Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+def packed(at: np.ndarray, n: np.ndarray, ahead: np.ndarray | int = 0) -> np.ndarray:
+    """Spans without flags; ``ahead`` windows follow the first one in its block."""
+    return at.astype(np.int64) << 15 | np.int64(ahead) << 12 | n.astype(np.int64) << 4
+
+
+def begins(span: np.ndarray) -> np.ndarray:
+    return span >> 15
 
 
-def packed(at: np.ndarray, n: np.ndarray, flags: np.ndarray) -> np.ndarray:
-    return at.astype(np.int64) << 12 | n.astype(np.int64) << 4 | flags
+def counts(span: np.ndarray) -> np.ndarray:
+    return span >> 4 & 255
 
 
 def batch(columns: str, *arrays: np.ndarray) -> pa.RecordBatch:
@@ -67,14 +83,14 @@ def heads(*columns: np.ndarray) -> np.ndarray:
 def by_content(run: np.ndarray, doc: np.ndarray, version: np.ndarray, span: np.ndarray, *more: np.ndarray) -> list[np.ndarray]:
     """Rows ordered by content and place, without repeated places."""
     order = np.lexsort((span, version, doc, run))
-    order = order[heads(run[order], doc[order], version[order], span[order] >> 12)]
+    order = order[heads(run[order], doc[order], version[order], begins(span[order]))]
     return [c[order] for c in (run, doc, version, span, *more)]
 
 
 def flagged(new: np.ndarray, span: np.ndarray, flag: int) -> np.ndarray:
     """For rows in groups that begin at ``new``: whether some row of the group has the flag."""
-    begins = np.flatnonzero(new)
-    return np.repeat(np.logical_or.reduceat(span & flag > 0, begins), np.diff(np.append(begins, len(new)))) if len(new) else new
+    groups = np.flatnonzero(new)
+    return np.repeat(np.logical_or.reduceat(span & flag > 0, groups), np.diff(np.append(groups, len(new)))) if len(new) else new
 
 
 def repeats(new: np.ndarray, span: np.ndarray) -> np.ndarray:
@@ -100,9 +116,10 @@ def smallest_in_window(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1:width - 1 + n])
 
 
-def window_runs(units: Units, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Every run's mark and content hash, its text's number, first window and number of windows."""
-    values, first, grams = units.read(texts)
+def window_runs(units: Units, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every run's mark and content hash, its text's number, and its span."""
+    values, first = units.read(texts)
+    grams = units.grams(values, first)
     # The place in the low bits makes the leftmost of equal strings the smallest, as it is in every copy of a window.
     low = np.uint64(len(grams).bit_length())
     place = smallest_in_window(grams >> low << low | np.arange(len(grams), dtype=np.uint64), units.window - units.gram + 1)
@@ -113,7 +130,7 @@ def window_runs(units: Units, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.
     new = np.flatnonzero(heads(place[starts], owner))
     n = np.diff(np.append(new, len(starts)))
     begin = starts[new]
-    return grams[place[begin]], range_hashes(values, begin, begin + n + units.window - 1), owner[new], begin - first[owner[new]], n
+    return grams[place[begin]], range_hashes(values, begin, begin + n + units.window - 1), owner[new], packed(begin - first[owner[new]], n, (place[begin] - begin) % BLOCK)
 
 
 def versions(texts: Texts) -> np.ndarray:
@@ -121,25 +138,30 @@ def versions(texts: Texts) -> np.ndarray:
     return np.array([zlib.crc32(texts.data[a:b]) for a, b in zip(texts.bounds[:-1], texts.bounds[1:])], np.uint32).view(np.int32)
 
 
+def sort_out(keep_first: bool, mark: np.ndarray, run: np.ndarray, doc: np.ndarray, version: np.ndarray, span: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One row per content of a slice's runs, and what the slice alone can tell about the others."""
+    run, doc, version, span, mark = by_content(run, doc, version, span, mark)
+    new = heads(run)
+    many = repeats(new, span)
+    gone = ~new | (many & (not keep_first))
+    yield batch(RUNS, anywhere(doc[gone], span[gone]), run[gone], doc[gone], version[gone], span[gone] | REPEATED)
+    mark, run, doc, version, span = (c[new] for c in (mark, run, doc, version, span | np.where(many, MANY, 0)))
+    order = np.argsort(mark, kind="stable")
+    mark, run, doc, version, span = (c[order] for c in (mark, run, doc, version, span))
+    # Where one mark has several contents here, its first tells the others elsewhere, and the rest is open.
+    one = heads(mark)
+    span = span | np.where(repeats(one, np.zeros(len(one), np.int64)), OPEN, 0)
+    yield batch(RUNS, np.where(one, mark, anywhere(doc, span)), run, doc, version, np.where(one, span, span | SETTLED))
+
+
 def slice_runs(units: Units, keep_first: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Runs of each slice: one row per content, and what the slice alone can tell about the others."""
+    """The runs of each slice."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, size=SLICE):
             texts = read_texts(part.column("text"))
-            mark, run, owner, at, n = window_runs(units, texts)
-            run, doc, version, span, mark = by_content(run, part.column("id").to_numpy()[owner], versions(texts)[owner], packed(at, n, 0), mark)
-            new = heads(run)
-            many = repeats(new, span)
-            gone = ~new | (many & (not keep_first))
-            yield batch(RUNS, anywhere(doc[gone], span[gone]), run[gone], doc[gone], version[gone], span[gone] | REPEATED)
-            mark, run, doc, version, span = (c[new] for c in (mark, run, doc, version, span | np.where(many, MANY, 0)))
-            order = np.argsort(mark, kind="stable")
-            mark, run, doc, version, span = (c[order] for c in (mark, run, doc, version, span))
-            # Where one mark has several contents here, its first tells the others elsewhere, and the rest is open.
-            one = heads(mark)
-            span = span | np.where(repeats(one, np.zeros(len(one), np.int64)), OPEN, 0)
-            yield batch(RUNS, np.where(one, mark, anywhere(doc, span)), run, doc, version, np.where(one, span, span | SETTLED))
+            mark, run, owner, span = window_runs(units, texts)
+            yield from sort_out(keep_first, mark, run, part.column("id").to_numpy()[owner], versions(texts)[owner], span)
 
     return rows
 
@@ -182,23 +204,50 @@ def places_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatc
         yield part, texts, version, owner[own], span.flatten().to_numpy()[own]
 
 
+def passed(doc: np.ndarray, version: np.ndarray, span: np.ndarray) -> pa.RecordBatch:
+    """Repeated places on their way past a comparison."""
+    return batch(RUNS, anywhere(doc, span), span, doc, version, span)
+
+
+def open_blocks(units: Units, keep_first: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The blocks of open runs; repeated runs pass through."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts, version, owner, span in places_of(batches):
+            doc = part.column("id").to_numpy()
+            gone = span & REPEATED > 0
+            yield passed(doc[owner[gone]], version[owner[gone]], span[gone])
+            values, first = units.read(texts)
+            owner, span = owner[~gone], span[~gone]
+            begin, n, ahead = begins(span) + first[owner], counts(span), span >> 12 & 7
+            blocks = (n - ahead + BLOCK - 2) // BLOCK + 1
+            of = np.repeat(np.arange(len(span)), blocks)
+            # The last window of each whole block, then the windows of it that the run has.
+            last = (begin + ahead)[of] + BLOCK * (np.arange(len(of)) - np.repeat(np.cumsum(blocks) - blocks, blocks))
+            start, end = np.maximum(last - BLOCK + 1, begin[of]), np.minimum(last + 1, (begin + n)[of])
+            shared = range_hashes(values, last, last - BLOCK + 1 + units.window)
+            owner = owner[of]
+            yield from sort_out(keep_first, shared, range_hashes(values, start, end + units.window - 1), doc[owner], version[owner], packed(start - first[owner], end - start))
+
+    return rows
+
+
 def open_windows(units: Units) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Each window of open runs with its content; repeated runs pass through."""
+    """Each window of open blocks with its content; repeated runs and blocks pass through."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts, version, owner, span in places_of(batches):
             doc = part.column("id").to_numpy()
             gone = span & REPEATED > 0
-            passed = span[gone]
-            yield batch(RUNS, anywhere(doc[owner[gone]], passed), passed, doc[owner[gone]], version[owner[gone]], passed)
-            values, first, _ = units.read(texts)
+            yield passed(doc[owner[gone]], version[owner[gone]], span[gone])
+            values, first = units.read(texts)
             owner, span = owner[~gone], span[~gone]
-            n = span >> 4 & 255
+            n = counts(span)
             upto = np.cumsum(n)
-            begin = np.repeat((span >> 12) + first[owner] - (upto - n), n) + np.arange(upto[-1] if len(upto) else 0)
+            begin = np.repeat(begins(span) + first[owner] - (upto - n), n) + np.arange(upto[-1] if len(upto) else 0)
             owner = np.repeat(owner, n)
             content = range_hashes(values, begin, begin + units.window)
-            content, at_doc, of, span = by_content(content, doc[owner], version[owner], packed(begin - first[owner], np.ones(len(begin)), 0))
+            content, at_doc, of, span = by_content(content, doc[owner], version[owner], packed(begin - first[owner], np.ones(len(begin))))
             new = heads(content)
             span = span | np.where(new, np.where(repeats(new, span), MANY, 0), REPEATED)
             yield batch(RUNS, np.where(new, content, anywhere(at_doc, span)), content, at_doc, of, span)
@@ -225,7 +274,7 @@ def with_repeats(docs: DataFrame, units: Units, keep_first: bool) -> DataFrame:
     With ``keep_first`` the first occurrence isn't among them: the one in the smallest id (null comes
     first), and there the earliest. Read the places with ``repeated_units``.
     """
-    # Both joins below read these rows, and Spark deals them out once.
+    # All joins below read these rows, and Spark deals them out once.
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("doc_id", F.lit(NULL_ID)).cast("long").alias("id"), "text").repartition("id")
 
     def joined(places: DataFrame, how: str) -> DataFrame:
@@ -234,12 +283,14 @@ def with_repeats(docs: DataFrame, units: Units, keep_first: bool) -> DataFrame:
 
     runs = docs.select(F.coalesce("doc_id", F.lit(NULL_ID)).cast("long").alias("id"), "text").mapInArrow(slice_runs(units, keep_first), RUNS)
     places = runs.repartition("mark").mapInArrow(compare_runs(keep_first), PLACES)
+    blocks = joined(places, "inner").mapInArrow(open_blocks(units, keep_first), RUNS)
+    places = blocks.repartition("mark").mapInArrow(compare_runs(keep_first), PLACES)
     windows = joined(places, "inner").mapInArrow(open_windows(units), RUNS)
     return joined(windows.repartition("mark").mapInArrow(compare_windows(keep_first), PLACES), "left")
 
 
 def repeated_units(units: Units, first: np.ndarray, owner: np.ndarray, span: np.ndarray) -> np.ndarray:
     """Which units of a slice lie in repeated windows."""
-    begin = (span >> 12) + first[owner]
-    depth = np.bincount(begin, minlength=first[-1] + 1) - np.bincount(begin + (span >> 4 & 255) + units.window - 1, minlength=first[-1] + 1)
+    begin = begins(span) + first[owner]
+    depth = np.bincount(begin, minlength=first[-1] + 1) - np.bincount(begin + counts(span) + units.window - 1, minlength=first[-1] + 1)
     return np.cumsum(depth[:-1]) > 0
