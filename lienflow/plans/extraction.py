@@ -265,7 +265,10 @@ class ExtractionJob:
         )
         if stop_after == "results":
             raise RunInterrupted(f"run {run_id} stopped before marking filings")
-        self.store.write(kept.select("document_id").distinct(), "completions", run_id, attempt)
+        # A filing that failed under one type stays pending, whatever became of its other types.
+        failed = stored.where(F.col("status") == "failed").select("document_id")
+        done = kept.select("document_id").distinct().join(failed, "document_id", "left_anti")
+        self.store.write(done, "completions", run_id, attempt)
         if write_tracker:
             new_tracker = current_tracker(self.tables.stage_tracker, self.store)
             self.store.write(new_tracker, "tracker", run_id, attempt)

@@ -137,7 +137,8 @@ def extract_two_pass(spark: SparkSession, root: str) -> DataFrame:
 
     Pass 2 sees the page after pass 1: its marks include the boxes pass 1 kept. Regions are
     tight (the inclusive far corner is the slice end), texts come from the words inside each
-    region, and the result is every pass-1 text followed by the pass-2 texts pass 1 lacks.
+    region, and the result is every pass-1 text followed by the pass-2 texts pass 1 lacks. A
+    decoded page without such blocks has empty lists.
     """
     t = Tables(spark, root)
     rows = W.word_rows(t.ocr_words.where(F.col("page") == 1)).where(W.non_blank())
@@ -165,7 +166,8 @@ def extract_two_pass(spark: SparkSession, root: str) -> DataFrame:
         return per.groupBy("document_id").agg(ordered_texts("text", "reading_pos").alias(alias))
 
     empty = F.array().cast("array<string>")
-    both = texts(pass1, "pass1").join(texts(pass2, "pass2"), "document_id", "full")
+    decoded = extraction.decoded_page1(t.page_sizes)
+    both = decoded.join(texts(pass1, "pass1"), "document_id", "left").join(texts(pass2, "pass2"), "document_id", "left")
     a, b = F.coalesce("pass1", empty), F.coalesce("pass2", empty)
     return both.select("document_id", a.alias("pass1"), b.alias("pass2"), F.concat(a, F.array_except(b, a)).alias("merged"))
 

@@ -85,10 +85,12 @@ WHERE o.key IS NULL OR o.size = 0
 """
 
 
-def split_failures(spark: SparkSession, root: str) -> DataFrame:
+def split_failures(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Pending state filings whose page-1 scan cannot be fetched or decoded; the rest continue.
 
     'fetch' when the object is missing or empty, else 'decode' when page 1 has no decoded size.
+    The rows are written as an errors table (to ``out``, or a new folder) and read back; the filings
+    stay pending.
     """
     t = Tables(spark, root)
     work = _work(t)
@@ -107,9 +109,12 @@ def split_failures(spark: SparkSession, root: str) -> DataFrame:
         .when(F.col("size") == 0, "object is empty")
         .when(F.col("_decoded").isNull(), "page 1 could not be decoded")
     )
-    return joined.select("document_id", "tiff_document_name", stage.alias("stage"), error.alias("error")).where(
+    failures = joined.select("document_id", "tiff_document_name", stage.alias("stage"), error.alias("error")).where(
         F.col("stage").isNotNull()
     )
+    target = out or fresh_folder(spark, "errors")
+    failures.write.parquet(target)
+    return spark.read.schema(failures.schema).parquet(target)
 
 
 SPLIT_FAILURES_SQL = f"""
