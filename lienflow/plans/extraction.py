@@ -276,12 +276,11 @@ class ExtractionJob:
             (r["filing_type_id"], r["status"]): r["documents"]
             for r in run_summary(stored).collect()
         }
-        parts = [
-            r["n"] for r in stored.groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()
-        ]
-        report = RunReport(run_id, attempt, False, time.monotonic() - started, counts, sorted(parts))
+        sizes = stored.groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("n"))
+        parts = sizes.agg(F.min("n"), F.avg("n"), F.max("n")).first()
+        report = RunReport(run_id, attempt, False, time.monotonic() - started, counts, list(parts))
         LOG.info(
-            "run %s attempt %s: %.1f s; filings by type and status %s; outcome rows per partition %s",
+            "run %s attempt %s: %.1f s; filings by type and status %s; least, mean and most outcome rows in a partition %s",
             run_id, attempt, report.elapsed_seconds, counts, report.partitions,
         )
         return report
