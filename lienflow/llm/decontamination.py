@@ -1,21 +1,20 @@
 """Finding benchmark items in training documents, with some words changed.
 
-Fixed masks pick some words of a window and ignore the others, so a changed word spoils only the
-windows that pick it. The benchmark is hashed at every position and documents at every fourth, which
-finds the same overlaps for a quarter of the rows. Around each hit the two texts are laid side by
-side and their equal words counted.
+Changed words cut an item into stretches of unchanged ones, and when few words may change, one stretch
+has a least length. Every run of that length in the benchmark is looked up at every position of the
+documents, so no overlap is missed. Around each hit the two texts are laid side by side and their
+equal words counted.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lienflow.llm.columns import let, split_words
 
-# 1 picks a word, 0 ignores it.
-MASKS = ("111111", "11011011", "1100110011")
-STRIDE = 4
 PUNCTUATION = ".,;:!?\"'()[]{}<>*_"
 
 # An overlap holds in a run of this many words, or the whole item if it is shorter.
@@ -23,21 +22,40 @@ OVERLAP_WORDS = 20
 SIMILARITY = 0.8
 
 
+def unchanged_run(words: int) -> int:
+    """How many unchanged words surely stand together where enough of ``words`` words are equal."""
+    equal = next(n for n in range(words + 1) if n >= SIMILARITY * words)
+    return math.ceil(equal / (words - equal + 1))
+
+
+# By the words an overlap spans, from 1.
+UNCHANGED_RUNS = [unchanged_run(n) for n in range(1, OVERLAP_WORDS + 1)]
+# Numbers of 64 bits in the filter that documents' runs pass before they are joined to the benchmark's.
+FILTER_SIZE = 1 << 14
+
+
 def word_keys(text: Column) -> Column:
     """A hash for every word, the same in upper and lower case and with punctuation around it."""
     return F.transform(split_words(F.lower(text)), lambda w: F.xxhash64(F.btrim(w, F.lit(PUNCTUATION))))
 
 
-def seeds(keys: Column, stride: int) -> Column:
-    """Each mask's hash at every ``stride``-th position where it fits: an array of (seed, at)."""
+def seeds(keys: Column, lengths: Column) -> Column:
+    """Hashes of all runs of the given lengths, a bit for each: an array of (seed, at)."""
+
+    def runs(k: Column, n: int) -> Column:
+        starts = F.when((lengths.bitwiseAND(1 << n) != 0) & (F.size(k) >= n), F.sequence(F.lit(0), F.size(k) - n)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda at: F.struct(F.xxhash64(F.lit(n), *[F.get(k, at + i) for i in range(n)]).alias("seed"), at.alias("at")))
+
+    return let(keys, lambda k: F.concat(*[runs(k, n) for n in sorted({*UNCHANGED_RUNS})]))
 
-    def masked(k: Column, mask: str) -> Column:
-        picked = [i for i, c in enumerate(mask) if c == "1"]
-        last = F.size(k) - len(mask)
-        starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(stride))).otherwise(F.array().cast("array<int>"))
-        return F.transform(starts, lambda at: F.struct(F.xxhash64(F.lit(mask), *[F.get(k, at + i) for i in picked]).alias("seed"), at.alias("at")))
 
-    return let(keys, lambda k: F.concat(*[masked(k, m) for m in MASKS]))
+def known(seed: Column, among: DataFrame) -> Column:
+    """False for most seeds that are not in ``among``, and true for all that are."""
+    place, bit = (lambda s: F.pmod(F.shiftright(s, 6), F.lit(FILTER_SIZE)).cast("int")), (lambda s: F.call_function("shiftleft", F.lit(1).cast("long"), s.bitwiseAND(63).cast("int")))
+    filled = among.groupBy(place(F.col("seed")).alias("place")).agg(F.bit_or(bit(F.col("seed"))).alias("bits"))
+    every = among.sparkSession.range(FILTER_SIZE).select(F.col("id").cast("int").alias("place")).join(filled, "place", "left")
+    bits = every.agg(F.transform(F.array_sort(F.collect_list(F.struct("place", F.coalesce("bits", F.lit(0).cast("long")).alias("bits")))), lambda x: x["bits"]))
+    return F.get(bits.scalar(), place(seed)).bitwiseAND(bit(seed)) != 0
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -45,15 +63,20 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``at`` is the word of the document where the item would begin (negative if only its end is there)
     and ``matched`` the item's words found in place. An item counts if 80 % of 20 consecutive words, or
-    of the whole item, stand in the text in order. Items under six words are not searched, and those
-    under 13 only at some positions. Null and empty texts and items have no leaks. Rows equal in id
-    keep their own results; a column of ``docs`` named ``leaks`` is replaced.
+    of the whole item if it is shorter, stand in the text in order; an item of one word counts wherever
+    that word stands. Null and empty texts and items have no leaks. Rows equal in id keep their own
+    results; a column of ``docs`` named ``leaks`` is replaced.
     """
     items = benchmark.select("item_id", word_keys(F.coalesce(F.col("text"), F.lit(""))).alias("item"))
-    item_seeds = items.select("item_id", "item", F.explode(seeds(F.col("item"), 1)).alias("s")).select("item_id", "item", "s.seed", F.col("s.at").alias("item_at"))
+    length = F.get(F.array(*map(F.lit, UNCHANGED_RUNS)), F.least(F.size("item"), F.lit(OVERLAP_WORDS)) - 1)
+    items = items.where(F.size("item") > 0).withColumn("length", F.call_function("shiftleft", F.lit(1), length))
+    item_seeds = items.select("item_id", "item", F.explode(seeds(F.col("item"), F.col("length"))).alias("s")).select("item_id", "item", "s.seed", F.col("s.at").alias("item_at"))
+    lengths = items.agg(F.coalesce(F.bit_or("length"), F.lit(0)).alias("lengths"))
     hits = (
-        docs.select("doc_id", F.explode(seeds(word_keys(F.coalesce("text", F.lit(""))), STRIDE)).alias("s"))
+        docs.select("doc_id", "text").join(F.broadcast(lengths), F.lit(True))
+        .select("doc_id", F.explode(seeds(word_keys(F.coalesce("text", F.lit(""))), F.col("lengths"))).alias("s"))
         .select(F.col("doc_id").alias("hit_doc"), "s.seed", "s.at")
+        .where(known(F.col("seed"), item_seeds))
         .join(item_seeds, "seed")
         .select("hit_doc", "item_id", "item", (F.col("at") - F.col("item_at")).alias("at"))
         .distinct()

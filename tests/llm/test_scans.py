@@ -23,6 +23,23 @@ def test_planted_items(spark):
     assert contaminated(docs.where("false"), bench).count() == 0
 
 
+def test_short_items_with_changed_words(spark):
+    """Items of 1 to 20 words at every offset, with as many words changed as an overlap allows, wherever they stand."""
+    rng = random.Random(5)
+    words = lambda n: ["".join(rng.choices("abcdefghij", k=6)) for _ in range(n)]
+    items = {n: words(n) for n in range(1, 21)}
+    docs, expected = [], set()
+    for n, item in items.items():
+        for before in range(4):
+            for _ in range(6):
+                changed = rng.sample(range(n), n // 5)
+                expected.add((len(docs), n, before, n - len(changed)))
+                docs.append((len(docs), " ".join(words(before) + ["other" if i in changed else w for i, w in enumerate(item)] + words(5))))
+    bench = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    found = contaminated(spark.createDataFrame(docs, "doc_id long, text string"), bench).selectExpr("doc_id", "inline(leaks)")
+    assert {tuple(r) for r in found.collect()} == expected
+
+
 def test_licence_notices(spark, smallest):
     model, least = train(spark.read.parquet(f"{smallest}/documents.parquet"))
     texts = [None, "", "A plain line.\nReleased under the MIT License.\nMore text", "Licensed under the Apache License, Version 2.0.",
