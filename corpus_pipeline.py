@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lienflow.llm.decontamination import contaminated
-from lienflow.llm.near_duplicates import near_duplicate_classes
+from lienflow.llm.near_duplicates import first_copies
 from lienflow.llm.packing import pack_documents
 from lienflow.llm.quality import passes, quality_ledger
 from lienflow.llm.secrets import redact_secrets
@@ -27,8 +27,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each class of near-duplicates: the one with the smallest id."""
-    copies = near_duplicate_classes(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    return first_copies(docs)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lienflow.llm.arrow_text import mix, read_texts, slices
@@ -112,14 +112,14 @@ def link_similar(runs: list[np.ndarray], least: float = SIMILARITY) -> np.ndarra
     return group
 
 
-def near_duplicate_classes(docs: DataFrame) -> DataFrame:
-    """doc_id and class_id, the smallest id among a document's near-duplicates, for every row of ``docs``.
+def content_key(text: Column) -> Column:
+    """The same for equal texts; a null text counts as empty."""
+    return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
-    Documents are in one class if a chain of texts links them in which neighbours share 80 % of their
-    five-word runs in order. Equal texts always are, so null and empty texts form one class and
-    repeated rows stay together. A null id takes part; a class of null ids alone has a null class_id.
-    """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("node", F.unhex(F.md5("text")))
+
+def similar_texts(docs: DataFrame) -> DataFrame:
+    """For every row of ``docs`` its doc_id, the key of its text (node), and one key for all texts of its class (root)."""
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("node", content_key(F.col("text")))
     # Equal texts have equal sketches, so they collapse before anything is joined.
     keys = texts.select("node", "text").mapInArrow(sketch, "node binary, sketches array<bigint>").distinct().select("node", F.explode("sketches").alias("key"))
     keys = materialize(keys, "sketches")
@@ -149,11 +149,30 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     wanted = texts.select("node", "text").repartition("node").join(members.select("node").distinct(), "node").dropDuplicates(["node"])
     links = wanted.mapInArrow(runs_of, "node binary, runs binary").join(meetings, "node").groupBy("hub", "one", "two").applyInPandas(compare, "a binary, b binary")
     roots = connected_components(links)
-    placed = texts.select("doc_id", "node").join(roots, "node", "left").select("doc_id", F.coalesce("root", "node").alias("root"))
+    return texts.select("doc_id", "node").join(roots, "node", "left").select("doc_id", "node", F.coalesce("root", "node").alias("root"))
+
+
+def near_duplicate_classes(docs: DataFrame) -> DataFrame:
+    """doc_id and class_id, the smallest id among a document's near-duplicates, for every row of ``docs``.
+
+    Documents are in one class if a chain of texts links them in which neighbours share 80 % of their
+    five-word runs in order. Equal texts always are, so null and empty texts form one class and
+    repeated rows stay together. A null id takes part; a class of null ids alone has a null class_id.
+    """
+    placed = similar_texts(docs).select("doc_id", "root")
     smallest = placed.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     return placed.join(smallest, "root").select("doc_id", "class_id")
 
 
+def first_copies(docs: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each class of near-duplicates: one with the smallest id, or without an id if none has one."""
+    first = similar_texts(docs).groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "node")).alias("first"))
+    kept = first.select(F.struct("first.doc_id", "first.node").alias("copy"))
+    # Texts are told apart besides ids: different texts may share one.
+    copies = docs.withColumn("copy", F.struct("doc_id", content_key(F.col("text")).alias("node")))
+    return copies.join(kept, "copy", "left_semi").dropDuplicates(["copy"]).select(*docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicate_classes(spark.read.parquet(f"{folder}/documents.parquet"))

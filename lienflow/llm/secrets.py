@@ -95,8 +95,10 @@ def spelled(spans: Column) -> Column:
 
 
 def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """``docs`` with every secret in its texts replaced by ``mark``; ids must be unique. Other texts are unchanged."""
-    found = find_secrets(docs).where(F.size("secrets") > 0).withColumnRenamed("doc_id", "secret_doc")
+    """``docs`` with every secret in its texts replaced by ``mark``. Other texts and the number of rows are unchanged."""
+    # Spans belong to a text, so rows that share an id, or have none, meet the spans of their own text alone.
+    own = F.struct("doc_id", F.md5("text").alias("text"))
+    found = find_secrets(docs.select(own.alias("doc_id"), "text")).where(F.size("secrets") > 0).dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "secret_doc")
 
     def kept(text: Column, spans: Column) -> Column:
         # Spans of different kinds may overlap: copy from the furthest end so far to the next start.
@@ -106,7 +108,7 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
         )).otherwise(F.struct(F.greatest(a["at"], s["end"]).alias("at"), a["out"].alias("out"))))
         return let(copied, lambda a: F.concat(a["out"], F.substring(text, a["at"] + 1, F.length(text))))
 
-    joined = docs.join(found, docs["doc_id"] == found["secret_doc"], "left")
+    joined = docs.join(found, own == found["secret_doc"], "left")
     return joined.withColumn("text", F.when(F.col("secrets").isNull(), docs["text"]).otherwise(kept(docs["text"], F.col("secrets")))).select(*docs.columns)
 
 

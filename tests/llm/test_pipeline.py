@@ -31,6 +31,21 @@ def test_stages(spark, scratch):
     assert kept == [good | {6, 7, 10}, good | {10}, good, good, good]
 
 
+def test_repeated_rows_and_ids(spark):
+    """Rows without an id, repeated rows and different texts under one id: one row a text stays, without its secret."""
+    rng = random.Random(3)
+    words = lambda: " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(60))
+    a, b, c, d = (words() for _ in range(4))
+    # The credential is made up for the test.
+    secret = " password=abcdefgh1234"
+    rows = [(None, a + secret)] * 2 + [(None, b)] * 2 + [(1, c + secret)] * 3 + [(2, c + secret), (2, d + secret + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    hidden = [(i, t.replace(secret, " [secret]")) for i, t in rows]
+    order = lambda found: sorted(found, key=str)
+    assert order(map(tuple, corpus_pipeline.hide_secrets(spark, docs, "").collect())) == order(hidden)
+    assert order(map(tuple, corpus_pipeline.keep_first_copies(spark, docs, "").collect())) == order({*rows} - {(2, c + secret)})
+
+
 def test_run(spark, smallest):
     assert corpus_pipeline.run(spark, smallest).count() > 0
 
