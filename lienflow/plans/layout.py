@@ -15,6 +15,7 @@ from lienflow.session import materialize
 from lienflow.sources.tables import Tables
 
 PAGE = ["document_id", "page"]
+PRESET_PAGE = [*PAGE, "preset"]
 
 
 def page_marks(raw: DataFrame, page_sizes: DataFrame, preset: str = "fine", page: int | None = 1) -> DataFrame:
@@ -60,15 +61,8 @@ def block_bounds(spark: SparkSession, root: str) -> DataFrame:
     return L.block_bounds(marks, labels).select(*PAGE, F.col("block_id").cast("int").alias("block_id"), "x", "y", "w", "h")
 
 
-def block_fill(spark: SparkSession, root: str) -> DataFrame:
-    """Fill ratio of each block of linked page-1 marks."""
-    t = Tables(spark, root)
-    _, _, blocks = detect(page_marks(t.ocr_words, t.page_sizes), "fine")
-    return blocks
-
-
-def detect_blocks(spark: SparkSession, root: str, presets: tuple[str, ...] = ("fine", "coarse", "amount")) -> DataFrame:
-    """Outermost blocks with their fill on every page, for each layout preset.
+def block_fill(spark: SparkSession, root: str, presets: tuple[str, ...] = ("fine", "coarse", "amount")) -> DataFrame:
+    """Fill ratio of each block of linked marks on every page, for each layout preset.
 
     The canvas boxes are computed once and grown for every preset in the same pass; the
     preset is part of the key of every later join and group, so all presets share one plan.
@@ -78,10 +72,14 @@ def detect_blocks(spark: SparkSession, root: str, presets: tuple[str, ...] = ("f
     canvas = materialize(W.to_canvas(W.latest_recognition(rows), t.page_sizes), "canvas")
     chosen = [L.PRESETS[p] for p in presets]
     marks = L.grow_marks_all(canvas, chosen)
-    keys = [*PAGE, "preset"]
     links = L.link_marks_all(canvas, chosen)
-    blocks = materialize(L.labelled_shapes(materialize(L.label_marks(marks, links, keys)), keys))
-    return L.outermost_blocks(blocks, keys).select(*keys, "block_id", "x", "y", "w", "h", "fill")
+    return L.labelled_shapes(materialize(L.label_marks(marks, links, PRESET_PAGE)), PRESET_PAGE)
+
+
+def detect_blocks(spark: SparkSession, root: str, presets: tuple[str, ...] = ("fine", "coarse", "amount")) -> DataFrame:
+    """Outermost blocks with their fill on every page, for each layout preset."""
+    blocks = materialize(block_fill(spark, root, presets))
+    return L.outermost_blocks(blocks, PRESET_PAGE).select(*PRESET_PAGE, "block_id", "x", "y", "w", "h", "fill")
 
 
 def text_blocks(spark: SparkSession, root: str) -> DataFrame:
@@ -133,7 +131,7 @@ def _pass_regions(blocks: DataFrame) -> DataFrame:
 
 
 def extract_two_pass(spark: SparkSession, root: str) -> DataFrame:
-    """All dense, wide block texts of page 1 at the fine and the coarse granularity, merged.
+    """All dense, wide block texts of every page at the fine and the coarse granularity, merged.
 
     Pass 2 sees the page after pass 1: its marks include the boxes pass 1 kept. Regions are
     tight (the inclusive far corner is the slice end), texts come from the words inside each
@@ -141,7 +139,7 @@ def extract_two_pass(spark: SparkSession, root: str) -> DataFrame:
     decoded page without such blocks has empty lists.
     """
     t = Tables(spark, root)
-    rows = W.word_rows(t.ocr_words.where(F.col("page") == 1)).where(W.non_blank())
+    rows = W.word_rows(t.ocr_words).where(W.non_blank())
     # Both passes' marks and both passes' region reads start from these boxes.
     canvas = materialize(W.to_canvas(W.latest_recognition(rows), t.page_sizes), "canvas")
     fine_marks = L.grow_marks(canvas, L.PRESETS["fine"])
@@ -163,13 +161,13 @@ def extract_two_pass(spark: SparkSession, root: str) -> DataFrame:
         r = regions.select(*key, F.col("rx0").alias("x0"), F.col("ry0").alias("y0"),
                            F.col("rx1").alias("x1"), F.col("ry1").alias("y1"))
         per = region_texts_from_words(r, key, canvas)
-        return per.groupBy("document_id").agg(ordered_texts("text", "reading_pos").alias(alias))
+        return per.groupBy(*PAGE).agg(ordered_texts("text", "reading_pos").alias(alias))
 
     empty = F.array().cast("array<string>")
-    decoded = extraction.decoded_page1(t.page_sizes)
-    both = decoded.join(texts(pass1, "pass1"), "document_id", "left").join(texts(pass2, "pass2"), "document_id", "left")
+    decoded = t.page_sizes.where("width > 0").select(*PAGE).distinct()
+    both = decoded.join(texts(pass1, "pass1"), PAGE, "left").join(texts(pass2, "pass2"), PAGE, "left")
     a, b = F.coalesce("pass1", empty), F.coalesce("pass2", empty)
-    return both.select("document_id", a.alias("pass1"), b.alias("pass2"), F.concat(a, F.array_except(b, a)).alias("merged"))
+    return both.select(*PAGE, a.alias("pass1"), b.alias("pass2"), F.concat(a, F.array_except(b, a)).alias("merged"))
 
 
 def otsu_thresholds(spark: SparkSession, root: str) -> DataFrame:

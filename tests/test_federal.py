@@ -46,6 +46,17 @@ def test_zone_rule(spark, scratch):
     assert got == {"1": ["$1,234.56"], "2": ["$1,234.56"], "3": []}
 
 
+def test_later_pages_have_texts_and_fill(spark, scratch):
+    # Made-up pages: the second holds one line of the first, the third did not decode.
+    words = [(1, p, i, 5, 1, 1, i + 1, x, y, w, h, conf, text, AT) for p, some in ((1, WORDS), (2, WORDS[:2])) for i, text, conf, x, y, w, h in some]
+    _write(spark, scratch, "page_sizes", [(1, 1, 2400, 3000, 1, AT), (1, 2, 2400, 3000, 1, AT), (1, 3, -1, -1, 1, AT)])
+    _write(spark, scratch, "ocr_words", words)
+    got = {(r.document_id, r.page): r.pass1 for r in layout.extract_two_pass(spark, scratch).collect()}
+    assert got == {(1, 1): ["Tax $10.00", "Total", "$1,234.56", "$9.99"], (1, 2): ["Tax $10.00"]}
+    fills = {(r.page, r.preset) for r in layout.block_fill(spark, scratch).where("fill > 0").collect()}
+    assert fills == {(p, preset) for p in (1, 2) for preset in ("fine", "coarse", "amount")}
+
+
 def test_two_pass_reads_every_text_block(spark, scratch):
     _tables(spark, scratch)
     got = {r["document_id"]: r for r in layout.extract_two_pass(spark, scratch).collect()}
