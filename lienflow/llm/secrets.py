@@ -2,12 +2,14 @@
 
 A credential often comes in parts: an access identifier, a secret and an endpoint, near each other.
 Each part alone may be harmless (a long random word, an address), so weak parts are reported only
-where a complementary part lies within the same scope. The join of parts to the parts around them
+where a complementary part ends or begins within the same scope. The join of parts to the parts around them
 is a window over positions, so its cost follows the number of parts, not of pairs.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ WEAK = {
     "endpoint": (r"(?:https?|s3|ftp|jdbc:[a-z0-9]+|[a-z]+sql|mongodb|redis|amqps?)://[A-Za-z0-9._~:@/?&=%-]+", 0, 8, "://"),
 }
 KINDS = [*CERTAIN, *WEAK]
-# A weak part counts only with one of these within SCOPE characters: together they give access.
+# A weak part counts only with one of these at most SCOPE characters before or after it: together they give access.
 COMPLETED_BY = {"owner": ("assign", "hex", "word"), "word": ("access", "owner", "endpoint"), "endpoint": ("assign", "access", "hex", "word")}
 SCOPE = 300
 
@@ -77,12 +79,14 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         "start": F.col("end") - F.col("size"),
         "kind": F.when(F.col("counted") >= least, F.col("kind")),
     })
-    # The interval join of parts within a scope: which kinds begin around each part.
-    around = Window.partitionBy("row").orderBy("start").rangeBetween(-SCOPE, SCOPE)
+    # The interval join of parts within a scope: which kinds end shortly before each part or begin shortly after.
+    before, after = (Window.partitionBy("row").orderBy(o).rangeBetween(Window.unboundedPreceding, Window.currentRow) for o in (F.col("start").asc(), F.col("start").desc()))
+    of_kind = lambda i, c: F.when(F.col("kind") == i, F.col(c))
+    linked = placed.withColumns({f"end_{i}": F.max(of_kind(i, "end")).over(before) for i in range(len(KINDS))})
+    linked = linked.withColumns({f"start_{i}": F.min(of_kind(i, "start")).over(after) for i in range(len(KINDS))})
+    near = [F.when((F.col("start") - F.col(f"end_{i}") <= SCOPE) | (F.col(f"start_{i}") - F.col("end") <= SCOPE), 1 << i).otherwise(0) for i in range(len(KINDS))]
     completed_by = F.element_at(F.array(*[F.lit(bits(COMPLETED_BY[k]) if k in WEAK else bits((k,))) for k in KINDS]), F.col("kind") + 1)
-    linked = placed.withColumn("near", F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("kind"))).over(around)).withColumn(
-        "counts", F.col("near").bitwiseAND(completed_by) != 0
-    )
+    linked = linked.withColumn("counts", reduce(Column.bitwiseOR, near).bitwiseAND(completed_by) != 0)
     return linked.groupBy("row", "doc_id").agg(
         F.array_sort(F.collect_list(F.when(F.col("counts"), F.struct("start", "kind", "end")))).alias("secrets")
     ).drop("row")

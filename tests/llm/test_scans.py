@@ -6,6 +6,7 @@ import random
 
 from lienflow.llm.decontamination import contaminated
 from lienflow.llm.licenses import licence_notices, train
+from lienflow.llm.secrets import KINDS, find_secrets
 
 
 def test_planted_items(spark):
@@ -40,6 +41,16 @@ def test_short_items_with_changed_words(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_long_parts_complete_their_neighbours(spark):
+    # The address and the key are made up for the test.
+    address, key = "https://example.org/" + "a/" * 200, "Abcdefgh1234Abcdefgh1234xyz"
+    texts = [f"{address} {key}", f"{key} {address}", f"{address}{' ' * 300}{key}", f"{address}{' ' * 301}{key}", key, None]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: [(KINDS[s.kind], s.end - s.start) for s in r.secrets] for r in find_secrets(docs).collect()}
+    parts = [("endpoint", len(address)), ("word", len(key))]
+    assert found == {0: parts, 1: parts[::-1], 2: parts, 3: [], 4: [], 5: []}
+
+
 def test_licence_notices(spark, smallest):
     model, least = train(spark.read.parquet(f"{smallest}/documents.parquet"))
     texts = [None, "", "A plain line.\nReleased under the MIT License.\nMore text", "Licensed under the Apache License, Version 2.0.",
