@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import textwrap
 
 from lienflow.llm.decontamination import contaminated
 from lienflow.llm.licenses import TEMPLATES, licence_notices, train
@@ -60,13 +61,14 @@ def test_licence_notices(spark, smallest):
     assert got == [(2, 1, "mit"), (3, 0, "apache-2.0"), (5, 0, "cc-by-nc")]
     assert licence_notices(docs.where("false"), model, least).count() == 0
 
-    # Texts made up for the test: notices far inside long lines, and several close together.
+    # Texts made up for the test: notices far inside long lines, several close together, and wrapped in comments.
     rng = random.Random(6)
     words = lambda n: " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(n))
     notices = [(f, t) for f in TEMPLATES for t in TEMPLATES[f]]
     long = [(f"{words(n)} {t} {words(n)}", {(0, f)}) for f, t in notices for n in (50, 100, 200)]
+    wrapped = [("/*\n" + textwrap.fill(t, 40, initial_indent=" * ", subsequent_indent=" * ") + "\n */", {(1, f)}) for f, t in notices]
     both = ("Released under the MIT License.\nLicensed under CC BY 4.0.\nLicensed under CC BY 4.0.", {(0, "mit"), (1, "cc-by"), (2, "cc-by")})
-    cases = [*long, both]
+    cases = [*long, *wrapped, both]
     docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")
     got = {(r.doc_id, r.place, r.licence) for r in licence_notices(docs, model, least).collect()}
     assert sorted(got ^ {(i, *notice) for i, (_, some) in enumerate(cases) for notice in some}) == []
