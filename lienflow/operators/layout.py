@@ -167,7 +167,7 @@ def link_marks_all(canvas_words: DataFrame, presets: list[Preset]) -> DataFrame:
     return links.select(*PAGE, F.col("r.preset").alias("preset"), "a_mark", "b_mark")
 
 
-def _lowest_labels(n: int, ia: np.ndarray, ib: np.ndarray) -> np.ndarray:
+def lowest_labels(n: int, ia: np.ndarray, ib: np.ndarray) -> np.ndarray:
     """For nodes 0..n-1 linked by edges (ia, ib): the lowest node index of each node's component.
 
     Vectorised min-label propagation: every edge lowers both ends to the smaller label, then
@@ -224,7 +224,7 @@ def _label_table(table: pa.Table, keys: list[str], out_schema: pa.Schema) -> pa.
     node_g, node_m = gs[new], ms[new]
     # Nodes sort by (group, mark id), and no link crosses groups, so the lowest node index of
     # a component is its lowest mark id.
-    label = _lowest_labels(len(node_m), inverse[: len(a)], inverse[len(a):])
+    label = lowest_labels(len(node_m), inverse[: len(a)], inverse[len(a):])
     rows = pa.array(first_row[node_g])
     columns = [table.column(k).take(rows) for k in keys]
     columns += [pa.array(node_m, pa.int64()), pa.array(node_m[label], pa.int64())]

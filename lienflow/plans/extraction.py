@@ -146,17 +146,25 @@ def outcomes(
     raw_words: DataFrame,
     page_sizes: DataFrame,
     federal_texts: DataFrame | None = None,
+    problems: DataFrame | None = None,
 ) -> DataFrame:
     """One outcome per (document_id, filing_type_id) of ``work`` (document_id long).
 
     State rows get amount_text and amount; federal rows get region_texts from
     ``federal_texts`` (document_id, region_texts); other types are 'unsupported' with no payload.
-    A state or federal row whose page 1 did not decode is 'failed'.
+    A state or federal row whose page 1 did not decode is 'failed'. With ``problems`` (document_id,
+    stage, error), exactly the filings listed there are, whatever their type.
     """
     rule = worklist.extraction_rule("filing_type_id")
     raw_words = scoped_words(raw_words, work.where(F.col("filing_type_id") == STATE_LIEN))
-    decoded = decoded_page1(page_sizes).withColumn("_decoded", F.lit(True))
-    base = work.join(decoded, "document_id", "left").withColumn("rule", rule)
+    if problems is None:
+        decoded = decoded_page1(page_sizes).withColumn("_decoded", F.lit(True))
+        base = work.join(decoded, "document_id", "left").withColumn("rule", rule)
+        failed = F.col("rule").isNotNull() & F.col("_decoded").isNull()
+        stage, error = F.lit("decode"), F.lit(FAILED_MESSAGE)
+    else:
+        base = work.join(problems, "document_id", "left").withColumn("rule", rule)
+        failed, stage, error = F.col("stage").isNotNull(), F.col("stage"), F.col("error")
     texts = page1_texts(raw_words).withColumnRenamed("text", "_text")
     base = base.join(texts, "document_id", "left")
     empty = F.array().cast("array<string>")
@@ -166,11 +174,10 @@ def outcomes(
     else:
         regions = F.lit(None).cast("array<string>")
     amount_text, amount = amount_columns(F.coalesce("_text", F.lit("")))
-    failed = F.col("rule").isNotNull() & F.col("_decoded").isNull()
     is_state, is_federal = F.col("rule") == "state", F.col("rule") == "federal"
     status = (
-        F.when(F.col("rule").isNull(), "unsupported")
-        .when(failed, "failed")
+        F.when(failed, "failed")
+        .when(F.col("rule").isNull(), "unsupported")
         .when(is_state, F.when(F.col("_text").isNull(), "empty").otherwise("ok"))
         .otherwise(F.when(F.size(regions) == 0, "empty").otherwise("ok"))
     )
@@ -182,8 +189,8 @@ def outcomes(
         F.when(is_state & ~failed, amount).alias("amount"),
         F.when(is_federal & ~failed, regions).alias("region_texts"),
         page_scan_key("document_id").alias("tiff_document_name"),
-        F.when(failed, F.lit("decode")).alias("stage"),
-        F.when(failed, F.lit(FAILED_MESSAGE)).alias("error"),
+        F.when(failed, stage).alias("stage"),
+        F.when(failed, error).alias("error"),
     )
 
 
@@ -240,6 +247,10 @@ class ExtractionJob:
             return collect_region_texts(federal, self.tables.region_reads, preset="amount")
         return zone_texts(scoped_words(self.tables.ocr_words, federal), self.tables.page_sizes)
 
+    def extract(self, work: DataFrame, run_id: str, attempt: str) -> DataFrame:
+        """The outcome of every filing of ``work``."""
+        return outcomes(work, self.tables.ocr_words, self.tables.page_sizes, self.federal_texts(work))
+
     def run(
         self, run_id: str, stop_after: str | None = None, work: DataFrame | None = None, write_tracker: bool = True
     ) -> RunReport:
@@ -254,9 +265,8 @@ class ExtractionJob:
             return RunReport(run_id, done, True, time.monotonic() - started)
         if work is None:
             work = self.pending(current_tracker(self.tables.stage_tracker, self.store))
-        result = outcomes(work, self.tables.ocr_words, self.tables.page_sizes, self.federal_texts(work))
         attempt = self.store.new_attempt()
-        self.store.write(result, "outcomes", run_id, attempt)
+        self.store.write(self.extract(work, run_id, attempt), "outcomes", run_id, attempt)
         stored = self.store.read_attempt("outcomes", run_id, attempt, schemas.OUTCOMES)
         kept = stored.where(F.col("status") != "failed")
         self.store.write(kept, "results", run_id, attempt)

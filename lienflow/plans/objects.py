@@ -17,6 +17,8 @@ from lienflow.sources.tables import Tables
 # Listing defaults: page scans, converted PDFs and templates.
 DEFAULT_PREFIXES = ("id-", "pdf/", "templates/")
 DEFAULT_SUFFIX = ""
+# Why a scan could not be fetched.
+NO_OBJECT, EMPTY_OBJECT = "no object with this key", "object is empty"
 
 
 def list_objects(
@@ -105,8 +107,8 @@ def split_failures(spark: SparkSession, root: str, out: str | None = None) -> Da
     fetch_failed = F.col("size").isNull() | (F.col("size") == 0)
     stage = F.when(fetch_failed, "fetch").when(F.col("_decoded").isNull(), "decode")
     error = (
-        F.when(F.col("size").isNull(), "no object with this key")
-        .when(F.col("size") == 0, "object is empty")
+        F.when(F.col("size").isNull(), NO_OBJECT)
+        .when(F.col("size") == 0, EMPTY_OBJECT)
         .when(F.col("_decoded").isNull(), "page 1 could not be decoded")
     )
     failures = joined.select("document_id", "tiff_document_name", stage.alias("stage"), error.alias("error")).where(
@@ -208,7 +210,7 @@ def decode_stored(spark: SparkSession, scans: DataFrame, folder: str) -> DataFra
     absent = rows.join(listed, "key", "left_anti").select(
         "document_id", "page", "key", F.lit(-1).alias("width"), F.lit(-1).alias("height"),
         F.lit(None).cast("binary").alias("pixels"),
-        F.when(F.col("size") == 0, "object is empty").otherwise("not listed as an image").alias("error"),
+        F.when(F.col("size").isNull(), NO_OBJECT).when(F.col("size") == 0, EMPTY_OBJECT).otherwise("not listed as an image").alias("error"),
     )
     return found.select("document_id", "page", "key", "width", "height", "pixels", "error").unionByName(absent)
 

@@ -76,3 +76,9 @@ MARKS = _struct(
 PAGE_IMAGES = _struct(
     ("document_id", LONG), ("page", INT), ("width", INT), ("height", INT), ("pixels", BINARY),
 )
+# Recognised pages: the words of each in recognition order, or why there are none.
+RECOGNIZED_PAGES = _struct(
+    ("document_id", LONG), ("page", INT), ("width", INT), ("height", INT),
+    ("words", T.ArrayType(_struct(("text", STRING), ("conf", DOUBLE), ("x", INT), ("y", INT), ("w", INT), ("h", INT)))),
+    ("error", STRING),
+)

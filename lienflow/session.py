@@ -12,7 +12,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Settings that matter for every job of this library, whatever the cluster size.
 RECOMMENDED_CONF = {
@@ -99,17 +98,3 @@ def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     folder = fresh_folder(df.sparkSession, purpose)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
-# Rows up to which a small join side is broadcast; at about 100 bytes a row this stays in the
-# tens of megabytes per executor.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    The count is taken first, so the broadcast size is checked rather than assumed; a larger
-    side is joined by shuffle (and adaptive execution may still broadcast it if it shrinks).
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

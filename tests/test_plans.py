@@ -40,13 +40,3 @@ def test_object_bytes_are_not_shuffled(spark, sf001):
     for line in plan.splitlines():
         if "Exchange hashpartitioning" in line:
             assert "content" not in line
-
-
-def test_broadcast_needs_a_checked_size(spark):
-    from lienflow.session import broadcast_if_small
-
-    small = spark.range(10)
-    big = spark.range(100)
-    assert "broadcast" in _plan(broadcast_if_small(small, 10).join(big, "id")).lower()
-    plan = broadcast_if_small(big, 10)._jdf.queryExecution().logical().toString()
-    assert "broadcast" not in plan.lower()

@@ -7,8 +7,9 @@ import os
 import pytest
 
 from lienflow.sources.tables import read_control_table_jdbc
-from lienflow.sources.objects import fetch_by_path, list_files, read_objects, write_objects
+from lienflow.sources.objects import fetch_by_path, list_files, read_objects, shared_uri, write_objects
 from lienflow.sources.words import read_recognizer_tsv
+from tests.images import grey_png
 
 
 def test_write_then_fetch_by_path(spark, scratch):
@@ -49,27 +50,13 @@ def test_recognizer_tsv(spark, scratch):
     assert got[1]["conf"] == 95.5 and got[2]["left"] == 110
 
 
-def _grey_png(pixels: list[list[int]]) -> bytes:
-    """A minimal 8-bit greyscale PNG of the given rows."""
-    import struct
-    import zlib
-
-    def chunk(kind: bytes, data: bytes) -> bytes:
-        return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))
-
-    height, width = len(pixels), len(pixels[0])
-    raw = b"".join(b"\x00" + bytes(row) for row in pixels)
-    header = struct.pack(">IIBBBBB", width, height, 8, 0, 0, 0, 0)
-    return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b"")
-
-
 def test_decode_scans_keeps_one_row_per_listed_scan(spark, scratch):
     from lienflow.plans.objects import decode_scans
 
     page = [[0, 50, 100], [150, 200, 255]]
     scans = spark.createDataFrame(
         [
-            ("id-1-pagenum-1.tiff", _grey_png(page)),
+            ("id-1-pagenum-1.tiff", grey_png(page)),
             ("id-2-pagenum-1.tiff", b"these bytes are no image"),
             ("id-3-pagenum-1.tiff", b""),
             ("notes/readme.txt", b"not a page scan"),
@@ -88,3 +75,8 @@ def test_decode_scans_keeps_one_row_per_listed_scan(spark, scratch):
 def test_partitioned_database_read_needs_bounds(spark):
     with pytest.raises(ValueError, match="lower_bound"):
         read_control_table_jdbc(spark, "jdbc:none", "filing_index", "filing_index", num_partitions=4, lower_bound=0)
+
+
+def test_paths_name_shared_storage(spark):
+    assert shared_uri(spark, "/data/scans") == "file:/data/scans"  # the default file system of a local session
+    assert shared_uri(spark, "file:///data/scans").startswith("file:/")

@@ -187,10 +187,10 @@ def test_prefix_listing(spark):
     assert got == [("id-1.tiff", "id-1"), ("id-12.tiff", "id-1"), ("id-12.tiff", "id-12")]
 
 
-def test_window_extremes_match_the_plain_definition():
+def testwindow_extremes_match_the_plain_definition():
     import numpy as np
 
-    from lienflow.operators.pages import _window_extreme, morphological_gradient
+    from lienflow.operators.pages import window_extreme, morphological_gradient
 
     rng = np.random.default_rng(7)
     for shape in [(1, 1), (3, 17), (40, 9), (23, 31)]:
@@ -207,8 +207,8 @@ def test_window_extremes_match_the_plain_definition():
                         want[i, :], want_min[i, :] = window.max(axis=0), window.min(axis=0)
                     else:
                         want[:, i], want_min[:, i] = window.max(axis=1), window.min(axis=1)
-                assert np.array_equal(_window_extreme(img, size, axis, np.maximum, 0), want), (shape, size, axis)
-                assert np.array_equal(_window_extreme(img, size, axis, np.minimum, 255), want_min), (shape, size, axis)
+                assert np.array_equal(window_extreme(img, size, axis, np.maximum, 0), want), (shape, size, axis)
+                assert np.array_equal(window_extreme(img, size, axis, np.minimum, 255), want_min), (shape, size, axis)
         grad = morphological_gradient(img, (5, 5))
         assert grad.shape == img.shape and grad.dtype == np.uint8
 
