@@ -42,18 +42,29 @@ def joined_in_order(text: str = "text", order: str = "word_idx", sep: str = " ")
     return F.expr(f"listagg({text}, '{sep}') WITHIN GROUP (ORDER BY {order}, {text})")
 
 
-def page_text(latest: DataFrame) -> DataFrame:
-    """(document_id, page, text) for pages with confident words, joined by one space in word order.
+def recognitions(raw: DataFrame) -> DataFrame:
+    """(document_id, page, recognized_at, words): the confident words of each recognition of each page, in order.
 
-    Grouping also by ``recognized_at`` (one value per page after the latest filter) lets the
-    aggregate reuse the partitioning of the semi-join instead of shuffling again.
+    Exactly repeated rows count once. Rows are dealt out by page once, which serves every step here
+    and the choice of a page's latest recognition, so the word table is read and shuffled once.
     """
-    return (
-        latest.where(is_confident("conf"))
-        .groupBy(*PAGE, "recognized_at")
-        .agg(joined_in_order().alias("text"))
-        .drop("recognized_at")
-    )
+    word = F.when(is_confident("conf"), F.struct("word_idx", "text"))
+    found = raw.repartition(*PAGE).dropDuplicates().groupBy(*PAGE, "recognized_at").agg(F.array_sort(F.collect_list(word)).alias("words"))
+    return found.withColumn("words", F.col("words.text"))
+
+
+def latest_words(raw: DataFrame) -> DataFrame:
+    """(document_id, page, words) of each page's latest recognition; no words where none is confident."""
+    return recognitions(raw).groupBy(*PAGE).agg(F.max_by("words", "recognized_at").alias("words"))
+
+
+def page_text(raw: DataFrame) -> DataFrame:
+    """(document_id, page, text) of every recognised page: its confident words joined by one space, null when it has none."""
+    return latest_words(raw).select(*PAGE, joined_words().alias("text"))
+
+
+def joined_words(words: str = "words") -> F.Column:
+    return F.when(F.size(words) > 0, F.array_join(words, " "))
 
 
 def decoded_pages(page_sizes: DataFrame) -> DataFrame:
@@ -63,7 +74,7 @@ def decoded_pages(page_sizes: DataFrame) -> DataFrame:
 
 def assemble_text(raw: DataFrame, page_sizes: DataFrame) -> DataFrame:
     """One text per decoded page: its confident words in order; '' when it has none."""
-    texts = page_text(latest_recognition(raw))
+    texts = page_text(raw)
     pages = decoded_pages(page_sizes).select(*PAGE)
     return pages.join(texts, PAGE, "left").select(*PAGE, F.coalesce("text", F.lit("")).alias("text"))
 

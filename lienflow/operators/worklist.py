@@ -59,16 +59,14 @@ def mark_extracted(tracker: DataFrame, done_ids: DataFrame) -> DataFrame:
 
     ``done_ids`` has a ``document_id`` column of the tracker's type; unknown ids change nothing.
     """
-    done = done_ids.select("document_id").distinct().withColumn("_done", F.lit(True))
-    marked = tracker.join(done, "document_id", "left")
-    return marked.select(
-        *[
-            F.when(F.col("_done"), F.lit(True)).otherwise(F.col(c)).alias(c)
-            if c == "extracted_strings_from_images"
-            else F.col(c)
-            for c in tracker.columns
-        ]
-    )
+    return apply_marks(tracker, done_ids.select("document_id", F.lit(True).alias("done")).distinct())
+
+
+def apply_marks(tracker: DataFrame, marks: DataFrame) -> DataFrame:
+    """Set the extraction flag of each filing in ``marks`` (document_id, done; one row a filing) to ``done``."""
+    flag = "extracted_strings_from_images"
+    marked = tracker.join(marks.withColumnRenamed("done", "_done"), "document_id", "left")
+    return marked.select(*[F.coalesce("_done", flag).alias(c) if c == flag else F.col(c) for c in tracker.columns])
 
 
 def backlog_by_filing_type(index: DataFrame, tracker: DataFrame) -> DataFrame:

@@ -43,9 +43,8 @@ def amount_columns(text: F.Column | str = "text") -> tuple[F.Column, F.Column]:
 
 
 def page1_texts(raw_words: DataFrame, page: int = 1) -> DataFrame:
-    """(document_id, text) of page 1's confident words for documents that have any."""
-    latest = W.latest_recognition(raw_words.where(F.col("page") == page))
-    return W.page_text(latest).select("document_id", "text")
+    """(document_id, text) of page 1's confident words for documents with any word there; null when none is confident."""
+    return W.page_text(raw_words.where(F.col("page") == page)).select("document_id", "text")
 
 
 def page_amounts(texts: DataFrame) -> DataFrame:
@@ -55,11 +54,8 @@ def page_amounts(texts: DataFrame) -> DataFrame:
 
 def extract_text_amount(index: DataFrame, raw_words: DataFrame) -> DataFrame:
     """The state rule for every state tax lien filing with page-1 words, whatever its progress."""
-    scope = worklist_state_ids(index).join(
-        raw_words.where(F.col("page") == 1).select("document_id"), "document_id", "left_semi"
-    )
     texts = page1_texts(raw_words)
-    rows = scope.join(texts, "document_id", "left").select("document_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = worklist_state_ids(index).join(texts, "document_id").select("document_id", F.coalesce("text", F.lit("")).alias("text"))
     amounts = page_amounts(rows)
     return amounts.select(F.col("document_id").cast("string").alias("document_id"), "amount_text", "amount")
 
@@ -212,9 +208,12 @@ class RunReport:
 
 
 def current_tracker(tracker: DataFrame, store: RunStore) -> DataFrame:
-    """The base tracker with every filing completed in the store marked extracted."""
-    done = store.completions().select(F.col("document_id").cast("long").alias("document_id"))
-    return worklist.mark_extracted(tracker, done)
+    """The base tracker as the store changes it: completed filings are extracted, reopened ones aren't until completed again."""
+    number = F.col("document_id").cast("long").alias("document_id")
+    marks = store.completions().select(number, F.lit(True).alias("done"))
+    if store.committed("reopened"):
+        marks = marks.union(store.reopened().select(number, F.lit(False).alias("done")))
+    return worklist.apply_marks(tracker, marks.groupBy("document_id").agg(F.max("done").alias("done")))
 
 
 @dataclass
@@ -278,7 +277,7 @@ class ExtractionJob:
         # A filing that failed under one type stays pending, whatever became of its other types.
         failed = stored.where(F.col("status") == "failed").select("document_id")
         done = kept.select("document_id").distinct().join(failed, "document_id", "left_anti")
-        self.store.write(done, "completions", run_id, attempt)
+        self.store.mark(done, "completions", run_id, attempt)
         if write_tracker:
             new_tracker = current_tracker(self.tables.stage_tracker, self.store)
             self.store.write(new_tracker, "tracker", run_id, attempt)

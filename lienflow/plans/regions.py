@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lienflow.functions.text import FEDERAL_LIEN, PY_WHITESPACE
-from lienflow.operators import layout, regions as RG
+from lienflow.operators import columns, layout, regions as RG
 from lienflow.plans.extraction import decoded_page1
 from lienflow.sources.tables import Tables
 
@@ -179,3 +179,8 @@ SELECT d.document_id,
          AS merged
 FROM docs d
 """
+
+
+def column_reading_order(spark: SparkSession, root: str) -> DataFrame:
+    """Every region's place in reading order, column by column where the page has columns."""
+    return columns.column_reading_order(Tables(spark, root).region_reads.select(*KEY, "x0", "y0", "x1", "y1"), KEY[:-1])

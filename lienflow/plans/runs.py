@@ -161,8 +161,9 @@ def export_result_documents(spark: SparkSession, root: str, out: str | None = No
     """One JSON document per extracted filing for a document store, written as JSON lines and read back.
 
     State filings carry their amount text, federal filings their stored zone texts, other types
-    null. Each line of ``<out>/run_id=<run>/filing_type_id=<type>/`` is one document; a retry of
-    the run rewrites that run's folder, so the store never loads a run twice.
+    null. Each line of ``<out>/run_id=<run>/filing_type=type <type>/`` is one document (the prefix keeps an
+    empty type from becoming null); a retry of the run rewrites that run's folder, so the store never
+    loads a run twice.
     """
     job = _job(spark, root, None, None, federal_source="reads")
     job.run(run_id)
@@ -173,15 +174,15 @@ def export_result_documents(spark: SparkSession, root: str, out: str | None = No
         F.when(F.col("filing_type_id") == STATE_LIEN, F.col("amount_text").cast("variant"))
         .when(F.col("filing_type_id") == FEDERAL_LIEN, F.to_variant_object(F.col("region_texts")))
     )
-    docs = rows.select(result_json(data).alias("value"), "filing_type_id")
+    docs = rows.select(result_json(data).alias("value"), F.concat(F.lit("type "), "filing_type_id").alias("filing_type"))
     path = f"{(out or fresh_folder(spark, 'documents')).rstrip('/')}/run_id={run_id}"
-    docs.write.mode("overwrite").partitionBy("filing_type_id").text(path)
+    docs.write.mode("overwrite").partitionBy("filing_type").text(path)
     back = (
-        spark.read.schema("value string, filing_type_id string")
+        spark.read.schema("value string, filing_type string")
         .option("basePath", path).text(path)
     )
     return back.select(
-        F.get_json_object("value", "$.document_id").alias("document_id"), "filing_type_id", F.col("value").alias("json")
+        F.get_json_object("value", "$.document_id").alias("document_id"), F.substr("filing_type", F.lit(6)).alias("filing_type_id"), F.col("value").alias("json")
     )
 
 

@@ -24,6 +24,8 @@ RECOMMENDED_CONF = {
     # pages (megabytes each) stays small while batches of small rows stay long.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    # Streaming state grows with the ids seen, so it is kept on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -74,19 +76,6 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/lienflow/{purpose}/{uuid.uuid4().hex}"
 
 
-def as_local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use the path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
 def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Write ``df`` as a table in the shared folder and continue from the written copy.
 

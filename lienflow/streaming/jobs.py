@@ -3,22 +3,23 @@
 Each job reads ``stage_events`` as a stream, runs until it has caught up
 (``trigger(availableNow=True)``) and keeps its progress in a checkpoint, so a
 second run over the same folder resumes where the first stopped and only
-processes what arrived since. Results live in keyed tables
-(:mod:`lienflow.sources.keyed`) that every micro-batch upserts; a retried
-micro-batch rewrites the same version, so nothing is counted twice.
+processes what arrived since. What must be remembered of earlier events lives
+in Spark's streaming state. Each micro-batch writes only what it changed, into a
+folder of its own that a retry overwrites; readers combine the batches.
 
-Arrival order never matters: every merge is a maximum, a minimum, a logical or, or a sum
-over events deduplicated by ``event_id``, so late and redelivered events give
-the same final tables as one pass over the whole feed.
+Arrival order never matters and no watermark drops an event, so late and
+redelivered events give the same final tables as one pass over the whole feed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lienflow import schemas
 from lienflow.functions.text import FINANCING_STATEMENT, STATE_LIEN
@@ -26,13 +27,13 @@ from lienflow.operators.events import CONVERSION, EXTRACTION, SUCCEEDED
 from lienflow.plans import extraction as X
 from lienflow.plans.runs import STATE_COLUMNS, state_outcomes_sql
 from lienflow.session import fresh_folder
-from lienflow.sources.keyed import KeyedTable
 from lienflow.sources.store import RunStore
 from lienflow.sources.tables import Tables, stream_table
 
-def _run(query_df: DataFrame, batch, checkpoint: str, output_mode: str = "append") -> None:
+
+def _run(changes: DataFrame, batch, checkpoint: str) -> None:
     q = (
-        query_df.writeStream.outputMode(output_mode)
+        changes.writeStream.outputMode("update")
         .foreachBatch(batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -41,98 +42,62 @@ def _run(query_df: DataFrame, batch, checkpoint: str, output_mode: str = "append
     q.awaitTermination()
 
 
-# -- events per hour ---------------------------------------------------------------------------
-
-HOURLY = T.StructType([
-    T.StructField("window_start", T.TimestampType()), T.StructField("stage", T.StringType()),
-    T.StructField("status", T.StringType()), T.StructField("events", T.LongType()),
-])
-HOURLY_KEY = ["window_start", "stage", "status"]
-
-
-FIRST_ARRIVALS = T.StructType([
-    T.StructField("event_id", T.LongType()), T.StructField("received_at", T.TimestampType()),
-    T.StructField("event_time", T.TimestampType()), T.StructField("stage", T.StringType()),
-    T.StructField("status", T.StringType()),
-])
-
-
-def hourly_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/table", HOURLY, HOURLY_KEY, buckets=16)
+def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
 
-def first_arrival_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/events", FIRST_ARRIVALS, ["event_id"], buckets=256)
-
+# -- events per hour ---------------------------------------------------------------------------
 
-def _first_copy(df: DataFrame) -> DataFrame:
-    """One row per event_id: its earliest-received copy (ties to the smallest copy)."""
-    copy = F.struct("received_at", "event_time", "stage", "status")
-    return df.groupBy("event_id").agg(F.min(copy).alias("c")).select("event_id", "c.*")
+HOURLY_KEY = ["window_start", "stage", "status"]
+_COUNTED = "received long, time long, stage string, status string"
 
 
-def _hour_counts(events: DataFrame, sign: int) -> DataFrame:
-    return events.groupBy(
-        F.date_trunc("hour", "event_time").alias("window_start"), "stage", "status"
-    ).agg((F.count(F.lit(1)) * sign).alias("events"))
+def _first_copy(key: tuple, copies: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Count an event as its first arrival; when an earlier copy turns up, take the counted one back."""
+    counted = state.get if state.exists else None
+    first = min([tuple(row) for rows in copies for row in rows[["received", "time", "stage", "status"]].itertuples(index=False)] + ([counted] if counted else []))
+    if first != counted:
+        state.update(first)
+        changes = [(*first[1:], 1)] + ([(*counted[1:], -1)] if counted else [])
+        yield pd.DataFrame(changes, columns=["time", "stage", "status", "events"])
 
 
 def update_hourly_counts(spark: SparkSession, root: str, folder: str, max_files_per_trigger: int | None = None) -> None:
     """Bring the hourly counts under ``folder`` up to date with the event feed.
 
-    Copies of one event id count once, as their first arrival. The first arrival of every
-    event seen so far is kept in a keyed table; a micro-batch adds the hours of events it sees
-    first and, when a copy turns out to have arrived earlier than the one counted, moves the
-    count to that copy's hour. Counts of any hour change whenever its events arrive, however
-    late: no watermark drops an event.
+    Copies of one event id count once, as their first arrival. The state holds that copy of every
+    event, and a micro-batch writes by how much it changes each hour.
     """
-    counts, firsts = hourly_table(spark, folder), first_arrival_table(spark, folder)
-    events = stream_table(spark, root, "stage_events", max_files_per_trigger)
+    events = stream_table(spark, root, "stage_events", max_files_per_trigger).select(
+        "event_id", F.unix_micros("received_at").alias("received"), F.unix_micros("event_time").alias("time"), "stage", "status"
+    )
+    changes = events.groupBy("event_id").applyInPandasWithState(
+        _first_copy, "time long, stage string, status string, events long", _COUNTED, "update", GroupStateTimeout.NoTimeout
+    )
 
-    def add(old: DataFrame, new: DataFrame) -> DataFrame:
-        summed = old.unionByName(new).groupBy(*HOURLY_KEY).agg(F.sum("events").alias("events"))
-        return summed.where(F.col("events") != 0)
+    def batch(df: DataFrame, batch_id: int) -> None:
+        hours = df.withColumn("window_start", F.date_trunc("hour", F.timestamp_micros("time")))
+        _write_batch(hours.groupBy(*HOURLY_KEY).agg(F.sum("events").alias("events")), f"{folder}/counts", batch_id)
 
-    def earliest(old: DataFrame, new: DataFrame) -> DataFrame:
-        return _first_copy(old.unionByName(new))
+    _run(changes, batch, f"{folder}/checkpoint")
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        seen = _first_copy(df).persist()
-        try:
-            before = firsts.rows_for(seen, batch_id).persist()
-            after = earliest(before, seen)
-            delta = _hour_counts(after, 1).unionByName(_hour_counts(before, -1))
-            delta = delta.groupBy(*HOURLY_KEY).agg(F.sum("events").alias("events")).where(F.col("events") != 0)
-            counts.upsert(delta, batch_id, add)
-            firsts.upsert(seen, batch_id, earliest)
-            before.unpersist()
-        finally:
-            seen.unpersist()
 
-    _run(events.select("event_id", "received_at", "event_time", "stage", "status"), batch, f"{folder}/checkpoint")
+def hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per hour, stage and status, summed over all micro-batches."""
+    changes = spark.read.schema("window_start timestamp, stage string, status string, events long").parquet(f"{folder}/counts")
+    return changes.groupBy(*HOURLY_KEY).agg(F.sum("events").alias("events")).where(F.col("events") != 0)
 
 
 def events_per_hour_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Stage outcomes per hour of event time, from the event stream, late events included."""
     folder = folder or fresh_folder(spark, "hourly_events")
     update_hourly_counts(spark, root, folder)
-    return hourly_table(spark, folder).current()
+    return hourly_counts(spark, folder)
 
 
 # -- progress tracker from events --------------------------------------------------------------
 
-_DECIDING = T.StructType([
-    T.StructField("event_time", T.TimestampType()), T.StructField("event_id", T.LongType()),
-    T.StructField("status", T.StringType()),
-])
-TRACKER_STATE = T.StructType([
-    T.StructField("document_id", T.LongType()), T.StructField("conversion", _DECIDING),
-    T.StructField("extraction", _DECIDING), T.StructField("last_event_time", T.TimestampType()),
-])
-
-
-def tracker_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/tracker", TRACKER_STATE, ["document_id"])
+_DECIDING = "struct<event_time: timestamp, event_id: long, status: string>"
 
 
 def _deciding(stage: str) -> F.Column:
@@ -143,36 +108,28 @@ def _deciding(stage: str) -> F.Column:
 def update_tracker(spark: SparkSession, root: str, folder: str, max_files_per_trigger: int | None = None) -> None:
     """Upsert each filing's deciding conversion and extraction events into the tracker under ``folder``.
 
-    The deciding event of a stage is the one with the latest event_time, ties to the larger
-    event_id; a maximum is unchanged by copies and by arrival order, so no deduplication state
-    is needed.
+    The deciding event of a stage is the one with the latest event_time, ties to the larger event_id.
+    It is a maximum, which copies and arrival order don't change. A micro-batch writes the rows of the
+    filings it touches.
     """
-    table = tracker_table(spark, folder)
     events = stream_table(spark, root, "stage_events", max_files_per_trigger)
-
-    def merge(old: DataFrame, new: DataFrame) -> DataFrame:
-        return old.unionByName(new).groupBy("document_id").agg(
-            F.max("conversion").alias("conversion"), F.max("extraction").alias("extraction"),
-            F.max("last_event_time").alias("last_event_time"),
-        )
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        per_doc = df.groupBy("document_id").agg(
-            _deciding(CONVERSION).alias("conversion"), _deciding(EXTRACTION).alias("extraction"),
-            F.max("event_time").alias("last_event_time"),
-        )
-        table.upsert(per_doc, batch_id, merge)
-
-    _run(events.select("document_id", "stage", "status", "event_time", "event_id"), batch, f"{folder}/checkpoint")
+    rows = events.groupBy("document_id").agg(
+        _deciding(CONVERSION).alias("conversion"), _deciding(EXTRACTION).alias("extraction"), F.max("event_time").alias("last_event_time"),
+    )
+    _run(rows, lambda df, batch_id: _write_batch(df, f"{folder}/tracker", batch_id), f"{folder}/checkpoint")
 
 
-def tracker_flags(state: DataFrame) -> DataFrame:
-    """The tracker's public columns from its stored deciding events."""
-    return state.select(
+def tracker(spark: SparkSession, folder: str) -> DataFrame:
+    """The tracker's flags, each filing's from the last micro-batch that changed it."""
+    rows = spark.read.schema(
+        f"document_id long, conversion {_DECIDING}, extraction {_DECIDING}, last_event_time timestamp, batch_id long"
+    ).parquet(f"{folder}/tracker")
+    latest = rows.groupBy("document_id").agg(F.max_by(F.struct("conversion.status", F.col("extraction.status").alias("extracted"), "last_event_time"), "batch_id").alias("now"))
+    return latest.select(
         "document_id",
-        F.coalesce(F.col("conversion.status") == SUCCEEDED, F.lit(False)).alias("pdfs_converted_into_tiffs"),
-        F.coalesce(F.col("extraction.status") == SUCCEEDED, F.lit(False)).alias("extracted_strings_from_images"),
-        "last_event_time",
+        F.coalesce(F.col("now.status") == SUCCEEDED, F.lit(False)).alias("pdfs_converted_into_tiffs"),
+        F.coalesce(F.col("now.extracted") == SUCCEEDED, F.lit(False)).alias("extracted_strings_from_images"),
+        "now.last_event_time",
     )
 
 
@@ -180,15 +137,22 @@ def ingest_stage_events(spark: SparkSession, root: str, folder: str | None = Non
     """The progress tracker maintained from the stream of stage events, one row per filing."""
     folder = folder or fresh_folder(spark, "tracker_from_events")
     update_tracker(spark, root, folder)
-    return tracker_flags(tracker_table(spark, folder).current())
+    return tracker(spark, folder)
 
 
 # -- incremental extraction ----------------------------------------------------------------------
 
-READINESS = T.StructType([
-    T.StructField("document_id", T.LongType()), T.StructField("converted", T.BooleanType()),
-    T.StructField("extracted", T.BooleanType()),
-])
+def _readiness(key: tuple, events: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """A row when a filing becomes ready, and another when it no longer is."""
+    converted, extracted = before = state.get if state.exists else (False, False)
+    for rows in events:
+        converted |= bool(rows["converted"].any())
+        extracted |= bool(rows["extracted"].any())
+    if (converted, extracted) != before:
+        state.update((converted, extracted))
+    ready = converted and not extracted
+    if ready != (before[0] and not before[1]):
+        yield pd.DataFrame({"document_id": [key[0]], "ready": [ready]})
 
 
 @dataclass
@@ -196,10 +160,9 @@ class IncrementalExtraction:
     """State tax lien extraction driven by the event feed.
 
     A filing is ready once some event says its conversion succeeded and none says its
-    extraction succeeded. Each micro-batch updates those two flags for the filings it
-    touches, and extracts the ready, in-scope filings that no earlier micro-batch has
-    processed, as run ``stream-<batch>`` of the run store. Failed filings are recorded in the
-    run's errors and stay pending for a batch run; stored ones are marked done.
+    extraction succeeded. The state holds both facts, so a filing becomes ready once at most: the
+    micro-batch that sees it extracts it, as run ``stream-<batch>`` of the run store. Failed filings
+    are recorded in the run's errors and stay pending for a batch run; stored ones are marked done.
     """
 
     spark: SparkSession
@@ -208,69 +171,47 @@ class IncrementalExtraction:
     filing_type: str = STATE_LIEN
     action: str = FINANCING_STATEMENT
 
-    @property
-    def readiness(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/readiness", READINESS, ["document_id"])
-
     @property
     def store(self) -> RunStore:
         return RunStore(self.spark, f"{self.folder}/store")
 
-    def processed(self) -> DataFrame:
-        """Ids of every filing a finished micro-batch run has an outcome for."""
-        runs = self.store.committed("completions")
-        outcomes = self.store.read_committed("outcomes", schemas.OUTCOMES, runs)
-        return outcomes.select(F.col("document_id").cast("long").alias("document_id"))
-
     def scope(self) -> DataFrame:
         index = Tables(self.spark, self.root).filing_index
         rows = index.where((F.col("filing_type_id") == self.filing_type) & (F.col("action_type") == self.action))
         return rows.select("document_id", "filing_type_id").distinct()
 
     def process(self, df: DataFrame, batch_id: int) -> None:
-        flags = df.groupBy("document_id").agg(
-            F.max((F.col("stage") == CONVERSION) & (F.col("status") == SUCCEEDED)).alias("converted"),
-            F.max((F.col("stage") == EXTRACTION) & (F.col("status") == SUCCEEDED)).alias("extracted"),
-        )
-
-        def either(old: DataFrame, new: DataFrame) -> DataFrame:
-            return old.unionByName(new).groupBy("document_id").agg(
-                F.max("converted").alias("converted"), F.max("extracted").alias("extracted")
-            )
-
-        flags = flags.persist()
-        try:
-            self.readiness.upsert(flags, batch_id, either)
-            touched = flags.select("document_id")
-            now = self.readiness.current().join(touched, "document_id", "left_semi")
-            ready = now.where(F.col("converted") & ~F.col("extracted")).select("document_id")
-            work = self.scope().join(ready, "document_id", "left_semi").join(
-                self.processed(), "document_id", "left_anti"
-            )
-            job = X.ExtractionJob(
-                self.spark, Tables(self.spark, self.root), self.store, (self.filing_type,), self.action
-            )
-            # The run's completions mark its filings done; the whole tracker is not rewritten
-            # per micro-batch (``current_tracker`` applies all completions when it is needed).
-            job.run(f"stream-{batch_id}", work=work, write_tracker=False)
-        finally:
-            flags.unpersist()
+        _write_batch(df, f"{self.folder}/readiness", batch_id)
+        # Read back, because the state is only queried once per micro-batch.
+        changes = self.spark.read.schema(df.schema).parquet(f"{self.folder}/readiness/batch_id={batch_id}")
+        work = self.scope().join(changes.where("ready"), "document_id", "left_semi")
+        job = X.ExtractionJob(self.spark, Tables(self.spark, self.root), self.store, (self.filing_type,), self.action)
+        # The run's completions mark its filings done; the whole tracker is not rewritten
+        # per micro-batch (``current_tracker`` applies all completions when it is needed).
+        job.run(f"stream-{batch_id}", work=work, write_tracker=False)
 
     def update(self, max_files_per_trigger: int | None = None) -> None:
         events = stream_table(self.spark, self.root, "stage_events", max_files_per_trigger)
-        _run(events.select("document_id", "stage", "status"), self.process, f"{self.folder}/checkpoint")
+        done = F.col("status") == SUCCEEDED
+        facts = events.select("document_id", ((F.col("stage") == CONVERSION) & done).alias("converted"), ((F.col("stage") == EXTRACTION) & done).alias("extracted"))
+        changes = facts.groupBy("document_id").applyInPandasWithState(
+            _readiness, "document_id long, ready boolean", "converted boolean, extracted boolean", "update", GroupStateTimeout.NoTimeout
+        )
+        _run(changes, self.process, f"{self.folder}/checkpoint")
 
     def tracker(self) -> DataFrame:
         """The progress tracker with every filing this stream has stored marked extracted."""
         return X.current_tracker(Tables(self.spark, self.root).stage_tracker, self.store)
 
+    def outcomes(self) -> DataFrame:
+        """One outcome per filing that a finished micro-batch processed."""
+        return self.store.read_committed("outcomes", schemas.OUTCOMES, self.store.committed("completions"))
+
     def results(self) -> DataFrame:
-        """One outcome per filing that is ready now and was processed by a finished micro-batch."""
-        runs = self.store.committed("completions")
-        outcomes = self.store.read_committed("outcomes", schemas.OUTCOMES, runs)
-        ready = self.readiness.current().where(F.col("converted") & ~F.col("extracted"))
-        ids = ready.select(F.col("document_id").cast("string").alias("document_id"))
-        return outcomes.join(ids, "document_id", "left_semi").select(*STATE_COLUMNS)
+        """The outcomes of filings that are still ready: no event says that another run extracted them since."""
+        changes = self.spark.read.schema("document_id long, ready boolean").parquet(f"{self.folder}/readiness")
+        taken_back = changes.where("NOT ready").select(F.col("document_id").cast("string").alias("document_id"))
+        return self.outcomes().join(taken_back, "document_id", "left_anti").select(*STATE_COLUMNS)
 
 
 def run_incremental(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from lienflow.plans import control, events, layout, objects, recognition, regions, runs
+from lienflow.plans import control, events, layout, objects, recognition, regions, review, runs, search
 from lienflow.streaming import jobs as streaming
 from tests.compare import assert_same
 
@@ -78,6 +78,11 @@ CASES = {
     "monthly_extracted_totals": (runs.monthly_extracted_totals, runs.MONTHLY_EXTRACTED_TOTALS_SQL),
     "top_amounts_by_county": (runs.top_amounts_by_county, runs.TOP_AMOUNTS_BY_COUNTY_SQL),
     "amount_parse_failures": (runs.amount_parse_failures, runs.AMOUNT_PARSE_FAILURES_SQL),
+    "tracker_mismatches": (review.tracker_mismatches, review.TRACKER_MISMATCHES_SQL),
+    "rescanned_filings": (review.rescanned_filings, review.RESCANNED_FILINGS_SQL),
+    "suspect_amounts": (review.suspect_amounts, review.SUSPECT_AMOUNTS_SQL),
+    "rerecognized_amounts": (review.rerecognized_amounts, review.RERECOGNIZED_AMOUNTS_SQL),
+    "search_index": (search.search_index, search.SEARCH_INDEX_SQL),
     "extraction_yield_by_county": (runs.extraction_yield_by_county, runs.EXTRACTION_YIELD_BY_COUNTY_SQL),
 }
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import duckdb
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lienflow import schemas
 from lienflow.plans import events as E
 from lienflow.sources.tables import read_table
 from lienflow.streaming import jobs as S
@@ -63,12 +65,27 @@ def test_resume_after_stop(spark, feed, scratch):
         S.update_tracker(spark, root, tracker, max_files_per_trigger=1)
         job.update(max_files_per_trigger=1)
     con = _duck(root)
-    assert_same(S.hourly_table(spark, hourly).current(), con, E.EVENTS_PER_HOUR_SQL)
-    assert_same(S.tracker_flags(S.tracker_table(spark, tracker).current()), con, E.STAGE_FLAGS_SQL)
+    assert_same(S.hourly_counts(spark, hourly), con, E.EVENTS_PER_HOUR_SQL)
+    assert_same(S.tracker(spark, tracker), con, E.STAGE_FLAGS_SQL)
     assert_same(job.results(), con, S.RUN_INCREMENTAL_SQL)
     assert len(job.store.committed("completions")) > first_runs
-    processed = job.processed()
+    processed = job.outcomes().select("document_id")
     assert processed.count() == processed.distinct().count(), "a filing was processed twice"
     stored = job.results().where(F.col("status") != "failed").select(F.col("document_id").cast("long").alias("document_id"))
     marked = job.tracker().join(stored, "document_id", "left_semi")
     assert marked.where(~F.col("extracted_strings_from_images")).count() == 0
+
+
+def test_an_earlier_copy_moves_the_count(spark, scratch):
+    """The copy of event 1 that arrived first is read last; the later copy of event 2 changes nothing."""
+    hour = dt.datetime(2021, 5, 1, 10)
+
+    def arrive(*rows):
+        full = [(i, 7, "pdf_to_tiff", "succeeded", hour + dt.timedelta(hours=h), hour + dt.timedelta(days=d), None, None) for i, h, d in rows]
+        spark.createDataFrame(full, schemas.STAGE_EVENTS).coalesce(1).write.mode("append").parquet(f"{scratch}/stage_events.parquet")
+        S.update_hourly_counts(spark, scratch, f"{scratch}/out")
+
+    arrive((1, 0, 5), (2, 0, 1))
+    arrive((1, 3, 2), (2, 5, 4))
+    counts = {r.window_start: r.events for r in S.hourly_counts(spark, f"{scratch}/out").collect()}
+    assert counts == {hour: 1, hour + dt.timedelta(hours=3): 1}
