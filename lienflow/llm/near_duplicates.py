@@ -2,15 +2,17 @@
 
 A sketch is the few smallest of a text's five-word runs under a random order, kept in text order:
 texts that differ by small edits agree in some sketch, while texts with the same passages in another
-order don't. Texts that share a sketch are compared by aligning their runs.
+order don't. Texts that share a sketch are aligned word by word, in the band around their common runs.
 
 Sketches with many texts are compared around a hub, the text that shares most with the others. All
 texts of a sketch meet in its hub's group, so every pair that shares a sketch is either compared or
-already linked, and a group where most texts resemble each other costs one comparison per text.
+already linked. An index of a group's runs leads each text to those that share enough with it, so
+texts that have only a few passages in common are never aligned.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,16 +21,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lienflow.llm.arrow_text import mix, read_texts, slices
+from lienflow.llm.arrow_text import mix, read_texts, slices, word_hashes, word_spans
 from lienflow.llm.components import connected_components
-from lienflow.llm.shingles import labelled_shingles
+from lienflow.llm.shingles import labelled_runs, labelled_shingles
 from lienflow.session import materialize
 
 SIMILARITY = 0.8
-SKETCHES = 16
-SKETCH_RUNS = 3
-# Texts compared in one task; larger groups are cut into blocks, and every two blocks meet.
-BLOCK_TEXTS = 4000
+# Share of its runs that a text must have in common with another to be aligned with it. Where a tenth
+# of the words changed, more than half of the runs are left.
+COMMON_RUNS = 0.2
+SKETCHES = 20
+SKETCH_RUNS = 2
+# Words of the texts in one block; larger groups are cut into blocks, and every two blocks meet in a task.
+BLOCK_WORDS = 2_000_000
 
 
 def order_sketches(runs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -55,60 +60,96 @@ def order_sketches(runs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches):
         runs, bounds = labelled_shingles(read_texts(part.column("text")))
-        some = np.flatnonzero(np.diff(bounds))
+        sizes = np.diff(bounds)
+        some = np.flatnonzero(sizes)
         keys = order_sketches(runs, bounds).view(np.int64).ravel()
         lists = pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1, dtype=np.int32) * SKETCHES), pa.array(keys))
-        yield pa.RecordBatch.from_arrays([part.column("node").take(pa.array(some)), lists], names=["node", "sketches"])
+        yield pa.RecordBatch.from_arrays([part.column("node").take(pa.array(some)), pa.array(sizes[some]), lists], names=["node", "size", "sketches"])
 
 
-def aligned(places: np.ndarray) -> int:
-    """The most matches in the same order in both texts: the longest increasing run of places."""
+def in_order(places: np.ndarray) -> np.ndarray:
+    """Which of these places to keep so that most are left and they increase."""
     if (np.diff(places) > 0).all():
-        return len(places)
+        return np.arange(len(places))
     tails: list[int] = []
-    for p in places.tolist():
-        i = int(np.searchsorted(tails, p)) if tails else 0
-        tails[i:i + 1] = [p]
-    return len(tails)
-
-
-def link_similar(runs: list[np.ndarray], least: float = SIMILARITY) -> np.ndarray:
-    """For each text, the first text of its connected group of similar ones.
-
-    Similarity is the number of runs that stand in both texts in the same order, over the number of
-    runs in either. Matches are aligned within the band that this similarity allows.
+    last: list[int] = []
+    before = np.full(len(places), -1)
+    for i, place in enumerate(places.tolist()):
+        k = bisect_left(tails, place)
+        tails[k:k + 1], last[k:k + 1] = [place], [i]
+        before[i] = last[k - 1] if k else -1
+    kept = [last[-1]]
+    while before[kept[-1]] >= 0:
+        kept.append(before[kept[-1]])
+    return np.array(kept[::-1])
+
+
+def similarity(one: np.ndarray, other: np.ndarray, at: np.ndarray, other_at: np.ndarray) -> float:
+    """The share of the longer text's words that stand in both texts in the same order.
+
+    ``at`` and ``other_at`` are where common runs begin, by place in ``one``. Each word is compared with
+    the one that stands as far from the last common run before it.
     """
-    sizes = np.array([len(r) for r in runs])
-    _, ids = np.unique(np.concatenate(runs), return_inverse=True)
-    bounds = np.concatenate([[0], np.cumsum(sizes)])
-    group, place = np.full(len(runs), -1), np.full(ids.max(initial=0) + 1, -1)
-    left = np.arange(len(runs))
-    for seed in range(len(runs)):
+    kept = in_order(other_at)
+    at, shift = at[kept], other_at[kept] - at[kept]
+    place = np.arange(len(one))
+    across = place + shift[np.maximum(np.searchsorted(at, place, "right") - 1, 0)]
+    inside = (across >= 0) & (across < len(other))
+    same = inside.copy()
+    same[inside] = one[inside] == other[across[inside]]
+    return len(np.unique(across[same])) / max(len(one), len(other))
+
+
+class RunIndex:
+    """Which of some texts hold each run, and where."""
+
+    def __init__(self, ids: np.ndarray, bounds: np.ndarray, texts: np.ndarray) -> None:
+        sizes = np.diff(bounds)[texts]
+        self.texts, self.owner = texts, np.repeat(texts, sizes)
+        self.at = np.arange(len(self.owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        found = ids[bounds[:-1][self.owner] + self.at]
+        order = np.argsort(found, kind="stable")
+        self.owner, self.at = self.owner[order], self.at[order]
+        self.first = np.searchsorted(found[order], np.arange(ids.max(initial=-1) + 2))
+
+    def holding(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, place there and place in ``runs`` of every occurrence of these runs."""
+        begin, sizes = self.first[runs], self.first[runs + 1] - self.first[runs]
+        rows = np.repeat(begin - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        return self.owner[rows], self.at[rows], np.repeat(np.arange(len(runs)), sizes)
+
+
+def link_similar(words: list[np.ndarray], least: float = SIMILARITY) -> np.ndarray:
+    """For each text, given by the hashes of its words, the first text of its connected group of similar ones."""
+    lengths = np.array([len(w) for w in words])
+    runs, bounds = labelled_runs(np.concatenate(words), np.concatenate([[0], np.cumsum(lengths)]))
+    _, ids = np.unique(runs, return_inverse=True)
+    group, sizes = np.full(len(words), -1), np.diff(bounds)
+    index = RunIndex(ids, bounds, np.arange(len(words)))
+    for seed in range(len(words)):
         if group[seed] >= 0:
             continue
         group[seed], queue = seed, [seed]
-        left = left[left != seed]
-        while queue and len(left):
+        while queue:
+            left = np.flatnonzero(group < 0)
+            if not len(left):
+                return group
+            if 2 * len(left) < len(index.texts):
+                index = RunIndex(ids, bounds, left)
             text = queue.pop()
-            own = ids[bounds[text]:bounds[text + 1]]
-            near = left[(sizes[left] >= least * len(own)) & (sizes[left] * least <= len(own))]
-            if not len(near):
-                continue
-            place[own] = np.arange(len(own))
-            ends = np.cumsum(sizes[near])
-            begins = ends - sizes[near]
-            inside = np.arange(ends[-1]) - np.repeat(begins, sizes[near])
-            found = place[ids[np.repeat(bounds[near], sizes[near]) + inside]]
-            # Beyond this shift too few runs are left to match.
-            band = np.repeat((len(own) + sizes[near]) * (1 - least) / (1 + least), sizes[near])
-            matched = (found >= 0) & (np.abs(found - inside) <= band)
-            common = np.add.reduceat(matched, begins)
-            enough = least * (len(own) + sizes[near]) / (1 + least) - 1e-9
-            similar = [i for i in np.flatnonzero(common >= enough) if aligned(found[begins[i]:ends[i]][matched[begins[i]:ends[i]]]) >= enough[i]]
-            place[own] = -1
-            group[near[similar]] = seed
-            queue.extend(near[similar].tolist())
-            left = left[group[left] < 0]
+            owner, other_at, at = index.holding(ids[bounds[text]:bounds[text + 1]])
+            common = np.bincount(owner, minlength=len(words))
+            near = (group < 0) & (common >= np.maximum(COMMON_RUNS * np.minimum(sizes, sizes[text]), 1))
+            near &= np.minimum(lengths, lengths[text]) >= least * np.maximum(lengths, lengths[text])
+            wanted = near[owner]
+            owner, other_at, at = owner[wanted], other_at[wanted], at[wanted]
+            order = np.argsort(owner, kind="stable")
+            cuts = np.flatnonzero(np.diff(owner[order])) + 1
+            for rows in np.split(order, cuts) if len(order) else []:
+                other = owner[rows[0]]
+                if similarity(words[text], words[other], at[rows], other_at[rows]) >= least:
+                    group[other] = seed
+                    queue.append(other)
     return group
 
 
@@ -121,33 +162,35 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     """For every row of ``docs`` its doc_id, the key of its text (node), and one key for all texts of its class (root)."""
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("node", content_key(F.col("text")))
     # Equal texts have equal sketches, so they collapse before anything is joined.
-    keys = texts.select("node", "text").mapInArrow(sketch, "node binary, sketches array<bigint>").distinct().select("node", F.explode("sketches").alias("key"))
+    keys = texts.select("node", "text").mapInArrow(sketch, "node binary, size long, sketches array<bigint>").distinct().select("node", "size", F.explode("sketches").alias("key"))
     keys = materialize(keys, "sketches")
     shared = keys.join(keys.groupBy("key").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1"), "key")
     central = shared.groupBy("node").agg(F.sum("texts").alias("mates"))
     hubs = shared.join(central, "node").groupBy("key").agg(F.max(F.struct("mates", "node"))["node"].alias("hub"))
-    members = materialize(shared.join(hubs, "key").select("hub", "node").distinct(), "hubs")
-    blocks = members.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS).cast("int").alias("blocks"))
+    members = materialize(shared.join(hubs, "key").select("hub", "node", "size").distinct(), "hubs")
+    blocks = members.groupBy("hub").agg(F.ceil(F.sum("size") / BLOCK_WORDS).cast("int").alias("blocks"))
     # Each text goes to the meetings of its block with every block, its own included.
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     meetings = members.join(blocks, "hub").select("node", "hub", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
         "node", "hub", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two")
     )
 
-    def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            runs, bounds = labelled_shingles(read_texts(part.column("text")))
-            packed = [runs[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-            yield pa.RecordBatch.from_arrays([part.column("node"), pa.array(packed, pa.binary())], names=["node", "runs"])
+            texts = read_texts(part.column("text"))
+            starts, ends, first = word_spans(texts)
+            words = word_hashes(texts, starts, ends)
+            packed = [words[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
+            yield pa.RecordBatch.from_arrays([part.column("node"), pa.array(packed, pa.binary())], names=["node", "words"])
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        first = link_similar([np.frombuffer(r, np.uint64) for r in group["runs"]])
+        first = link_similar([np.frombuffer(w, np.uint64) for w in group["words"]])
         linked = first != np.arange(len(first))
         return pd.DataFrame({"a": group["node"].to_numpy()[linked], "b": group["node"].to_numpy()[first[linked]]})
 
     # Texts are dealt out by content once, for the join, for dropping equal ones and for the meetings.
     wanted = texts.select("node", "text").repartition("node").join(members.select("node").distinct(), "node").dropDuplicates(["node"])
-    links = wanted.mapInArrow(runs_of, "node binary, runs binary").join(meetings, "node").groupBy("hub", "one", "two").applyInPandas(compare, "a binary, b binary")
+    links = wanted.mapInArrow(words_of, "node binary, words binary").join(meetings, "node").groupBy("hub", "one", "two").applyInPandas(compare, "a binary, b binary")
     roots = connected_components(links)
     return texts.select("doc_id", "node").join(roots, "node", "left").select("doc_id", "node", F.coalesce("root", "node").alias("root"))
 
@@ -155,8 +198,8 @@ def similar_texts(docs: DataFrame) -> DataFrame:
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """doc_id and class_id, the smallest id among a document's near-duplicates, for every row of ``docs``.
 
-    Documents are in one class if a chain of texts links them in which neighbours share 80 % of their
-    five-word runs in order. Equal texts always are, so null and empty texts form one class and
+    Documents are in one class if a chain of texts links them in which neighbours have 80 % of the longer
+    one's words in common, in order, and a fifth of their five-word runs. Equal texts always are, so null and empty texts form one class and
     repeated rows stay together. A null id takes part; a class of null ids alone has a null class_id.
     """
     placed = similar_texts(docs).select("doc_id", "root")
@@ -168,9 +211,9 @@ def first_copies(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each class of near-duplicates: one with the smallest id, or without an id if none has one."""
     first = similar_texts(docs).groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "node")).alias("first"))
     kept = first.select(F.struct("first.doc_id", "first.node").alias("copy"))
-    # Texts are told apart besides ids: different texts may share one.
-    copies = docs.withColumn("copy", F.struct("doc_id", content_key(F.col("text")).alias("node")))
-    return copies.join(kept, "copy", "left_semi").dropDuplicates(["copy"]).select(*docs.columns)
+    # Texts are told apart besides ids: different texts may share one. Rows travel whole, so no column can clash.
+    copies = docs.select(F.struct("*").alias("row"), F.struct("doc_id", content_key(F.col("text")).alias("node")).alias("copy"))
+    return copies.join(kept, "copy", "left_semi").dropDuplicates(["copy"]).select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

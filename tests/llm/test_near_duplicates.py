@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from difflib import SequenceMatcher
 
 import numpy as np
@@ -13,20 +14,9 @@ from lienflow.llm.components import connected_components
 from lienflow.llm.near_duplicates import near_duplicate_classes
 
 
-def runs(text):
-    words = (text or "").split()
-    seen: dict = {}
-    out = []
-    for i in range(max(1, len(words) - 4) if words else 0):
-        run = tuple(words[i:i + 5])
-        seen[run] = seen.get(run, 0) + 1
-        out.append((run, seen[run]))
-    return out
-
-
 def expected_classes(rows):
     """Smallest id per class, comparing every two texts."""
-    all_runs, root = [runs(t) for _, t in rows], list(range(len(rows)))
+    words, root = [(t or "").split() for _, t in rows], list(range(len(rows)))
 
     def find(i):
         while root[i] != i:
@@ -35,9 +25,9 @@ def expected_classes(rows):
 
     for i in range(len(rows)):
         for j in range(i):
-            a, b = all_runs[i], all_runs[j]
+            a, b = words[i], words[j]
             common = sum(m.size for m in SequenceMatcher(None, a, b, autojunk=False).get_matching_blocks())
-            if (rows[i][1] or "") == (rows[j][1] or "") or a and b and common >= 0.8 * (len(a) + len(b) - common):
+            if (rows[i][1] or "") == (rows[j][1] or "") or a and b and common >= 0.8 * max(len(a), len(b)):
                 root[find(i)] = find(j)
     smallest: dict = {}
     for i, (doc, _) in enumerate(rows):
@@ -69,7 +59,7 @@ def test_classes_equal_all_pairs(spark, copies):
 
 
 def test_blocks_change_nothing(spark, copies, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 3)
+    monkeypatch.setattr(near_duplicates, "BLOCK_WORDS", 400)
     docs = spark.createDataFrame(copies, "doc_id long, text string")
     assert {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()} == expected_classes(copies)
 
@@ -88,3 +78,33 @@ def test_components_of_chains(spark):
     for k in range(0, 300, 50):
         chain = order[k:k + 50].tolist()
         assert {got.get(n, n) for n in chain} == {min(chain)}
+
+
+def test_edited_copies_are_found(spark):
+    """Copies with words replaced, added and left out, among texts of the same vocabulary."""
+    rng = random.Random(8)
+    vocabulary = ["".join(rng.choices("abcdefgh", k=4)) for _ in range(800)]
+    docs, pairs = [], {0.02: [], 0.05: [], 0.1: []}
+    for share, found in pairs.items():
+        for _ in range(80):
+            text = rng.choices(vocabulary, k=200)
+            copy = []
+            for word in text:
+                edit = rng.random() / share
+                copy += [word] if edit >= 1 else rng.choice([[rng.choice(vocabulary)]] * 3 + [[], [word, rng.choice(vocabulary)]])
+            found.append((len(docs), len(docs) + 1))
+            docs += [" ".join(text), " ".join(copy)]
+    classes = {r.doc_id: r.class_id for r in near_duplicate_classes(spark.createDataFrame([*enumerate(docs)], "doc_id long, text string")).collect()}
+    recall = {share: np.mean([classes[b] == a for a, b in found]) for share, found in pairs.items()}
+    assert recall[0.02] == 1 and min(recall.values()) >= 0.9, recall
+    assert all(classes[i] in (i, i - i % 2) for i in classes)
+
+
+def test_a_large_group_of_unlike_texts_is_quick():
+    """Texts that share one passage: few of their runs are common, so none is aligned."""
+    rng = np.random.default_rng(4)
+    passage = rng.integers(0, 2**63, 12).astype(np.uint64)
+    texts = [np.concatenate([passage, rng.integers(0, 2**63, 300).astype(np.uint64)]) for _ in range(4000)]
+    start = time.process_time()
+    assert (near_duplicates.link_similar(texts) == np.arange(4000)).all()
+    assert time.process_time() - start < 20
