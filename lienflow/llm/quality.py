@@ -90,6 +90,11 @@ def passes(policy: str) -> Column:
     return F.col("failed_rules").bitwiseAND(F.lit(mask(POLICIES[policy])).cast("long")) == 0
 
 
+def passing(docs: DataFrame, policy: str) -> DataFrame:
+    """The rows of ``docs`` that pass a policy, unchanged, also where their columns are named like a measurement."""
+    return quality_ledger(docs.select(F.struct("*").alias("row"), "text")).where(passes(policy)).select("row.*")
+
+
 def rule_ablation(ledger: DataFrame, policy: str) -> DataFrame:
     """For each rule of a policy: documents that fail it, and those that fail nothing else, which dropping it would free."""
     bits = F.col("failed_rules").bitwiseAND(F.lit(mask(POLICIES[policy])).cast("long"))

@@ -2,8 +2,9 @@
 
 A credential often comes in parts: an access identifier, a secret and an endpoint, near each other.
 Each part alone may be harmless (a long random word, an address), so weak parts are reported only
-where a complementary part ends or begins within the same scope. The join of parts to the parts around them
-is a window over positions, so its cost follows the number of parts, not of pairs.
+where a complementary part ends or begins within the same scope. Parts that overlap don't complete each
+other: an address with a random word inside is just an address. The join of parts to the parts around
+them is a window over positions, so its cost follows the number of parts, not of pairs.
 """
 
 from __future__ import annotations
@@ -80,13 +81,26 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         "kind": F.when(F.col("counted") >= least, F.col("kind")),
     })
     # The interval join of parts within a scope: which kinds end shortly before each part or begin shortly after.
-    before, after = (Window.partitionBy("row").orderBy(o).rangeBetween(Window.unboundedPreceding, Window.currentRow) for o in (F.col("start").asc(), F.col("start").desc()))
-    of_kind = lambda i, c: F.when(F.col("kind") == i, F.col(c))
-    linked = placed.withColumns({f"end_{i}": F.max(of_kind(i, "end")).over(before) for i in range(len(KINDS))})
-    linked = linked.withColumns({f"start_{i}": F.min(of_kind(i, "start")).over(after) for i in range(len(KINDS))})
-    near = [F.when((F.col("start") - F.col(f"end_{i}") <= SCOPE) | (F.col(f"start_{i}") - F.col("end") <= SCOPE), 1 << i).otherwise(0) for i in range(len(KINDS))]
-    completed_by = F.element_at(F.array(*[F.lit(bits(COMPLETED_BY[k]) if k in WEAK else bits((k,))) for k in KINDS]), F.col("kind") + 1)
-    linked = linked.withColumn("counts", reduce(Column.bitwiseOR, near).bitwiseAND(completed_by) != 0)
+    before, after = (Window.partitionBy("row").orderBy(o).rangeBetween(Window.unboundedPreceding, Window.currentRow) for o in (F.col("start").asc(), F.col("end").desc()))
+    within_address = F.max(F.when(F.col("kind") == KINDS.index("endpoint"), F.col("end"))).over(before) > F.col("start")
+    placed = placed.withColumn("within", F.coalesce(within_address, F.lit(False)))
+    placed = placed.withColumn("kind", F.when(~((F.col("kind") == KINDS.index("word")) & F.col("within")), F.col("kind")))
+    # Only the nearest part of a kind can overlap this one, and the next but one of that kind can't.
+    own = Window.partitionBy("row", "kind").orderBy("start")
+    placed = placed.withColumns({"prior": F.lag("end").over(own), "later": F.lead("start").over(own)})
+    of_kind = lambda i, *c: F.when(F.col("kind") == i, F.struct(*c))
+    linked = placed.withColumns({f"last_{i}": F.max(of_kind(i, "end", "prior")).over(before) for i in range(len(KINDS))})
+    linked = linked.withColumns({f"next_{i}": F.min(of_kind(i, "start", "later")).over(after) for i in range(len(KINDS))})
+
+    def near(i: int) -> Column:
+        last, following = F.col(f"last_{i}"), F.col(f"next_{i}")
+        end = F.when(last["end"] <= F.col("start"), last["end"]).otherwise(last["prior"])
+        start = F.when(following["start"] >= F.col("end"), following["start"]).otherwise(following["later"])
+        return F.when((F.col("start") - end <= SCOPE) | (start - F.col("end") <= SCOPE), 1 << i).otherwise(0)
+
+    completed_by = F.element_at(F.array(*[F.lit(bits(COMPLETED_BY.get(k, ()))) for k in KINDS]), F.col("kind") + 1)
+    completed = reduce(Column.bitwiseOR, map(near, range(len(KINDS)))).bitwiseAND(completed_by) != 0
+    linked = linked.withColumn("counts", F.col("kind").isNotNull() & ((F.col("kind") < len(CERTAIN)) | completed))
     return linked.groupBy("row", "doc_id").agg(
         F.array_sort(F.collect_list(F.when(F.col("counts"), F.struct("start", "kind", "end")))).alias("secrets")
     ).drop("row")
@@ -112,8 +126,10 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
         )).otherwise(F.struct(F.greatest(a["at"], s["end"]).alias("at"), a["out"].alias("out"))))
         return let(copied, lambda a: F.concat(a["out"], F.substring(text, a["at"] + 1, F.length(text))))
 
-    joined = docs.join(found, own == found["secret_doc"], "left")
-    return joined.withColumn("text", F.when(F.col("secrets").isNull(), docs["text"]).otherwise(kept(docs["text"], F.col("secrets")))).select(*docs.columns)
+    # Rows travel whole, so no column can clash.
+    joined = docs.select(F.struct("*").alias("row"), own.alias("secret_doc")).join(found, "secret_doc", "left")
+    text = F.when(F.col("secrets").isNull(), F.col("row.text")).otherwise(kept(F.col("row.text"), F.col("secrets")))
+    return joined.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,6 +46,15 @@ def test_repeated_rows_and_ids(spark):
     assert order(map(tuple, corpus_pipeline.keep_first_copies(spark, docs, "").collect())) == order({*rows} - {(2, c + secret)})
 
 
+def test_no_stage_touches_other_columns(spark, scratch):
+    names = ["hits", "hit_doc", "own", "leaks", "copy", "row", "secrets", "secret_doc", "n_words", "of_words", "node"]
+    text = " ".join("".join(random.Random(i).choices("abcdefghij", k=5)) for i in range(60))
+    docs = spark.createDataFrame([(1, text, *names), (2, f"{text[::-1]} see https://example.org/1A2b3C4d5E6f7G8h9I0jKlMnOp", *names)], ["doc_id", "text", *names])
+    spark.createDataFrame([(1, "an item of five words")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        assert sorted(map(tuple, stage(spark, docs, scratch).select(docs.columns).collect())) == sorted(map(tuple, docs.collect()))
+
+
 def test_run(spark, smallest):
     assert corpus_pipeline.run(spark, smallest).count() > 0
 

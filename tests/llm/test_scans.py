@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import random
 import textwrap
+from itertools import combinations
 
-from lienflow.llm.decontamination import contaminated
+from lienflow.llm.decontamination import MASKS, MASKS_BY_WORDS, contaminated
 from lienflow.llm.licenses import TEMPLATES, licence_notices, train
 from lienflow.llm.secrets import KINDS, find_secrets
 
@@ -42,6 +43,40 @@ def test_short_items_with_changed_words(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_masks_survive_all_allowed_changes():
+    """Wherever a fifth of an item's words are changed, one of its masks fits between them."""
+    for words in range(1, 21):
+        places = [{at + i for i in mask} for n, mask in enumerate(MASKS) if MASKS_BY_WORDS[words - 1] >> n & 1 for at in range(words - mask[-1])]
+        assert all(any(p.isdisjoint(changed) for p in places) for changed in combinations(range(words), words // 5))
+
+
+def test_same_as_comparing_every_place(spark):
+    """Short texts over few words, so that items overlap by chance in all ways."""
+    rng = random.Random(9)
+    texts = [" ".join(rng.choices("abcd", k=rng.randint(0, 40))) for _ in range(60)]
+    items = [" ".join(rng.choices("abcd", k=rng.randint(5, 26))) for _ in range(25)]
+    expected = set()
+    for d, text in enumerate(texts):
+        doc = text.split()
+        for i, item in enumerate(map(str.split, items)):
+            run = min(len(item), 20)
+            for at in range(-len(item) + 1, len(doc)):
+                equal = [0 <= at + k < len(doc) and doc[at + k] == w for k, w in enumerate(item)]
+                if any(sum(equal[s:s + run]) >= 0.8 * run for s in range(len(item) - run + 1)):
+                    expected.add((d, i, at, sum(equal)))
+    docs, bench = (spark.createDataFrame([*enumerate(rows)], f"{name} long, text string") for rows, name in ((texts, "doc_id"), (items, "item_id")))
+    assert expected and {tuple(r) for r in contaminated(docs, bench).selectExpr("doc_id", "inline(leaks)").collect()} == expected
+
+
+def test_an_address_does_not_complete_itself(spark):
+    # Addresses and keys are made up for the test.
+    page, commit = "https://docs.example.org/d/1A2b3C4d5E6f7G8h9I0jKlMnOpQr/edit", "https://git.example.org/c/" + "0a1b2c3d" * 5
+    texts = [page, f"see {page} and {page}", commit, f"{page} AKIA{'A1' * 8}"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: [KINDS[s.kind] for s in r.secrets] for r in find_secrets(docs).collect()}
+    assert found == {0: [], 1: [], 2: ["hex"], 3: ["endpoint", "access"]}
+
+
 def test_long_parts_complete_their_neighbours(spark):
     # The address and the key are made up for the test.
     address, key = "https://example.org/" + "a/" * 200, "Abcdefgh1234Abcdefgh1234xyz"
