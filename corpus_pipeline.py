@@ -10,19 +10,18 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lienflow.llm.decontamination import contaminated
+from lienflow.llm.decontamination import uncontaminated
 from lienflow.llm.near_duplicates import first_copies
 from lienflow.llm.packing import pack_documents
-from lienflow.llm.quality import passes, quality_ledger
+from lienflow.llm.quality import passing
 from lienflow.llm.secrets import redact_secrets
 from lienflow.session import materialize
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass every quality rule."""
-    return quality_ledger(docs).where(passes("v1")).select(*docs.columns)
+    return passing(docs, "v1")
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,7 +31,7 @@ def keep_first_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).where(F.size("leaks") == 0).select(*docs.columns)
+    return uncontaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
