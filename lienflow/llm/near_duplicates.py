@@ -6,8 +6,8 @@ order don't. Texts that share a sketch are aligned word by word, in the band aro
 
 Sketches with many texts are compared around a hub, the text that shares most with the others. All
 texts of a sketch meet in its hub's group, so every pair that shares a sketch is either compared or
-already linked. An index of a group's runs leads each text to those that share enough with it, so
-texts that have only a few passages in common are never aligned.
+already linked. Texts find their likes by their rarest runs: two texts with enough runs in common share
+one of those, while a passage that stands in all texts of a group brings none of them together.
 """
 
 from __future__ import annotations
@@ -27,13 +27,15 @@ from lienflow.llm.shingles import labelled_runs, labelled_shingles
 from lienflow.session import materialize
 
 SIMILARITY = 0.8
-# Share of its runs that a text must have in common with another to be aligned with it. Where a tenth
+# Share of the runs of the longer text that both must hold to be aligned. Where a tenth
 # of the words changed, more than half of the runs are left.
-COMMON_RUNS = 0.2
+COMMON_RUNS = 0.45
 SKETCHES = 20
 SKETCH_RUNS = 2
 # Words of the texts in one block; larger groups are cut into blocks, and every two blocks meet in a task.
 BLOCK_WORDS = 2_000_000
+# Words aligned with other texts at once.
+WORDS_AT_ONCE = 1_000_000
 
 
 def order_sketches(runs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -84,47 +86,61 @@ def in_order(places: np.ndarray) -> np.ndarray:
     return np.array(kept[::-1])
 
 
-def similarity(one: np.ndarray, other: np.ndarray, at: np.ndarray, other_at: np.ndarray) -> float:
-    """The share of the longer text's words that stand in both texts in the same order.
+def similarities(one: np.ndarray, others: list[np.ndarray], owner: np.ndarray, at: np.ndarray, other_at: np.ndarray) -> np.ndarray:
+    """For each other text the share of the longer one's words that stand in both in the same order.
 
-    ``at`` and ``other_at`` are where common runs begin, by place in ``one``. Each word is compared with
-    the one that stands as far from the last common run before it.
+    ``at`` and ``other_at`` are where common runs begin in ``one`` and in the text ``owner``, sorted by both.
+    Each word is compared with the one that stands as far from the last common run before it.
     """
-    kept = in_order(other_at)
-    at, shift = at[kept], other_at[kept] - at[kept]
-    place = np.arange(len(one))
-    across = place + shift[np.maximum(np.searchsorted(at, place, "right") - 1, 0)]
-    inside = (across >= 0) & (across < len(other))
-    same = inside.copy()
-    same[inside] = one[inside] == other[across[inside]]
-    return len(np.unique(across[same])) / max(len(one), len(other))
+    falls = np.flatnonzero((owner[1:] == owner[:-1]) & (other_at[1:] <= other_at[:-1]))
+    kept = np.ones(len(owner), bool)
+    for text in np.unique(owner[falls]):
+        rows = slice(*np.searchsorted(owner, [text, text + 1]))
+        kept[rows] = False
+        kept[rows.start + in_order(other_at[rows])] = True
+    owner, at, shift = owner[kept], at[kept], (other_at - at)[kept]
+    lengths = np.array([len(o) for o in others])
+    text, place = np.repeat(np.arange(len(others)), len(one)), np.tile(np.arange(len(one)), len(others))
+    first = np.searchsorted(owner, np.arange(len(others)))
+    across = place + shift[np.maximum(np.searchsorted(owner * len(one) + at, text * len(one) + place, "right") - 1, first[text])]
+    inside = (across >= 0) & (across < lengths[text])
+    text, place = text[inside], place[inside]
+    target = (np.cumsum(lengths) - lengths)[text] + across[inside]
+    words = np.concatenate(others)
+    # Two words may lead to one place where the other text is shorter; it counts once.
+    matched = np.zeros(len(words), np.int64)
+    matched[target[one[place] == words[target]]] = 1
+    return np.add.reduceat(matched, np.cumsum(lengths) - lengths) / np.maximum(lengths, len(one))
 
 
 class RunIndex:
-    """Which of some texts hold each run, and where."""
+    """Which of some texts hold each run."""
 
     def __init__(self, ids: np.ndarray, bounds: np.ndarray, texts: np.ndarray) -> None:
-        sizes = np.diff(bounds)[texts]
-        self.texts, self.owner = texts, np.repeat(texts, sizes)
-        self.at = np.arange(len(self.owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        found = ids[bounds[:-1][self.owner] + self.at]
-        order = np.argsort(found, kind="stable")
-        self.owner, self.at = self.owner[order], self.at[order]
-        self.first = np.searchsorted(found[order], np.arange(ids.max(initial=-1) + 2))
+        self.texts = texts
+        rows, owner = rows_of(bounds, texts)
+        order = np.argsort(ids[rows], kind="stable")
+        self.owner = texts[owner[order]]
+        self.first = np.searchsorted(ids[rows][order], np.arange(ids.max(initial=-1) + 2))
 
-    def holding(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text, place there and place in ``runs`` of every occurrence of these runs."""
-        begin, sizes = self.first[runs], self.first[runs + 1] - self.first[runs]
-        rows = np.repeat(begin - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        return self.owner[rows], self.at[rows], np.repeat(np.arange(len(runs)), sizes)
+    def holding(self, runs: np.ndarray) -> np.ndarray:
+        """The texts that hold any of these runs."""
+        return np.unique(np.concatenate([self.owner[a:b] for a, b in zip(self.first[runs], self.first[runs + 1])]))
+
+
+def rows_of(bounds: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the runs of these texts stand, and to which of the texts each belongs."""
+    sizes = np.diff(bounds)[texts]
+    owner = np.repeat(np.arange(len(texts)), sizes)
+    return np.arange(sizes.sum()) + (bounds[:-1][texts] - np.cumsum(sizes) + sizes)[owner], owner
 
 
 def link_similar(words: list[np.ndarray], least: float = SIMILARITY) -> np.ndarray:
     """For each text, given by the hashes of its words, the first text of its connected group of similar ones."""
     lengths = np.array([len(w) for w in words])
     runs, bounds = labelled_runs(np.concatenate(words), np.concatenate([[0], np.cumsum(lengths)]))
-    _, ids = np.unique(runs, return_inverse=True)
-    group, sizes = np.full(len(words), -1), np.diff(bounds)
+    _, ids, counts = np.unique(runs, return_inverse=True, return_counts=True)
+    group, sizes, place = np.full(len(words), -1), np.diff(bounds), np.full(len(counts), -1)
     index = RunIndex(ids, bounds, np.arange(len(words)))
     for seed in range(len(words)):
         if group[seed] >= 0:
@@ -134,22 +150,29 @@ def link_similar(words: list[np.ndarray], least: float = SIMILARITY) -> np.ndarr
             left = np.flatnonzero(group < 0)
             if not len(left):
                 return group
-            if 2 * len(left) < len(index.texts):
+            if len(left) < 0.9 * len(index.texts):
                 index = RunIndex(ids, bounds, left)
             text = queue.pop()
-            owner, other_at, at = index.holding(ids[bounds[text]:bounds[text + 1]])
-            common = np.bincount(owner, minlength=len(words))
-            near = (group < 0) & (common >= np.maximum(COMMON_RUNS * np.minimum(sizes, sizes[text]), 1))
-            near &= np.minimum(lengths, lengths[text]) >= least * np.maximum(lengths, lengths[text])
-            wanted = near[owner]
-            owner, other_at, at = owner[wanted], other_at[wanted], at[wanted]
-            order = np.argsort(owner, kind="stable")
-            cuts = np.flatnonzero(np.diff(owner[order])) + 1
-            for rows in np.split(order, cuts) if len(order) else []:
-                other = owner[rows[0]]
-                if similarity(words[text], words[other], at[rows], other_at[rows]) >= least:
-                    group[other] = seed
-                    queue.append(other)
+            own = ids[bounds[text]:bounds[text + 1]]
+            # A text with enough of these runs lacks fewer than that many, so it holds one of the rarest others.
+            rarest = own[np.argsort(counts[own], kind="stable")][:len(own) - int(np.ceil(COMMON_RUNS * len(own))) + 1]
+            near = index.holding(rarest)
+            near = near[(group[near] < 0) & (np.minimum(lengths[near], lengths[text]) >= least * np.maximum(lengths[near], lengths[text]))]
+            place[own] = np.arange(len(own))
+            step = max(WORDS_AT_ONCE // lengths[text], 1)
+            for part in (near[i:i + step] for i in range(0, len(near), step)):
+                rows, owner = rows_of(bounds, part)
+                at, other_at = place[ids[rows]], rows - bounds[:-1][part][owner]
+                common = np.bincount(owner[at >= 0], minlength=len(part))
+                enough = common >= COMMON_RUNS * np.maximum(sizes[part], sizes[text])
+                wanted = (at >= 0) & enough[owner]
+                if wanted.any():
+                    part, owner, at, other_at = part[enough], (np.cumsum(enough) - 1)[owner[wanted]], at[wanted], other_at[wanted]
+                    order = np.lexsort((at, owner))
+                    alike = similarities(words[text], [words[t] for t in part], owner[order], at[order], other_at[order]) >= least
+                    group[part[alike]] = seed
+                    queue += part[alike].tolist()
+            place[own] = -1
     return group
 
 
@@ -199,7 +222,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """doc_id and class_id, the smallest id among a document's near-duplicates, for every row of ``docs``.
 
     Documents are in one class if a chain of texts links them in which neighbours have 80 % of the longer
-    one's words in common, in order, and a fifth of their five-word runs. Equal texts always are, so null and empty texts form one class and
+    one's words in common, in order, and 45 % of their five-word runs. Equal texts always are, so null and empty texts form one class and
     repeated rows stay together. A null id takes part; a class of null ids alone has a null class_id.
     """
     placed = similar_texts(docs).select("doc_id", "root")
