@@ -122,6 +122,19 @@ def extract_zone_texts(index: DataFrame, raw_words: DataFrame, page_sizes: DataF
     )
 
 
+def zone_amounts(texts: DataFrame, raw_words: DataFrame) -> DataFrame:
+    """The money amounts in each filing's zone texts, and whether the total of its whole page 1 is among them.
+
+    ``texts`` is (document_id string, region_texts). Every text is read by the last-'$' rule on its own;
+    texts without an amount are left out, and equal amounts are all kept.
+    """
+    amounts = F.filter(F.transform("region_texts", lambda text: amount_columns(text)[1]), lambda amount: amount.isNotNull())
+    totals = page_amounts(page1_texts(raw_words)).select(F.col("document_id").cast("string").alias("document_id"), F.col("amount").alias("page_amount"))
+    return texts.select("document_id", amounts.alias("amounts")).join(totals, "document_id", "left").select(
+        "document_id", "amounts", "page_amount", F.coalesce(F.array_contains("amounts", F.col("page_amount")), F.lit(False)).alias("confirmed")
+    )
+
+
 def scoped_words(raw_words: DataFrame, work: DataFrame, page: int = 1) -> DataFrame:
     """Page-1 word rows of the work list's documents only, so no other page is ever assembled."""
     ids = work.select("document_id").distinct()

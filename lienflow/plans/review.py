@@ -1,18 +1,18 @@
-"""Filings to take again or to look at: contradictory flags, replaced scans and doubtful amounts."""
+"""Filings to take again or to look at: contradictory flags, replaced scans, doubtful amounts and types."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lienflow.functions.text import FINANCING_STATEMENT, page_scan_key
-from lienflow.operators import words as W, worklist
+from lienflow.functions.text import FEDERAL_LIEN, FINANCING_STATEMENT, page_scan_key
+from lienflow.operators import filing_rules, words as W, worklist
 from lienflow.operators.events import CONVERSION, EXTRACTION, SUCCEEDED
 from lienflow.operators.pages import page_key_columns
 from lienflow.plans import extraction as X
 from lienflow.plans.recognition import CONFIDENT_SQL, LATEST_WORDS_SQL, amount_sql
 from lienflow.plans.runs import EXTRACT_TEXT_AMOUNT_SQL
-from lienflow.session import fresh_folder
+from lienflow.session import fresh_folder, materialize
 from lienflow.sources.store import RunStore
 from lienflow.sources.tables import Tables
 
@@ -128,3 +128,25 @@ SELECT CAST(a.document_id AS VARCHAR) AS document_id, b.text AS earlier_text, a.
 FROM readings a JOIN readings b ON a.document_id = b.document_id AND a.age = 1 AND b.age = 2
 WHERE a.document_id IN (SELECT document_id FROM filing_index WHERE filing_type_id = 'Notice of State Tax Lien')
 """
+
+
+def federal_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Federal tax liens with the amounts in their total-amount zone, checked against the total of the whole page."""
+    t = Tables(spark, root)
+    federal = t.filing_index.where(F.col("filing_type_id") == FEDERAL_LIEN)
+    texts = X.extract_zone_texts(t.filing_index, t.ocr_words, t.page_sizes)
+    return X.zone_amounts(texts, X.scoped_words(t.ocr_words, federal))
+
+
+def check_filing_types(spark: SparkSession, root: str) -> DataFrame:
+    """The extraction rule of each filing by its type in the index, and by the words on its page 1.
+
+    Where they differ, the type's name probably sends the filing to the wrong rule or to none.
+    """
+    t = Tables(spark, root)
+    types = t.filing_index.select("document_id", "filing_type_id").distinct().withColumn(
+        "indexed_rule", F.coalesce(worklist.extraction_rule(), F.lit("none"))
+    )
+    pages = materialize(filing_rules.page_words(t.ocr_words), "page-words")
+    predicted = filing_rules.predicted_rules(pages, types.select("document_id", F.col("indexed_rule").alias("rule")).distinct())
+    return types.join(predicted, "document_id").select("document_id", "filing_type_id", "indexed_rule", "predicted_rule")

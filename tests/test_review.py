@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 
 from lienflow import schemas
-from lienflow.functions.text import FINANCING_STATEMENT, STATE_LIEN
+from lienflow.functions.text import FEDERAL_LIEN, FINANCING_STATEMENT, STATE_LIEN
 from lienflow.operators import columns
 from lienflow.plans import extraction as X
 from lienflow.plans import review, search
@@ -92,6 +93,28 @@ def test_amounts_that_no_word_holds(spark, write):
     assert [tuple(r) for r in review.rerecognized_amounts(spark, root).collect()] == [("4", "8.25", "7.25", DAY, True)]
 
 
+def test_zone_amounts_are_checked_against_the_page(spark):
+    zone = {"1": ["Total $1,234.56", "$1,234.56", "none"], "2": ["$5.00 $7", "$9.999"], "3": [], "4": ["12.00", "$99999999999999999.00"], "5": ["$3.00"]}
+    page = {1: "$1,234.56", 2: "$5.00", 3: "$5.00", 4: "12.00"}
+    texts = spark.createDataFrame([*zone.items()], "document_id string, region_texts array<string>")
+    words = spark.createDataFrame([word(i, 0, text) for i, text in page.items()], schemas.OCR_WORDS)
+    got = {r.document_id: tuple(r)[1:] for r in X.zone_amounts(texts, words).collect()}
+    total, five, nine, three = map(Decimal, ("1234.56", "5.00", "9.99", "3.00"))
+    assert got == {"1": ([total, total], total, True), "2": ([nine], five, False), "3": ([], five, False), "4": ([], None, False), "5": ([three], None, False)}
+
+
+def test_rules_are_learnt_from_the_words_of_other_filings(spark, write):
+    """Made-up filings whose pages name their rule; some are indexed under a misspelt, wrong or missing type."""
+    heads, kinds = ("Revenue", "Internal", "Judgment"), (STATE_LIEN, FEDERAL_LIEN, "Judgment Lien")
+    words = [word(i, n, text) for i in range(150) for n, text in enumerate((heads[i % 3], "Notice", f"no{i}", " "))]
+    index = {i: kinds[i % 3] for i in range(150)} | {0: STATE_LIEN.upper(), 1: STATE_LIEN, 2: None}
+    root = write(filing_index=[*(filing(i, kind) for i, kind in index.items()), filing(3, FEDERAL_LIEN), filing(3), filing(900)], ocr_words=[*words, words[0], word(900, 0, " ")])
+    got = {(r.document_id, r.filing_type_id): (r.indexed_rule, r.predicted_rule) for r in review.check_filing_types(spark, root).collect()}
+    rules = ("state", "federal", "none")
+    expected = {(i, kind): (rules[kinds.index(kind)] if kind in kinds else "none", rules[i % 3]) for i, kind in index.items()}
+    assert got == expected | {(3, FEDERAL_LIEN): ("federal", "state")}
+
+
 def test_columns_are_read_one_after_the_other():
     heading, left, right = (0, 0, 100, 10, 0), [(0, 15 + 15 * i, 45, 25 + 15 * i, 1 + i) for i in range(3)], [(55, 15 + 15 * i, 100, 25 + 15 * i, 4 + i) for i in range(3)]
     assert columns.reading_order([*right, heading, *left]) == [0, 1, 2, 3, 4, 5, 6]
