@@ -103,7 +103,13 @@ def test_licence_notices(spark, smallest):
     long = [(f"{words(n)} {t} {words(n)}", {(0, f)}) for f, t in notices for n in (50, 100, 200)]
     wrapped = [("/*\n" + textwrap.fill(t, 40, initial_indent=" * ", subsequent_indent=" * ") + "\n */", {(1, f)}) for f, t in notices]
     both = ("Released under the MIT License.\nLicensed under CC BY 4.0.\nLicensed under CC BY 4.0.", {(0, "mit"), (1, "cc-by"), (2, "cc-by")})
-    cases = [*long, *wrapped, both]
+    usual = [
+        ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.", {(0, "mpl-2.0")}),
+        ("# SPDX-License-Identifier: GPL-2.0-only\nimport os", {(0, "gpl")}),
+        ("3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote products derived from\n   this software without specific prior written permission.", {(0, "bsd")}),
+        ("This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\nLicense as published by the Free Software Foundation", {(0, "lgpl")}),
+    ]
+    cases = [*long, *wrapped, *usual, both]
     docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")
     got = {(r.doc_id, r.place, r.licence) for r in licence_notices(docs, model, least).collect()}
     assert sorted(got ^ {(i, *notice) for i, (_, some) in enumerate(cases) for notice in some}) == []
