@@ -1,14 +1,12 @@
 """Recognised words: the latest recognition of each page, page texts, lines and canvas boxes.
 
 A page may have been recognised more than once; only the rows of its latest
-``recognized_at`` count, and an exactly repeated row counts once. The latest
-time is found with a partial aggregate and applied with a semi-join, so a page
-with very many rows is never gathered by a window into one task.
+``recognized_at`` count, and an exactly repeated row counts once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lienflow.functions.text import PY_WHITESPACE, is_confident
@@ -18,9 +16,13 @@ CANVAS_W, CANVAS_H = 2400, 3000
 
 
 def latest_recognition(raw: DataFrame) -> DataFrame:
-    """Rows of each page's latest recognition, exact repeats once."""
-    latest = raw.groupBy(*PAGE).agg(F.max("recognized_at").alias("recognized_at"))
-    return raw.join(latest, [*PAGE, "recognized_at"], "left_semi").dropDuplicates()
+    """Rows of each page's latest recognition, exact repeats once.
+
+    Rows are dealt out by page once; what else is done page by page needs no further shuffle.
+    """
+    latest = F.max("recognized_at").over(Window.partitionBy(*PAGE))
+    known = raw.where(F.col("document_id").isNotNull() & F.col("page").isNotNull())
+    return known.withColumn("_latest", latest).where(F.col("recognized_at") == F.col("_latest")).drop("_latest").dropDuplicates()
 
 
 def word_rows(raw: DataFrame) -> DataFrame:

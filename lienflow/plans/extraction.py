@@ -26,6 +26,7 @@ from lienflow.functions.text import (
     total_amount_text,
 )
 from lienflow.operators import layout, words as W, worklist
+from lienflow.operators.page_blocks import find_blocks
 from lienflow.operators.regions import collect_region_texts
 from lienflow.session import materialize
 from lienflow.sources.store import RunStore
@@ -83,11 +84,7 @@ def zone_texts(raw_words: DataFrame, page_sizes: DataFrame, preset: str = "amoun
     words = W.latest_recognition(W.word_rows(raw_words.where(F.col("page") == page)).where(W.non_blank()))
     # The canvas boxes feed the marks and, later, the words read inside each region.
     canvas = materialize(W.to_canvas(words, page_sizes), "canvas")
-    marks = layout.grow_marks(canvas, p)
-    links = layout.link_marks(marks, p.gap_x, p.gap_y)
-    labels = materialize(layout.label_marks(marks, links))
-    blocks = materialize(layout.outermost_blocks(layout.labelled_shapes(labels)))
-    kept = layout.blocks_in_zone(layout.text_blocks(blocks))
+    kept = materialize(layout.blocks_in_zone(layout.text_blocks(find_blocks(canvas, [p], nested=False))))
     ordered = layout.reading_order(kept, PAGE, y="y", x="x", tie="block_id")
     regions = ordered.select(*PAGE, "block_id", "reading_pos", *layout.padded_region()).select(
         *PAGE, "block_id", "reading_pos",

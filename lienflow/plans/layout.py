@@ -5,17 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lienflow.functions.text import clean_text
 from lienflow.operators import layout as L, words as W
-from lienflow.operators.regions import ordered_texts
+from lienflow.operators.page_blocks import find_blocks, read_twice
 from lienflow.plans import extraction
 from lienflow.plans.recognition import CANVAS_WORDS_SQL
 from lienflow.plans.regions import NON_BLANK_SQL
-from lienflow.session import materialize
 from lienflow.sources.tables import Tables
 
 PAGE = ["document_id", "page"]
-PRESET_PAGE = [*PAGE, "preset"]
 
 
 def page_marks(raw: DataFrame, page_sizes: DataFrame, preset: str = "fine", page: int | None = 1) -> DataFrame:
@@ -25,14 +22,6 @@ def page_marks(raw: DataFrame, page_sizes: DataFrame, preset: str = "fine", page
     return L.grow_marks(canvas, L.PRESETS[preset])
 
 
-def detect(marks: DataFrame, preset: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(links, labels, blocks with fill) of marks under one preset."""
-    p = L.PRESETS[preset]
-    links = L.link_marks(marks, p.gap_x, p.gap_y)
-    labels = materialize(L.label_marks(marks, links))
-    return links, labels, L.labelled_shapes(labels)
-
-
 def link_marks(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of page-1 marks close enough to belong to one block ('fine' preset)."""
     t = Tables(spark, root)
@@ -61,25 +50,20 @@ def block_bounds(spark: SparkSession, root: str) -> DataFrame:
     return L.block_bounds(marks, labels).select(*PAGE, F.col("block_id").cast("int").alias("block_id"), "x", "y", "w", "h")
 
 
-def block_fill(spark: SparkSession, root: str, presets: tuple[str, ...] = ("fine", "coarse", "amount")) -> DataFrame:
-    """Fill ratio of each block of linked marks on every page, for each layout preset.
+def _canvas_boxes(t: Tables) -> DataFrame:
+    """Canvas boxes of the latest non-blank words of every page, without their texts."""
+    rows = W.word_rows(t.ocr_words).where(W.non_blank()).select(*PAGE, "recognized_at", "word_idx", "left", "top", "width", "height")
+    return W.to_canvas(W.latest_recognition(rows), t.page_sizes)
 
-    The canvas boxes are computed once and grown for every preset in the same pass; the
-    preset is part of the key of every later join and group, so all presets share one plan.
-    """
-    t = Tables(spark, root)
-    rows = W.word_rows(t.ocr_words).where(W.non_blank())
-    canvas = materialize(W.to_canvas(W.latest_recognition(rows), t.page_sizes), "canvas")
-    chosen = [L.PRESETS[p] for p in presets]
-    marks = L.grow_marks_all(canvas, chosen)
-    links = L.link_marks_all(canvas, chosen)
-    return L.labelled_shapes(materialize(L.label_marks(marks, links, PRESET_PAGE)), PRESET_PAGE)
+
+def block_fill(spark: SparkSession, root: str, presets: tuple[str, ...] = ("fine", "coarse", "amount")) -> DataFrame:
+    """Fill ratio of each block of linked marks on every page, for each layout preset."""
+    return find_blocks(_canvas_boxes(Tables(spark, root)), [L.PRESETS[p] for p in presets])
 
 
 def detect_blocks(spark: SparkSession, root: str, presets: tuple[str, ...] = ("fine", "coarse", "amount")) -> DataFrame:
     """Outermost blocks with their fill on every page, for each layout preset."""
-    blocks = materialize(block_fill(spark, root, presets))
-    return L.outermost_blocks(blocks, PRESET_PAGE).select(*PRESET_PAGE, "block_id", "x", "y", "w", "h", "fill")
+    return find_blocks(_canvas_boxes(Tables(spark, root)), [L.PRESETS[p] for p in presets], nested=False)
 
 
 def text_blocks(spark: SparkSession, root: str) -> DataFrame:
@@ -113,23 +97,6 @@ def extract_zone_texts(spark: SparkSession, root: str) -> DataFrame:
     return extraction.extract_zone_texts(t.filing_index, t.ocr_words, t.page_sizes)
 
 
-def region_texts_from_words(regions: DataFrame, key: list[str], canvas: DataFrame) -> DataFrame:
-    """Per region: the cleaned text of the canvas words whose centre lies inside it."""
-    boxes = canvas.select(
-        *PAGE, "word_idx", "text", F.col("x0").alias("left"), F.col("y0").alias("top"),
-        (F.col("x1") - F.col("x0")).alias("width"), (F.col("y1") - F.col("y0")).alias("height"),
-    )
-    hits = L.words_in_regions(regions, key, boxes)
-    joined = hits.groupBy(*key).agg(F.expr("listagg(text, ' ') WITHIN GROUP (ORDER BY word_idx)").alias("text"))
-    return joined.select(*key, clean_text(F.coalesce("text", F.lit(""))).alias("text"))
-
-
-def _pass_regions(blocks: DataFrame) -> DataFrame:
-    kept = L.text_blocks(L.outermost_blocks(blocks))
-    ordered = L.reading_order(kept, PAGE, y="y", x="x", tie="block_id")
-    return ordered.select(*PAGE, "block_id", "reading_pos", "x", "y", "w", "h", *L.tight_region())
-
-
 def extract_two_pass(spark: SparkSession, root: str) -> DataFrame:
     """All dense, wide block texts of every page at the fine and the coarse granularity, merged.
 
@@ -140,34 +107,11 @@ def extract_two_pass(spark: SparkSession, root: str) -> DataFrame:
     """
     t = Tables(spark, root)
     rows = W.word_rows(t.ocr_words).where(W.non_blank())
-    # Both passes' marks and both passes' region reads start from these boxes.
-    canvas = materialize(W.to_canvas(W.latest_recognition(rows), t.page_sizes), "canvas")
-    fine_marks = L.grow_marks(canvas, L.PRESETS["fine"])
-    _, _, fine_blocks = detect(fine_marks, "fine")
-    # Pass 1's regions are drawn into pass 2 and read for their own texts: written once.
-    pass1 = materialize(_pass_regions(fine_blocks), "pass1")
-    offset = F.lit(1 << 40)
-    drawn = pass1.select(
-        *PAGE, (F.col("block_id") + offset).alias("mark_id"),
-        F.col("x").alias("x0"), F.col("y").alias("y0"),
-        (F.col("x") + F.col("w")).alias("x1"), (F.col("y") + F.col("h")).alias("y1"),
-    )
-    coarse_marks = L.grow_marks(canvas, L.PRESETS["coarse"]).unionByName(drawn)
-    _, _, coarse_blocks = detect(coarse_marks, "coarse")
-    pass2 = _pass_regions(coarse_blocks)
-    key = [*PAGE, "reading_pos"]
-
-    def texts(regions: DataFrame, alias: str) -> DataFrame:
-        r = regions.select(*key, F.col("rx0").alias("x0"), F.col("ry0").alias("y0"),
-                           F.col("rx1").alias("x1"), F.col("ry1").alias("y1"))
-        per = region_texts_from_words(r, key, canvas)
-        return per.groupBy(*PAGE).agg(ordered_texts("text", "reading_pos").alias(alias))
-
-    empty = F.array().cast("array<string>")
+    found = read_twice(W.to_canvas(W.latest_recognition(rows), t.page_sizes), L.PRESETS["fine"], L.PRESETS["coarse"])
     decoded = t.page_sizes.where("width > 0").select(*PAGE).distinct()
-    both = decoded.join(texts(pass1, "pass1"), PAGE, "left").join(texts(pass2, "pass2"), PAGE, "left")
+    empty = F.array().cast("array<string>")
     a, b = F.coalesce("pass1", empty), F.coalesce("pass2", empty)
-    return both.select(*PAGE, a.alias("pass1"), b.alias("pass2"), F.concat(a, F.array_except(b, a)).alias("merged"))
+    return decoded.join(found, PAGE, "left").select(*PAGE, a.alias("pass1"), b.alias("pass2"), F.concat(a, F.array_except(b, a)).alias("merged"))
 
 
 def otsu_thresholds(spark: SparkSession, root: str) -> DataFrame:

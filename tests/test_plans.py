@@ -40,3 +40,14 @@ def test_object_bytes_are_not_shuffled(spark, sf001):
     for line in plan.splitlines():
         if "Exchange hashpartitioning" in line:
             assert "content" not in line
+
+
+def _assert_words_move_once(df):
+    exchanges = [line for line in _plan(df).splitlines() if "Exchange hashpartitioning" in line]
+    # Words by page, page sizes by page, and for results with a row for each page the pages themselves.
+    assert 0 < len(exchanges) <= 4
+    assert all(re.search(r"hashpartitioning\(document_id#\d+L, page#\d+, \d+\)", line) for line in exchanges), exchanges
+
+
+def test_two_pass_reading_moves_words_once(spark, sf001):
+    _assert_words_move_once(layout.extract_two_pass(spark, sf001))
