@@ -51,3 +51,7 @@ def _assert_words_move_once(df):
 
 def test_two_pass_reading_moves_words_once(spark, sf001):
     _assert_words_move_once(layout.extract_two_pass(spark, sf001))
+
+
+def test_text_blocks_moves_words_once(spark, sf001):
+    _assert_words_move_once(layout.text_blocks(spark, sf001))
