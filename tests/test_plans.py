@@ -55,3 +55,7 @@ def test_two_pass_reading_moves_words_once(spark, sf001):
 
 def test_text_blocks_moves_words_once(spark, sf001):
     _assert_words_move_once(layout.text_blocks(spark, sf001))
+
+
+def test_block_fill_moves_words_once(spark, sf001):
+    _assert_words_move_once(layout.block_fill(spark, sf001))
