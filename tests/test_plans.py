@@ -59,3 +59,7 @@ def test_text_blocks_moves_words_once(spark, sf001):
 
 def test_block_fill_moves_words_once(spark, sf001):
     _assert_words_move_once(layout.block_fill(spark, sf001))
+
+
+def test_detect_blocks_moves_words_once(spark, sf001):
+    _assert_words_move_once(layout.detect_blocks(spark, sf001))
