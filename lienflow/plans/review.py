@@ -90,9 +90,10 @@ JOIN scan_objects o ON o.key = 'id-' || e.document_id || '-pagenum-1.tiff' AND o
 def suspect_amounts(spark: SparkSession, root: str) -> DataFrame:
     """State tax liens whose amount stands in no single word of the page: it was joined from separate numbers."""
     t = Tables(spark, root)
-    words = W.latest_words(t.ocr_words.where("page = 1")).select("document_id", "words", W.joined_words().alias("text"))
-    amounts = X.page_amounts(X.worklist_state_ids(t.filing_index).join(words, "document_id")).where("amount IS NOT NULL")
-    printed = F.exists("words", lambda w: F.contains(w, F.col("amount_text")))
+    texts = X.page1_texts(t.ocr_words)
+    amounts = X.page_amounts(X.worklist_state_ids(t.filing_index).join(texts, "document_id")).where("amount IS NOT NULL")
+    # An amount holds no blank, so where the text has it, one of the words between blanks does.
+    printed = F.contains("text", F.col("amount_text"))
     return amounts.where(~printed).select(F.col("document_id").cast("string").alias("document_id"), "amount_text", "amount")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from lienflow.plans import layout, objects, regions, runs
+from lienflow.plans import layout, objects, regions, review, runs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
 ALL_PAIRS = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -63,3 +63,8 @@ def test_block_fill_moves_words_once(spark, sf001):
 
 def test_detect_blocks_moves_words_once(spark, sf001):
     _assert_words_move_once(layout.detect_blocks(spark, sf001))
+
+
+def test_amounts_are_worked_out_once_for_a_page_not_for_each_word(spark, sf001):
+    filters = [line for line in _plan(review.suspect_amounts(spark, sf001)).splitlines() if "Filter" in line]
+    assert filters and not any("exists(" in line for line in filters)
