@@ -12,6 +12,8 @@ from lienflow.session import fresh_folder
 from lienflow.sources.tables import Tables
 
 PAGE = ["document_id", "page"]
+# Words that one task of building the index works on, so that its memory doesn't grow with the table.
+TASK_WORDS = 500_000
 INDEX = "term string, document_id long, page int, positions array<int>"
 # What is stripped from both ends of a term: all but letters, combining marks and decimal digits.
 _ENDS = r"^[^\p{L}\p{M}\p{Nd}]+|[^\p{L}\p{M}\p{Nd}]+$"
@@ -37,8 +39,9 @@ def build_index(raw_words: DataFrame, folder: str) -> None:
     Files cover ranges of terms and are sorted within, so a lookup opens one file, or those of a term
     that is so common that its pages fill several, and skips all other row groups by their statistics.
     """
-    rows = page_terms(raw_words)
-    rows.repartitionByRange("term", *PAGE).sortWithinPartitions("term", *PAGE).write.mode("overwrite").parquet(folder)
+    tasks = max(int(raw_words.sparkSession.conf.get("spark.sql.shuffle.partitions")), raw_words.count() // TASK_WORDS + 1)
+    rows = page_terms(raw_words.repartition(tasks, *PAGE))
+    rows.repartitionByRange(tasks, "term", *PAGE).sortWithinPartitions("term", *PAGE).write.mode("overwrite").parquet(folder)
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from lienflow.plans import layout, objects, regions, review, runs
+from lienflow.plans import layout, objects, regions, review, runs, search
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
 ALL_PAIRS = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -68,3 +68,9 @@ def test_detect_blocks_moves_words_once(spark, sf001):
 def test_amounts_are_worked_out_once_for_a_page_not_for_each_word(spark, sf001):
     filters = [line for line in _plan(review.suspect_amounts(spark, sf001)).splitlines() if "Filter" in line]
     assert filters and not any("exists(" in line for line in filters)
+
+
+def test_search_index_is_built_by_more_tasks_for_more_words(spark, sf001, monkeypatch):
+    few = len(search.search_index(spark, sf001).inputFiles())
+    monkeypatch.setattr(search, "TASK_WORDS", 2000)
+    assert len(search.search_index(spark, sf001).inputFiles()) > 2 * few
