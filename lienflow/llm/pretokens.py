@@ -28,6 +28,9 @@ REMEMBERED = 1_200_000
 # Bytes of text whose pre-tokens are told apart at once.
 SLICE = 8 << 20
 
+# Pre-tokens given to the tokenizer at once: what it returns takes about a kilobyte each.
+AT_ONCE = 10_000
+
 
 class PretokenIds:
     """Ids of pre-tokens by a tokenizer file, without begin, end or added special tokens."""
@@ -42,7 +45,9 @@ class PretokenIds:
     def ids(self, pretokens: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each pre-token."""
         new = [p for p in pretokens if p not in self.known]
-        found = dict(zip(new, (array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        found = {}
+        for some in (new[i:i + AT_ONCE] for i in range(0, len(new), AT_ONCE)):
+            found.update(zip(some, (array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False))))
         out = [self.known.get(p) or found.get(p, b"") for p in pretokens]
         if len(self.known) < REMEMBERED:
             self.known.update(found)

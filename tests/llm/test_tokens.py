@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from lienflow.llm import pretokens
 from lienflow.llm.packing import TIERS, pack_documents, packed_documents
 from lienflow.llm.token_counts import count_tokens, document_token_counts
 
@@ -98,3 +99,18 @@ def test_empty_table(spark, odd_docs):
     none = odd_docs.where("false")
     assert pack_documents(none, path).count() == 0
     assert count_tokens(none, path).count() == 0
+
+
+def test_new_pretokens_are_tokenised_some_at_a_time(monkeypatch):
+    model = pretokens.PretokenIds(tokenizer("byte_bpe_50k.json")[0])
+    words = [f" word{i}" for i in range(25)]
+    whole, sizes, library = model.ids(words), [], model.tokenizer
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return library.encode_batch_fast(texts, **options)
+
+    model.known, model.tokenizer = {}, Watched()
+    monkeypatch.setattr(pretokens, "AT_ONCE", 10)
+    assert model.ids(words) == whole and sizes == [10, 10, 5]
