@@ -32,6 +32,7 @@ UNKNOWN_LANGUAGE = "und"
 
 # Suffixes sorted in one task, and those added up in a task before they are dealt out.
 TASK_SUFFIXES = 2_000_000
+BATCH_ROWS = 100_000
 # Most bits of the filters that tell tasks which words and pairs are frequent (32 MB). With more
 # frequent ones than that, more rare suffixes are dealt out and abandoned later; counts stay exact.
 FILTER_BITS = 2**28
@@ -144,9 +145,12 @@ class Filter:
         return (self.bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _batch(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    columns = [pa.array(np.ascontiguousarray(k).view(np.int64)) for k in keys.T]
-    return pa.RecordBatch.from_arrays([*columns, pa.array(counts)], names=[*(f"w{i + 1}" for i in range(keys.shape[1])), "f"])
+def _batches(keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Rows in batches small enough that handing them to Spark takes little memory."""
+    names = [*(f"w{i + 1}" for i in range(keys.shape[1])), "f"]
+    for at in range(0, len(keys), BATCH_ROWS):
+        columns = [pa.array(np.ascontiguousarray(k).view(np.int64)) for k in keys[at:at + BATCH_ROWS].T]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(counts[at:at + BATCH_ROWS])], names=names)
 
 
 def _schema(words: int) -> str:
@@ -172,7 +176,7 @@ def count_words(docs: DataFrame, seed: int) -> DataFrame:
     def total(held: list[pa.Table]) -> Iterator[pa.RecordBatch]:
         if held:
             summed = pa.concat_tables(held).group_by(["w1", "lang", "word"]).aggregate([("f", "sum")])
-            yield from summed.select(["w1", "lang", "word", "f_sum"]).rename_columns(["w1", "lang", "word", "f"]).to_batches(max_chunksize=100_000)
+            yield from summed.select(["w1", "lang", "word", "f_sum"]).rename_columns(["w1", "lang", "word", "f"]).to_batches(max_chunksize=BATCH_ROWS)
 
     found = docs.mapInArrow(count, "w1 long, lang string, word string, f long")
     return found.groupBy("w1", "lang", "word").agg(F.sum("f").alias("f"))
@@ -187,10 +191,10 @@ def count_suffixes(docs: DataFrame, longest: int, route: int, partitions: int, s
             keys = suffixes_of(part)
             held.append(added_up(keys, np.ones(len(keys), np.int64)))
             if sum(len(k) for k, _ in held) > TASK_SUFFIXES:
-                yield _batch(*total(held))
+                yield from _batches(*total(held))
                 held = []
         if held:
-            yield _batch(*total(held))
+            yield from _batches(*total(held))
 
     def total(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
         return added_up(np.concatenate([k for k, _ in held]), np.concatenate([w for _, w in held]))
@@ -198,7 +202,9 @@ def count_suffixes(docs: DataFrame, longest: int, route: int, partitions: int, s
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches, pa.schema([(name, pa.int64()) for name in names]))
         keys = np.stack([table.column(n).to_numpy().view(np.uint64) for n in names[:-1]], axis=1)
-        yield _batch(*frequent_prefixes(keys, table.column("f").to_numpy(), LEAST_COUNT, route))
+        counts = table.column("f").to_numpy()
+        del table
+        yield from _batches(*frequent_prefixes(keys, counts, LEAST_COUNT, route))
 
     names = [*(f"w{i + 1}" for i in range(longest)), "f"]
     dealt = docs.mapInArrow(collect, _schema(longest)).repartition(partitions, *names[:route])
