@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lienflow.operators import layout as L
+from lienflow.operators import layout as L, page_blocks
 
 # Five words of one 2400 x 3000 page: (word_idx, left, top, width, height).
 WORDS = [(0, 200, 400, 90, 40), (1, 310, 400, 180, 40), (2, 1500, 2400, 150, 40), (3, 1850, 2400, 300, 40),
@@ -237,3 +238,12 @@ def test_labels_with_pages_split_across_batches(spark):
         marks = [r for r in rows if r[1] == page]
         want = _components([r[3:] for r in marks], 23, 9)
         assert {i: got[(page, i)] for i in range(len(marks))} == want, page
+
+
+def test_groups_are_the_same_however_few_pairs_are_compared_at_once(monkeypatch):
+    rnd = random.Random(3)
+    marks = [(x, y, x + rnd.randint(5, 200), y + rnd.randint(5, 90)) for x, y in ((rnd.randint(0, 2300), rnd.randint(0, 900)) for _ in range(60))]
+    boxes = page_blocks.Boxes(np.zeros(60, np.int64), np.arange(60), np.array(marks).T)
+    monkeypatch.setattr(page_blocks, "PAIRS", 7)
+    want = _components(marks, 23, 9)
+    assert dict(enumerate(page_blocks.grouped(boxes, 23, 9).tolist())) == want
