@@ -2,15 +2,21 @@
 
 Texts are read in overlapping windows of words, across line breaks, so a notice is found in a long
 line as well as wrapped over several. Where a window holds most of a licence's text, those words alone
-become a sparse vector of words and word pairs, so ordinary words around them don't matter. A logistic
-regression tells licence families from each other and from ordinary text; how sure it must be is set
-on ordinary passages that it wasn't trained on. All of it runs on Spark's own functions.
+are judged by a logistic regression, which tells licence families from each other and from ordinary text.
+
+The regression sees the word pairs that licence texts are made of. Most ordinary passages hold few of
+them, so those with the same pairs become one weighted row, and the model learns from every passage of
+the documents. How sure it must be is set on every passage too, each judged by a model that hasn't seen it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from hashlib import blake2b
+
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,18 +82,19 @@ TEMPLATES = {
 FAMILIES = [*TEMPLATES]
 UNKNOWN = len(FAMILIES)
 
-FEATURES = 1 << 14
 # Windows begin every STEP words. The longest licence text, with a quarter more words in between, fits in a step.
 STEP = 32
 WINDOW = 2 * STEP
-# Ordinary passages used for training and as many for calibration, whatever the input's size.
-SAMPLE_PASSAGES = 2000
 # Share of ordinary passages that may look like a licence.
 FALSE_ALARMS = 0.001
 CONFIRMED_SHARE = 0.7
+# Rows of training data in a task.
+TASK_ROWS = 50_000
 # Passages with fewer telling word pairs hold no licence text but a tag.
 LEAST_PAIRS = 2
 MARKS = ".,;:!?\"'()[]{}<>*#/|%-"
+# Passages with a word that holds one of these may be licence notices, and don't count as ordinary.
+LEGAL = (b"licens", b"licenc", b"apache", b"copyright")
 
 
 def plain_words(text: Column) -> Column:
@@ -112,14 +119,29 @@ def telling_pairs(words: list[str]) -> list[str]:
     return sorted(paired, key=lambda p: (-len(p), p))[:missing + LEAST_PAIRS]
 
 
+def template_words(text: str) -> list[str]:
+    """The words of a licence text as :func:`plain_words` gives them."""
+    return [w.strip(MARKS) for w in text.lower().split()]
+
+
+LICENCE_PAIRS = sorted({p for f in FAMILIES for t in TEMPLATES[f] for p in zip(template_words(t), template_words(t)[1:])})
+
+
 def scored(model: LogisticRegressionModel, passages: DataFrame) -> DataFrame:
     """``passages`` with ``chances``, the probability of each licence family and of ordinary text."""
-    return model.transform(featurised(passages)).withColumn("chances", vector_to_array("probability")).drop("grams", "features", "rawPrediction", "probability", "prediction")
+    return model.transform(featurised(passages)).withColumn("chances", vector_to_array("probability")).drop("features", "rawPrediction", "probability", "prediction")
 
 
 def featurised(passages: DataFrame) -> DataFrame:
-    """``passages`` with the sparse vector of the grams of their words."""
-    return HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True).transform(passages.withColumn("grams", grams(F.col("words"))))
+    """``passages`` with the sparse vector of the licence texts' word pairs among their ``pairs``."""
+    known = CountVectorizerModel.from_vocabulary([" ".join(p) for p in LICENCE_PAIRS], inputCol="pairs", outputCol="features")
+    return known.setBinary(True).transform(passages)
+
+
+def unbroken(text: Column) -> Column:
+    """The text, empty if null, with words broken at their hyphen put together on the line where they begin."""
+    text = F.coalesce(text, F.lit(""))
+    return F.when(text.contains("-\n"), F.regexp_replace(text, r"(?<=\p{L}-)(\n[ \t*#/]*)(\p{L}\S*)", "$2$1")).otherwise(text)
 
 
 def windows_of(docs: DataFrame) -> DataFrame:
@@ -129,42 +151,67 @@ def windows_of(docs: DataFrame) -> DataFrame:
         starts = F.when(F.size(words) > 0, F.sequence(F.lit(0), F.greatest(F.size(words) - STEP - 1, F.lit(0)), F.lit(STEP))).otherwise(F.array().cast("array<int>"))
         return F.transform(starts, lambda s: F.struct(s.alias("start"), F.slice(words, s + 1, WINDOW).alias("words")))
 
-    # A word broken at its hyphen belongs to the line where it begins.
-    text = F.coalesce("text", F.lit(""))
-    whole = F.when(text.contains("-\n"), F.regexp_replace(text, r"(?<=\p{L}-)(\n[ \t*#/]*)(\p{L}\S*)", "$2$1")).otherwise(text)
-    lines = F.split(whole, "\n")
+    lines = F.split(unbroken(F.col("text")), "\n")
     words = F.flatten(F.transform(lines, lambda line, i: F.transform(plain_words(line), lambda w: F.struct(i.alias("line"), w.alias("word")))))
     return docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.explode(let(words, cut)).alias("w")).select(
         "row", "doc_id", "w.start", F.col("w.words.word").alias("words"), F.col("w.words.line").alias("lines")
     )
 
 
+def _passage_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    marks = MARKS.encode()
+    known = {(a.encode(), b.encode()): f"{a} {b}" for a, b in LICENCE_PAIRS}
+    for batch in batches:
+        ids, pairs = [], []
+        for text in batch.column(0):
+            words = [w for w in (w.strip(marks) for w in text.as_py().split()) if w]
+            for start in range(0, len(words), STEP):
+                part = words[start:start + STEP]
+                passage = b" ".join(part)
+                if not any(word in passage for word in LEGAL):
+                    ids.append(int.from_bytes(blake2b(passage, digest_size=8).digest(), signed=True))
+                    pairs.append(sorted(known[p] for p in known.keys() & zip(part, part[1:])))
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(pairs, pa.list_(pa.string()))], names=["passage", "pairs"])
+
+
+def ordinary_passages(docs: DataFrame) -> DataFrame:
+    """All different passages of ordinary text, counted by the licence texts' word pairs in them: part (0 or 1), pairs, n.
+
+    Passages are ``STEP`` words long, or what is left at a text's end. Each belongs to one of two parts.
+    """
+    texts = docs.select(F.lower(unbroken(F.col("text"))).cast("binary").alias("text"))
+    passages = texts.mapInArrow(_passage_pairs, "passage long, pairs array<string>").dropDuplicates(["passage"])
+    return passages.groupBy(F.pmod("passage", F.lit(2)).alias("part"), "pairs").agg(F.count("*").alias("n"))
+
+
 def train(docs: DataFrame) -> tuple[LogisticRegressionModel, float]:
     """A model of licence families and ordinary text, and the probability from which a family counts.
 
-    Ordinary passages are a sample of the documents', without those that hold words of licence
-    notices. Each licence text is learnt alone and before and after a few ordinary words.
+    Ordinary text is every passage of the documents without words of licence notices. Together these
+    weigh as much as the licence texts, so that the model doesn't depend on how many there are.
     """
     spark = docs.sparkSession
-    some = docs.sample(min(1.0, 8 * SAMPLE_PASSAGES / max(1, docs.count())), seed=1)
-    ordinary = (
-        windows_of(some).select(F.concat_ws(" ", F.slice("words", 1, STEP)).alias("passage")).where(~F.col("passage").rlike("licen[sc]|apache|copyright"))
-        .distinct().orderBy(F.xxhash64("passage")).limit(2 * SAMPLE_PASSAGES)
-        .select(F.split("passage", " ").alias("words"), F.pmod(F.xxhash64("passage", F.lit("part")), F.lit(2)).alias("part"))
-        .cache()
-    )
-    texts = spark.createDataFrame([(float(i), t) for i, f in enumerate(FAMILIES) for t in TEMPLATES[f]], "label double, template string").select("label", plain_words(F.col("template")).alias("words"))
-    around = ordinary.where("part = 0").limit(40).select(F.slice("words", 1, 4).alias("near"), F.pmod(F.xxhash64("words"), F.lit(5)).cast("int").alias("before"))
-    alone = texts.select("*", F.explode(F.sequence(F.lit(1), F.lit(20)))).drop("col")
-    among = F.concat(F.slice("near", F.lit(1), F.col("before")), "words", F.slice("near", F.col("before") + 1, F.lit(4)))
-    between = texts.join(F.broadcast(around), F.lit(True)).select("label", among.alias("words"))
-    plain = ordinary.where("part = 0").select(F.lit(float(UNKNOWN)).alias("label"), "words")
-    rows = featurised(alone.union(between).union(plain)).select("label", "features").cache()
-    model = LogisticRegression(family="multinomial", maxIter=60, regParam=1e-3).fit(rows)
-    held_out = scored(model, ordinary.where("part = 1")).agg(F.percentile(F.array_max(F.slice("chances", 1, len(FAMILIES))), F.lit(1 - FALSE_ALARMS)).alias("p")).first()
+    # A passage without any licence pair stands in each part, so that documents without passages have ordinary text too.
+    blank = spark.range(0, 2, 1, 1).select(F.col("id").alias("part"), F.array().cast("array<string>").alias("pairs"), F.lit(1).cast("long").alias("n"))
+    ordinary = featurised(ordinary_passages(docs).union(blank)).cache()
+    templates = [(float(i), [" ".join(p) for p in zip(template_words(t), template_words(t)[1:])]) for i, f in enumerate(FAMILIES) for t in TEMPLATES[f]]
+    texts = featurised(spark.createDataFrame(templates, "label double, pairs array<string>").coalesce(1)).select("label", "features", F.lit(1.0).alias("weight"))
+    counts = ordinary.groupBy("part").agg(F.sum("n").alias("n"), F.count("*").alias("rows")).collect()
+    total = {r.part: r.n for r in counts}
+    # Every step of the fit is a job of its own, so its few rows go to few tasks.
+    tasks = 1 + sum(r.rows for r in counts) // TASK_ROWS
+
+    def fitted(*parts: int) -> LogisticRegressionModel:
+        share = F.col("n") * (len(templates) / sum(total[p] for p in parts))
+        plain = ordinary.where(F.col("part").isin(*parts)).select(F.lit(float(UNKNOWN)).alias("label"), "features", share.alias("weight"))
+        return LogisticRegression(family="multinomial", maxIter=60, regParam=1e-3, weightCol="weight").fit(texts.union(plain).coalesce(tasks))
+
+    held_out = [scored(fitted(1 - p), ordinary.where(F.col("part") == p).drop("features")) for p in (0, 1)]
+    likeliest = F.array_max(F.slice("chances", 1, len(FAMILIES)))
+    least = held_out[0].union(held_out[1]).agg(F.percentile(likeliest, F.lit(1 - FALSE_ALARMS), F.col("n")).alias("p")).first().p
+    model = fitted(0, 1)
     ordinary.unpersist()
-    rows.unpersist()
-    return model, max(0.5, held_out.p or 0.0)
+    return model, max(0.5, least)
 
 
 def apart(notices: Column) -> Column:
@@ -187,7 +234,7 @@ def licence_notices(docs: DataFrame, model: LogisticRegressionModel, least: floa
     notices; other columns are left out.
     """
     # Licence texts are cut up here, so that their words are constants to Spark and not computed for every window.
-    known = [(i, [w.strip(MARKS) for w in t.lower().split()]) for i, f in enumerate(FAMILIES) for t in TEMPLATES[f]]
+    known = [(i, template_words(t)) for i, f in enumerate(FAMILIES) for t in TEMPLATES[f]]
     paired = lambda words: [" ".join(p) for p in zip(words, words[1:])]
     texts = F.array(*[F.struct(F.lit(i).alias("family"), F.lit(len(w)).alias("size"), F.lit(sorted({*w, *paired(w)})).alias("wanted")) for i, w in known])
     held = lambda words: F.size(F.array_intersect(F.col("wanted"), grams(words))) / F.size("wanted")
@@ -200,13 +247,13 @@ def licence_notices(docs: DataFrame, model: LogisticRegressionModel, least: floa
         "*", F.slice("words", F.col("i") + 1, (F.col("size") * 5 / 4).cast("int")).alias("near"), F.slice("words", F.col("i") + 1, F.col("size")).alias("within")
     ).withColumns({"at": F.col("start") + F.col("i"), "share": held(F.col("near")), "exact": held(F.col("within"))}).where(F.col("share") >= CONFIRMED_SHARE)
     found = begun.groupBy("row", "doc_id").agg(F.array_sort(F.collect_list(F.struct("at", "share", "exact", "size", "place", "family", F.col("within").alias("words")))).alias("found"))
-    judged = scored(model, found.select("row", "doc_id", F.inline(apart(F.col("found"))))).withColumn("probability", F.get("chances", F.col("family")))
+    judged = scored(model, found.select("row", "doc_id", F.inline(apart(F.col("found")))).withColumn("pairs", pairs(F.col("words")))).withColumn("probability", F.get("chances", F.col("family")))
     return judged.where(F.col("probability") >= least).groupBy("row", "doc_id", "place", "family").agg(
         F.max("probability").alias("probability"), F.max("share").alias("share")
     ).select("doc_id", "place", F.get(F.array(*map(F.lit, FAMILIES)), F.col("family")).alias("licence"), "probability", "share")
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
-    """Every licence notice in the documents, by a model trained on a sample of them."""
+    """Every licence notice in the documents, by a model trained on all of them."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     return licence_notices(docs, *train(docs))

@@ -7,7 +7,7 @@ import textwrap
 from itertools import combinations
 
 from lienflow.llm.decontamination import MASKS, MASKS_BY_WORDS, contaminated
-from lienflow.llm.licenses import TEMPLATES, licence_notices, train
+from lienflow.llm.licenses import TEMPLATES, licence_notices, ordinary_passages, train
 from lienflow.llm.secrets import KINDS, find_secrets
 
 
@@ -87,6 +87,16 @@ def test_long_parts_complete_their_neighbours(spark):
     assert found == {0: parts, 1: parts[::-1], 2: parts, 3: [], 4: [], 5: []}
 
 
+def test_every_ordinary_passage_is_learnt(spark):
+    # Texts made up for the test: 5,000 different passages, one of them twice, and one with a licence word.
+    texts = [" ".join(f"w{i} of the" for i in range(k, k + 16)) for k in range(0, 40_000, 16)] + ["w0 of the", "w0 of the", "the license of a driver", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    words = [t.split() for t in texts if t and "license" not in t]
+    expected = {tuple(w[i:i + 32]) for w in words for i in range(0, len(w), 32)}
+    assert len(expected) > 5000
+    assert sum(r.n for r in ordinary_passages(docs).collect()) == len(expected)
+
+
 def test_licence_notices(spark, smallest):
     model, least = train(spark.read.parquet(f"{smallest}/documents.parquet"))
     texts = [None, "", "A plain line.\nReleased under the MIT License.\nMore text", "Licensed under the Apache License, Version 2.0.",
