@@ -11,10 +11,9 @@ the documents. How sure it must be is set on every passage too, each judged by a
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from hashlib import blake2b
+from functools import reduce
+from operator import or_
 
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -94,7 +93,7 @@ TASK_ROWS = 50_000
 LEAST_PAIRS = 2
 MARKS = ".,;:!?\"'()[]{}<>*#/|%-"
 # Passages with a word that holds one of these may be licence notices, and don't count as ordinary.
-LEGAL = (b"licens", b"licenc", b"apache", b"copyright")
+LEGAL = ("licens", "licenc", "apache", "copyright")
 
 
 def plain_words(text: Column) -> Column:
@@ -107,6 +106,11 @@ def pairs(words: Column) -> Column:
     return let(words, lambda w: F.zip_with(w, F.slice(w, F.lit(2), F.size(w)), lambda a, b: F.concat_ws(" ", a, b)))
 
 
+def known_pairs(words: Column, known: list[str]) -> Column:
+    """The different pairs of neighbours that are ``known``, looked up in a constant set, which is faster than intersecting arrays."""
+    return F.array_distinct(F.filter(pairs(words), lambda p: p.isin(known)))
+
+
 def grams(words: Column) -> Column:
     """Words and pairs of neighbours."""
     return let(words, lambda w: F.concat(w, pairs(w)))
@@ -158,30 +162,22 @@ def windows_of(docs: DataFrame) -> DataFrame:
     )
 
 
-def _passage_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    marks = MARKS.encode()
-    known = {(a.encode(), b.encode()): f"{a} {b}" for a, b in LICENCE_PAIRS}
-    for batch in batches:
-        ids, pairs = [], []
-        for text in batch.column(0):
-            words = [w for w in (w.strip(marks) for w in text.as_py().split()) if w]
-            for start in range(0, len(words), STEP):
-                part = words[start:start + STEP]
-                passage = b" ".join(part)
-                if not any(word in passage for word in LEGAL):
-                    ids.append(int.from_bytes(blake2b(passage, digest_size=8).digest(), signed=True))
-                    pairs.append(sorted(known[p] for p in known.keys() & zip(part, part[1:])))
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(pairs, pa.list_(pa.string()))], names=["passage", "pairs"])
-
-
 def ordinary_passages(docs: DataFrame) -> DataFrame:
     """All different passages of ordinary text, counted by the licence texts' word pairs in them: part (0 or 1), pairs, n.
 
     Passages are ``STEP`` words long, or what is left at a text's end. Each belongs to one of two parts.
     """
-    texts = docs.select(F.lower(unbroken(F.col("text"))).cast("binary").alias("text"))
-    passages = texts.mapInArrow(_passage_pairs, "passage long, pairs array<string>").dropDuplicates(["passage"])
-    return passages.groupBy(F.pmod("passage", F.lit(2)).alias("part"), "pairs").agg(F.count("*").alias("n"))
+    known = [" ".join(p) for p in LICENCE_PAIRS]
+
+    def cut(words: Column) -> Column:
+        starts = F.when(F.size(words) > 0, F.sequence(F.lit(1), F.size(words), F.lit(STEP))).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda s: F.slice(words, s, STEP))
+
+    passages = docs.select(F.explode(let(plain_words(unbroken(F.col("text"))), cut)).alias("words"))
+    legal = let(F.array_join("words", " "), lambda p: reduce(or_, [p.contains(word) for word in LEGAL]))
+    held = F.array_sort(known_pairs(F.col("words"), known))
+    different = passages.where(~legal).select(F.xxhash64("words").alias("passage"), held.alias("pairs")).distinct()
+    return different.groupBy(F.pmod("passage", F.lit(2)).alias("part"), "pairs").agg(F.count("*").alias("n"))
 
 
 def train(docs: DataFrame) -> tuple[LogisticRegressionModel, float]:
@@ -238,9 +234,9 @@ def licence_notices(docs: DataFrame, model: LogisticRegressionModel, least: floa
     paired = lambda words: [" ".join(p) for p in zip(words, words[1:])]
     texts = F.array(*[F.struct(F.lit(i).alias("family"), F.lit(len(w)).alias("size"), F.lit(sorted({*w, *paired(w)})).alias("wanted")) for i, w in known])
     held = lambda words: F.size(F.array_intersect(F.col("wanted"), grams(words))) / F.size("wanted")
-    telling = F.lit(sorted({p for _, w in known for p in telling_pairs(w)}))
+    telling = sorted({p for _, w in known for p in telling_pairs(w)})
     tagged = F.array_contains("words", TAG.lower().strip(MARKS))
-    some = windows_of(docs).where(tagged | (F.size(F.array_intersect(pairs(F.col("words")), telling)) >= LEAST_PAIRS))
+    some = windows_of(docs).where(tagged | (F.size(known_pairs(F.col("words"), telling)) >= LEAST_PAIRS))
     likely = some.select("*", F.explode(texts).alias("t")).select("*", "t.*").where(held(F.col("words")) >= CONFIRMED_SHARE)
     # Other words may stand in between, so a quarter more is compared; the exact length tells where a notice begins.
     begun = likely.select("*", F.posexplode("lines").alias("i", "place")).select(

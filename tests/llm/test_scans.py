@@ -97,6 +97,13 @@ def test_every_ordinary_passage_is_learnt(spark):
     assert sum(r.n for r in ordinary_passages(docs).collect()) == len(expected)
 
 
+def test_passages_are_cut_by_dataframe_functions(spark):
+    passages = ordinary_passages(spark.createDataFrame([(1, "It is free of\tcharge, (free of) all; " * 9), (2, None)], "doc_id long, text string"))
+    assert [tuple(r) for r in passages.select("pairs", "n").orderBy("n").collect()] == [(["free of", "of charge"], 2)]
+    plan = passages._jdf.queryExecution().executedPlan().toString()
+    assert "Arrow" not in plan and "Python" not in plan
+
+
 def test_licence_notices(spark, smallest):
     model, least = train(spark.read.parquet(f"{smallest}/documents.parquet"))
     texts = [None, "", "A plain line.\nReleased under the MIT License.\nMore text", "Licensed under the Apache License, Version 2.0.",
