column_reading_order: order many pages for each call to Python

Symptom: column_reading_order spent 12,880 task seconds per GB of region reads, nearly all of it in Python.
Evidence: Python CPU was 12,766 s per GB and JVM CPU 226; ordering the regions takes about 3 % of the Python time, the rest is a pandas frame built, sorted and returned for each page of about eight regions.
Fix: Spark gathers each page's regions into one row, and Python orders all pages of an Arrow batch in one call; the ordering rule is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1435 -> 158 s, shuffle 0.06 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 115 -> 6 s, peak JVM execution memory of a task 38 -> 0 MB; at 6 GB of input CPU 7337 -> 280 s, shuffle 0.34 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 596 -> 13 s, peak JVM execution memory of a task 168 -> 0 MB; with hot keys, at 1 GB of input CPU 1689 -> 173 s, shuffle 0.06 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 139 -> 7 s, peak JVM execution memory of a task 38 -> 0 MB.

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lienflow.operators.layout import BOX
+
 Box = tuple[int, int, int, int, int]  # x0, y0, x1, y1, region number
 
 
@@ -33,13 +38,24 @@ def reading_order(boxes: list[Box]) -> list[int]:
     return order
 
 
-def column_reading_order(regions: DataFrame, page: list[str]) -> DataFrame:
-    """``reading_pos`` from 1 for every region (``page`` columns, region_idx, x0, y0, x1, y1) within its page."""
+def _numbers_in_order(pages: pa.Array) -> pa.Array:
+    """For each page's list of regions their numbers in reading order."""
+    regions, ends = pages.flatten(), np.cumsum(pc.list_value_length(pages).to_numpy(zero_copy_only=False))
+    boxes = np.stack([regions.field(c).to_numpy(zero_copy_only=False) for c in BOX], axis=1)
+    order = []
+    for begin, end in zip([0, *ends], ends):
+        order += reading_order([(*box, at) for at, box in enumerate(boxes[begin:end].tolist(), len(order))])
+    return pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), regions.field("region_idx").take(pa.array(order, pa.int64())))
 
-    def number(rows: pd.DataFrame) -> pd.DataFrame:
-        order = reading_order(list(rows[["x0", "y0", "x1", "y1"]].assign(at=range(len(rows))).itertuples(index=False, name=None)))
-        return rows.iloc[order][[*page, "region_idx"]].assign(reading_pos=range(1, len(rows) + 1))
 
-    # Equal boxes keep the order of their region numbers.
-    schema = T.StructType([regions.schema[c] for c in (*page, "region_idx")]).add("reading_pos", T.IntegerType())
-    return regions.groupBy(*page).applyInPandas(lambda rows: number(rows.sort_values("region_idx")), schema)
+def column_reading_order(regions: DataFrame, page: list[str]) -> DataFrame:
+    """``reading_pos`` from 1 for every region (``page`` columns, region_idx, x0, y0, x1, y1) within its page.
+
+    Each page is one row with a list of its regions, so that Python gets many pages at once.
+    """
+    # Equal boxes keep the order of their region numbers, those without a number last.
+    region = F.struct(F.col("region_idx").isNull().alias("unnumbered"), "region_idx", *BOX)
+    pages = regions.groupBy(*page).agg(F.sort_array(F.collect_list(region)).alias("regions"))
+    in_order = F.arrow_udf(_numbers_in_order, T.ArrayType(regions.schema["region_idx"].dataType))
+    numbered = pages.select(*page, F.posexplode(in_order("regions")).alias("place", "region_idx"))
+    return numbered.select(*page, "region_idx", (F.col("place") + 1).alias("reading_pos"))

@@ -74,3 +74,9 @@ def test_search_index_is_built_by_more_tasks_for_more_words(spark, sf001, monkey
     few = len(search.search_index(spark, sf001).inputFiles())
     monkeypatch.setattr(search, "TASK_WORDS", 2000)
     assert len(search.search_index(spark, sf001).inputFiles()) > 2 * few
+
+
+def test_regions_are_numbered_for_many_pages_at_once(spark, sf001):
+    plan = _plan(regions.column_reading_order(spark, sf001))
+    assert "ArrowEvalPython" in plan and "FlatMapGroups" not in plan
+    assert plan.count("Exchange hashpartitioning") == 1

@@ -124,6 +124,22 @@ def test_columns_are_read_one_after_the_other():
     assert columns.reading_order([(5, 5, 20, 20, 0), (0, 6, 9, 9, 1), (0, 5, 9, 9, 2)]) == [2, 0, 1]
 
 
+def test_columns_of_pages_with_missing_and_repeated_regions(spark):
+    rows = [
+        (1, 1, 0, 5, 5, 20, 20), (1, 1, 1, 0, 6, 9, 9), (1, 1, 2, 0, 5, 9, 9),
+        (1, None, None, 0, 0, 1, 1), (1, None, 3, 0, 0, 1, 1), (1, None, 2, 0, 0, 1, 1),
+        (None, 1, 1, 0, 9, 1, 10), (None, 1, 2, 0, 0, 1, 1),
+        (2, 1, 1, 0, 0, 5, 5), (2, 1, 1, 0, 0, 5, 5), (2, 1, 2, None, 3, 5, 5), (2, 1, None, None, None, None, None),
+    ]
+    schema = "document_id long, page int, region_idx int, x0 int, y0 int, x1 int, y1 int"
+    numbered = columns.column_reading_order(spark.createDataFrame(rows, schema), ["document_id", "page"])
+    places = {}
+    for r in sorted(numbered.collect(), key=lambda r: r.reading_pos):
+        places.setdefault((r.document_id, r.page), []).append(r.region_idx)
+    assert places == {(1, 1): [2, 0, 1], (1, None): [2, 3, None], (None, 1): [2, 1], (2, 1): [1, 1, 2, None]}
+    assert columns.column_reading_order(spark.createDataFrame([], schema), ["document_id", "page"]).count() == 0
+
+
 def test_search_finds_terms_and_phrases(spark, scratch):
     texts = ["JOHN", "Q.", "Doe,", "$1,234.56", "—", "Form 668", "É."]
     rows = [word(1, n, text) for n, text in enumerate(texts)] + [word(2, 0, "Doe"), word(2, 1, "John"), word(2, 2, "john")]
