events_per_hour_stream: find first arrivals with a streaming aggregate

Symptom: events_per_hour_stream spent 8,458 task seconds per GB of stage events, nearly all of it in Python.
Evidence: Python CPU was 8,061 s per GB and JVM CPU 194; the stateful step built pandas frames for each of 30,600 event ids to keep one copy of each.
Fix: the copy that counts is a minimum, so a built-in streaming aggregate keeps it; micro-batches store the first arrivals they touch, and reading the counts groups those by hour. A read now costs in proportion to all events, and folders written by the earlier version can't be resumed: start a new one.
Effect: at 1 GB of input CPU 1549 -> 218 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.02 GB, longest task 15 -> 3 s, peak JVM execution memory of a task 67 -> 101 MB; at 6 GB of input CPU 6834 -> 269 s, shuffle 0.08 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.11 GB, longest task 46 -> 4 s, peak JVM execution memory of a task 68 -> 102 MB; with hot keys, at 1 GB of input CPU 1311 -> 207 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.02 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 67 -> 101 MB.

@@ -23,7 +23,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lienflow import schemas
 from lienflow.functions.text import FINANCING_STATEMENT, STATE_LIEN
-from lienflow.operators.events import CONVERSION, EXTRACTION, SUCCEEDED
+from lienflow.operators.events import CONVERSION, EXTRACTION, SUCCEEDED, hourly_counts as count_by_hour
 from lienflow.plans import extraction as X
 from lienflow.plans.runs import STATE_COLUMNS, state_outcomes_sql
 from lienflow.session import fresh_folder
@@ -48,44 +48,25 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
 
 # -- events per hour ---------------------------------------------------------------------------
 
-HOURLY_KEY = ["window_start", "stage", "status"]
-_COUNTED = "received long, time long, stage string, status string"
-
-
-def _first_copy(key: tuple, copies: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Count an event as its first arrival; when an earlier copy turns up, take the counted one back."""
-    counted = state.get if state.exists else None
-    first = min([tuple(row) for rows in copies for row in rows[["received", "time", "stage", "status"]].itertuples(index=False)] + ([counted] if counted else []))
-    if first != counted:
-        state.update(first)
-        changes = [(*first[1:], 1)] + ([(*counted[1:], -1)] if counted else [])
-        yield pd.DataFrame(changes, columns=["time", "stage", "status", "events"])
+_COPY = "struct<received_at: timestamp, event_time: timestamp, stage: string, status: string>"
 
 
 def update_hourly_counts(spark: SparkSession, root: str, folder: str, max_files_per_trigger: int | None = None) -> None:
-    """Bring the hourly counts under ``folder`` up to date with the event feed.
+    """Bring the events under ``folder``, which the hourly counts are taken from, up to date with the event feed.
 
-    Copies of one event id count once, as their first arrival. The state holds that copy of every
-    event, and a micro-batch writes by how much it changes each hour.
+    Copies of one event id count once, as their first arrival. It is a minimum, which the order of reading
+    doesn't change. A micro-batch writes the first arrivals of the events it touches.
     """
-    events = stream_table(spark, root, "stage_events", max_files_per_trigger).select(
-        "event_id", F.unix_micros("received_at").alias("received"), F.unix_micros("event_time").alias("time"), "stage", "status"
-    )
-    changes = events.groupBy("event_id").applyInPandasWithState(
-        _first_copy, "time long, stage string, status string, events long", _COUNTED, "update", GroupStateTimeout.NoTimeout
-    )
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        hours = df.withColumn("window_start", F.date_trunc("hour", F.timestamp_micros("time")))
-        _write_batch(hours.groupBy(*HOURLY_KEY).agg(F.sum("events").alias("events")), f"{folder}/counts", batch_id)
-
-    _run(changes, batch, f"{folder}/checkpoint")
+    events = stream_table(spark, root, "stage_events", max_files_per_trigger)
+    copy = F.struct("received_at", "event_time", "stage", "status")
+    firsts = events.groupBy("event_id").agg(F.min(copy).alias("first"))
+    _run(firsts, lambda df, batch_id: _write_batch(df, f"{folder}/first_arrivals", batch_id), f"{folder}/checkpoint")
 
 
 def hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Events per hour, stage and status, summed over all micro-batches."""
-    changes = spark.read.schema("window_start timestamp, stage string, status string, events long").parquet(f"{folder}/counts")
-    return changes.groupBy(*HOURLY_KEY).agg(F.sum("events").alias("events")).where(F.col("events") != 0)
+    """Events per hour, stage and status, each event as the first arrival that any micro-batch found."""
+    rows = spark.read.schema(f"event_id long, first {_COPY}").parquet(f"{folder}/first_arrivals")
+    return count_by_hour(rows.groupBy("event_id").agg(F.min("first").alias("first")).select("first.*"))
 
 
 def events_per_hour_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

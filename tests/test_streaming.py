@@ -89,3 +89,28 @@ def test_an_earlier_copy_moves_the_count(spark, scratch):
     arrive((1, 3, 2), (2, 5, 4))
     counts = {r.window_start: r.events for r in S.hourly_counts(spark, f"{scratch}/out").collect()}
     assert counts == {hour: 1, hour + dt.timedelta(hours=3): 1}
+
+
+def test_copies_of_odd_events_count_once(spark, scratch):
+    """Copies may lack a stage, a status or a time, and events an id; each id still counts once, in its first arrival's hour."""
+    hour = dt.datetime(2021, 5, 1, 10)
+    first, second = hour + dt.timedelta(days=1), hour + dt.timedelta(days=2)
+
+    def arrive(*rows):
+        full = [(i, 7, stage, status, time, received, None, None) for i, stage, status, time, received in rows]
+        spark.createDataFrame(full, schemas.STAGE_EVENTS).coalesce(1).write.mode("append").parquet(f"{scratch}/stage_events.parquet")
+        S.update_hourly_counts(spark, scratch, f"{scratch}/out")
+
+    arrive((1, None, "failed", hour, first), (1, None, "failed", hour, first), (2, "a", None, None, first), (None, "a", "failed", hour, second))
+    arrive((1, "b", "failed", hour, second), (2, "a", None, None, first), (None, "b", "failed", hour, first), (3, None, None, hour, first), (3, "c", None, hour, second))
+    counts = {(r.window_start, r.stage, r.status): r.events for r in S.hourly_counts(spark, f"{scratch}/out").collect()}
+    assert counts == {(hour, None, "failed"): 1, (None, "a", None): 1, (hour, "b", "failed"): 1, (hour, None, None): 1}
+
+
+def test_hourly_counts_keep_their_state_without_python(spark, scratch, monkeypatch):
+    """The first arrivals are found by an aggregate of the stream."""
+    plans = []
+    monkeypatch.setattr(S, "_run", lambda changes, batch, checkpoint: plans.append(changes._jdf.queryExecution().analyzed().toString()))
+    spark.createDataFrame([], schemas.STAGE_EVENTS).write.parquet(f"{scratch}/stage_events.parquet")
+    S.update_hourly_counts(spark, scratch, f"{scratch}/out")
+    assert "Aggregate" in plans[0] and "Pandas" not in plans[0]
