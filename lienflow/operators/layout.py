link_marks: pair the marks of a cell without joining the marks to themselves

Symptom: link_marks wrote 428 MB and read 568 MB of shuffle for 82 MB of recognised words.
Evidence: the self-join prepared its two sides separately, so choosing each page's latest words ran twice, and the marks in their grid cells were shuffled twice, 143 MB each time.
Fix: marks are shuffled once, by page and band of the page, and a window collects the marks of each cell to pair them; label_blocks and block_bounds use the same links.
Effect: at 1 GB of input CPU 658 -> 470 s, shuffle 4.46 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 1041 -> 1041 MB; at 6 GB of input CPU 2892 -> 2070 s, shuffle 26.87 -> 14.88 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 4.89 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 672 -> 672 MB; with hot keys, at 1 GB of input CPU 650 -> 526 s, shuffle 4.00 -> 2.31 GB, spill 0.70 -> 0.19 GB, read 0.84 -> 0.84 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 1108 -> 1108 MB.

@@ -97,8 +97,8 @@ def _cells(lo: F.Column, hi: F.Column, size: int) -> F.Column:
     return F.sequence(first, F.greatest(first, F.floor(hi / size).cast("int")))
 
 
-def _gap(value: int | str) -> F.Column:
-    return F.col(value) if isinstance(value, str) else F.lit(value)
+def _gap(value: int | str, of: str = "") -> F.Column:
+    return F.col(of + value) if isinstance(value, str) else F.lit(value)
 
 
 def _near_pairs(marks: DataFrame, gap_x: int | str, gap_y: int | str, keys: list[str]) -> DataFrame:
@@ -109,26 +109,23 @@ def _near_pairs(marks: DataFrame, gap_x: int | str, gap_y: int | str, keys: list
     boxes contain the point (max x0, max y0) of a near pair, so the pair meets in that point's
     cell of a coarse grid, and is kept only there: no pair is compared outside its cells or twice.
     """
-    gx, gy = _gap(gap_x), _gap(gap_y)
-    placed = marks.select(
-        *keys, "mark_id", "x0", "y0", "x1", "y1", gx.alias("gx"), gy.alias("gy"),
-        F.explode(_cells(F.col("x0"), F.col("x1") + gx, CELL_W)).alias("cx"),
-    ).select("*", F.explode(_cells(F.col("y0"), F.col("y1") + F.col("gy"), CELL_H)).alias("cy"))
-    a, b = placed.alias("a"), placed.alias("b")
-    cond = F.col("a.mark_id") <= F.col("b.mark_id")
-    for k in [*keys, "cx", "cy"]:
-        cond = cond & (F.col(f"a.{k}") == F.col(f"b.{k}"))
+    named = dict.fromkeys(gap for gap in (gap_x, gap_y) if isinstance(gap, str))
+    bands = marks.dropna(subset=keys).select(
+        *keys, F.struct("mark_id", *BOX, *named).alias("a"), F.explode(_cells(F.col("y0"), F.col("y1") + _gap(gap_y), CELL_H)).alias("cy"),
+    )
+    # Marks move once, to a task for each band of their page: a long page is spread, and no task sorts them beside whole words.
+    placed = bands.repartition(*keys, "cy").select("*", F.explode(_cells(F.col("a.x0"), F.col("a.x1") + _gap(gap_x, "a."), CELL_W)).alias("cx"))
+    cell = F.collect_list("a").over(Window.partitionBy(*keys, "cy", "cx"))
+    pairs = placed.select("*", cell.alias("marks")).select(*keys, "cx", "cy", "a", F.explode("marks").alias("b"))
     dx = F.greatest("a.x0", "b.x0") - F.least("a.x1", "b.x1")
     dy = F.greatest("a.y0", "b.y0") - F.least("a.y1", "b.y1")
-    near = (dx <= F.col("a.gx")) & (dy <= F.col("a.gy"))
-    canonical = (F.col("a.cx") == F.floor(F.greatest("a.x0", "b.x0") / CELL_W)) & (
-        F.col("a.cy") == F.floor(F.greatest("a.y0", "b.y0") / CELL_H)
+    near = (dx <= _gap(gap_x, "a.")) & (dy <= _gap(gap_y, "a."))
+    canonical = (F.col("cx") == F.floor(F.greatest("a.x0", "b.x0") / CELL_W)) & (
+        F.col("cy") == F.floor(F.greatest("a.y0", "b.y0") / CELL_H)
     )
-    return a.join(b, cond & (near | (F.col("a.mark_id") == F.col("b.mark_id"))) & canonical).select(
-        *[F.col(f"a.{k}").alias(k) for k in keys],
-        F.col("a.mark_id").alias("a_mark"),
-        F.col("b.mark_id").alias("b_mark"),
-        dx.alias("dx"), dy.alias("dy"),
+    ordered = F.col("a.mark_id") <= F.col("b.mark_id")
+    return pairs.where(ordered & (near | (F.col("a.mark_id") == F.col("b.mark_id"))) & canonical).select(
+        *keys, F.col("a.mark_id").alias("a_mark"), F.col("b.mark_id").alias("b_mark"), dx.alias("dx"), dy.alias("dy"),
     )
 
 

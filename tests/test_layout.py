@@ -144,6 +144,22 @@ def test_links_of_all_presets_equal_one_join_per_preset(spark):
     assert got == sorted(want)
 
 
+def test_links_of_odd_marks(spark):
+    """Repeated marks link once for each copy; marks without a page, an id or an edge link to none."""
+    rows = [
+        (1, 1, 0, 0, 0, 10, 10, 5, 5), (1, 1, 1, 15, 0, 20, 10, 5, 5), (1, 1, 1, 15, 0, 20, 10, 5, 5), (1, 1, 2, 26, 0, 30, 10, 9, 5),
+        (1, 2, 1, 500, 120, 520, 130, 5, 5), (1, 2, 0, 525, 135, 530, 140, 5, 5), (1, 2, 3, 600, 100, 590, 90, 5, 5),
+        (1, None, 0, 0, 0, 10, 10, 5, 5), (None, 1, 0, 0, 0, 10, 10, 5, 5), (1, 1, None, 0, 0, 10, 10, 5, 5), (1, 1, 4, None, 0, 10, 10, 5, 5),
+    ]
+    schema = "document_id long, page int, mark_id long, x0 int, y0 int, x1 int, y1 int, right int, down int"
+    marks = spark.createDataFrame(rows, schema)
+    ones = [(1, 1, 0, 0), *[(1, 1, 0, 1)] * 2, *[(1, 1, 1, 1)] * 4, (1, 1, 2, 2), (1, 2, 0, 0), (1, 2, 0, 1), (1, 2, 1, 1), (1, 2, 3, 3)]
+    assert sorted(map(tuple, L.link_marks(marks, 5, 5).collect())) == ones
+    # With gaps of their own, the gap of the mark with the lower id counts.
+    assert sorted(map(tuple, L.link_marks(marks, "right", "down").collect())) == ones
+    assert L.link_marks(marks.limit(0), 5, 5).count() == 0
+
+
 def test_label_marks_carry_boxes_and_agree_with_label_blocks(spark):
     rnd = random.Random(11)
     rows = []

@@ -65,6 +65,13 @@ def test_detect_blocks_moves_words_once(spark, sf001):
     _assert_words_move_once(layout.detect_blocks(spark, sf001))
 
 
+def test_linking_marks_moves_words_and_marks_once(spark, sf001):
+    plan = _plan(layout.link_marks(spark, sf001))
+    # Words by page, page sizes by page, and marks by page and band.
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert plan.count("ocr_words.parquet") == 1
+
+
 def test_amounts_are_worked_out_once_for_a_page_not_for_each_word(spark, sf001):
     filters = [line for line in _plan(review.suspect_amounts(spark, sf001)).splitlines() if "Filter" in line]
     assert filters and not any("exists(" in line for line in filters)
